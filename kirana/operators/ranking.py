@@ -59,26 +59,33 @@ def rows_before(
     weight: str,
     buckets: int,
     out: str = "_before",
+    block_size: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the summed ``weight`` of the rows of the same group that
     sort strictly before this row.
 
     ``df`` must hold at most one row per (group, order key): callers collapse
     equal keys first and carry their multiplicity in ``weight``.
-    ``bucket_key`` is a non-NULL double that never decreases along
-    ``order_cols``; it only decides how the work is split.
+    ``bucket_key`` is a non-NULL number that never decreases along
+    ``order_cols``; it only decides how the work is split. By default the
+    split points are approximate quantiles of ``bucket_key`` per group
+    (``buckets`` ranges); with ``block_size`` the ranges are fixed blocks of
+    ``block_size`` key values, which suits dense integer keys such as line
+    numbers and needs no sketch.
     """
     group_cols = list(group_cols)
-    fractions = [i / buckets for i in range(1, buckets)]
-    sketch = F.percentile_approx(F.col(bucket_key), fractions, SKETCH_ACCURACY)
-    if group_cols:
-        bounds = df.groupBy(*group_cols).agg(sketch.alias("_bounds"))
-        tagged = null_safe_join(df, bounds, group_cols)
-    else:
-        bounds = df.agg(sketch.alias("_bounds")).scalar()
-        tagged = df.withColumn("_bounds", bounds)
     key = F.col(bucket_key)
-    tagged = tagged.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < key))).drop("_bounds")
+    if block_size:
+        tagged = df.withColumn("_bucket", F.floor(key / block_size).cast("long"))
+    else:
+        fractions = [i / buckets for i in range(1, buckets)]
+        sketch = F.percentile_approx(key, fractions, SKETCH_ACCURACY)
+        if group_cols:
+            bounds = df.groupBy(*group_cols).agg(sketch.alias("_bounds"))
+            tagged = null_safe_join(df, bounds, group_cols)
+        else:
+            tagged = df.withColumn("_bounds", df.agg(sketch.alias("_bounds")).scalar())
+        tagged = tagged.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < key))).drop("_bounds")
 
     inside = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
     inside = inside.rowsBetween(Window.unboundedPreceding, -1)

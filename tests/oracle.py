@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from collections.abc import Sequence
 
 import duckdb
 
@@ -55,20 +56,22 @@ def _sort_key(row: tuple) -> tuple:
     return tuple((str(type(v)), str(v)[:12]) for v in row)
 
 
-def compare(spark_df, folder: str, sql: str, ordered: bool = False) -> None:
+def compare(spark_df, folder: str, sql: str, order_key: Sequence[str] = ()) -> None:
     """Assert that ``spark_df`` equals the DuckDB result of ``sql``: same
-    columns, same multiset of rows (floats to a tight tolerance) and, when
-    ``ordered``, the same row order."""
+    columns and the same multiset of rows (floats to a tight tolerance).
+    With ``order_key``, the rows must also come in the same sequence of
+    ``order_key`` values (rows tied on the key may come in any order)."""
     cols, expected = duckdb_rows(folder, sql)
     got = spark_df.collect()
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     exp = normalise(expected)
     act = normalise([tuple(r) for r in got])
     assert len(act) == len(exp), f"{len(act)} rows, expected {len(exp)}"
-    if ordered:
+    if order_key:
+        idx = [cols.index(k) for k in order_key]
         for i, (x, y) in enumerate(zip(act, exp)):
-            assert close(x, y), f"row {i}: {x} != {y}"
-        return
+            kx, ky = tuple(x[j] for j in idx), tuple(y[j] for j in idx)
+            assert close(kx, ky), f"row {i}: key {kx} != {ky}"
     ca, ce = Counter(act), Counter(exp)
     if ca == ce:
         return
