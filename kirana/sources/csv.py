@@ -62,9 +62,20 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_round_trip_options()).csv(path)
 
 
+#: Read-side ``nullValue``: a character that never occurs in text. The
+#: parser reports an unquoted empty field as this value (so it reads as
+#: NULL), while a quoted empty field stays empty text.
+NO_TEXT = "\u0000"
+
+
 def read_csv_with_schema(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a CSV folder written by :func:`write_csv` back with ``schema``."""
-    return spark.read.schema(schema).options(**_round_trip_options(), multiLine="true").csv(path)
+    """Read a CSV folder written by :func:`write_csv` back with ``schema``:
+    empty unquoted fields are NULL, ``""`` is empty text."""
+    return (
+        spark.read.schema(schema)
+        .options(**_round_trip_options(), multiLine="true", nullValue=NO_TEXT, emptyValue="")
+        .csv(path)
+    )
 
 
 def null_tokens_to_null(value: Column) -> Column:
@@ -127,7 +138,7 @@ def read_csv(spark: SparkSession, path: str, encoding: str = "utf-8", multiline:
         .option("encoding", spark_charset(encoding))
         .option("multiLine", "true" if multiline else "false")
         .option("inferSchema", "false")
-        .option("nullValue", "\u0000")
+        .option("nullValue", NO_TEXT)
         .option("emptyValue", "")
         .csv(path)
     )
