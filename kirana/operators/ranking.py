@@ -29,12 +29,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Buckets per group when ranking a whole table (one group).
-GLOBAL_BUCKETS = 1024
+#: Buckets when ranking a whole table (one group): each window task holds
+#: about 1/128 of the distinct values.
+GLOBAL_BUCKETS = 128
 
-#: Buckets per group when numbering rows within many groups.
+#: Buckets per group when counting rows within groups.
 GROUP_BUCKETS = 32
 
+#: Groups with more rows than this are split into :data:`HOT_BUCKETS` value
+#: ranges when numbering; smaller groups stay whole (one window partition).
+HOT_GROUP_ROWS = 200_000
+
+#: Value ranges a hot group is split into.
+HOT_BUCKETS = 64
+
 #: Accuracy of the quantile sketch that places bucket bounds.
 SKETCH_ACCURACY = 10000
 
@@ -87,19 +95,7 @@ def rows_before(
             tagged = df.withColumn("_bounds", df.agg(sketch.alias("_bounds")).scalar())
         tagged = tagged.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < key))).drop("_bounds")
 
-    inside = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
-    inside = inside.rowsBetween(Window.unboundedPreceding, -1)
-    tagged = tagged.withColumn("_in_bucket", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
-
-    per_bucket = tagged.groupBy(*group_cols, "_bucket").agg(F.sum(weight).alias("_rows"))
-    earlier = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        *group_cols, "_bucket", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_earlier")
-    )
-    joined = null_safe_join(tagged, offsets, [*group_cols, "_bucket"])
-    return joined.withColumn(out, (F.col("_in_bucket") + F.col("_earlier")).cast("long")).drop(
-        "_bucket", "_in_bucket", "_earlier"
-    )
+    return _count_before(tagged, group_cols, order_cols, weight).withColumnRenamed("_before", out)
 
 
 def rank_desc(df: DataFrame, value: str, rank_col: str, buckets: int = GLOBAL_BUCKETS) -> DataFrame:
@@ -131,7 +127,8 @@ def number_within(
     sort_value: str,
     tie_col: str,
     number_col: str,
-    buckets: int = GROUP_BUCKETS,
+    hot_rows: int = HOT_GROUP_ROWS,
+    hot_buckets: int = HOT_BUCKETS,
 ) -> DataFrame:
     """Number the rows of each group 1, 2, 3... by ``sort_value`` descending
     (NULLs last), then ``tie_col`` ascending (SQL ``ROW_NUMBER``).
@@ -139,6 +136,13 @@ def number_within(
     Only ``group_cols``, ``sort_value`` and ``tie_col`` are kept: rows equal
     in all of them are interchangeable, so they are collapsed into one row
     with a count and expanded again with consecutive numbers.
+
+    Groups holding more than ``hot_rows`` distinct rows are cut into
+    ``hot_buckets`` value ranges at approximate quantiles computed for those
+    groups only; the set of hot groups is bounded by (rows / ``hot_rows``),
+    so its split points are broadcast. Other groups are numbered whole, so
+    no window partition holds more than about ``hot_rows`` rows, or
+    ``1 / hot_buckets`` of a hot group.
     """
     group_cols = list(group_cols)
     cols = [*group_cols, sort_value, tie_col]
@@ -146,12 +150,44 @@ def number_within(
     value = F.col(sort_value)
     key = F.when(value.isNull(), F.lit(float("inf"))).otherwise(-value.cast("double"))
     collapsed = collapsed.withColumn("_key", key)
+
     order = [value.desc_nulls_last(), F.col(tie_col).asc_nulls_first()]
-    before = rows_before(collapsed, group_cols, "_key", order, "_n", buckets)
+    if not group_cols:
+        before = rows_before(collapsed, [], "_key", order, "_n", GLOBAL_BUCKETS)
+    else:
+        sizes = collapsed.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
+        hot = sizes.where(F.col("_rows") > hot_rows).drop("_rows")
+        fractions = [i / hot_buckets for i in range(1, hot_buckets)]
+        sketch = F.percentile_approx("_key", fractions, SKETCH_ACCURACY).alias("_bounds")
+        bounds = null_safe_join(collapsed, hot, group_cols, "left_semi").groupBy(*group_cols).agg(sketch)
+        # At most rows / hot_rows groups are hot, so their split points are small.
+        tagged = null_safe_join(collapsed, F.broadcast(bounds), group_cols, "left")
+        bucket = F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_key"))), F.lit(0))
+        tagged = tagged.withColumn("_bucket", bucket.cast("long")).drop("_bounds")
+        before = _count_before(tagged, group_cols, order, "_n")
     numbers = F.explode(F.sequence(F.col("_before") + 1, F.col("_before") + F.col("_n")))
     return before.select(*cols, numbers.alias(number_col))
 
 
+def _count_before(
+    tagged: DataFrame, group_cols: list[str], order_cols: Sequence[Column | str], weight: str
+) -> DataFrame:
+    """``_before`` for rows already tagged with a ``_bucket`` that never
+    decreases along ``order_cols`` within a group."""
+    inside = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
+    inside = inside.rowsBetween(Window.unboundedPreceding, -1)
+    tagged = tagged.withColumn("_in_bucket", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+    per_bucket = tagged.groupBy(*group_cols, "_bucket").agg(F.sum(weight).alias("_rows"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        *group_cols, "_bucket", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_earlier")
+    )
+    joined = null_safe_join(tagged, offsets, [*group_cols, "_bucket"])
+    return joined.withColumn("_before", (F.col("_in_bucket") + F.col("_earlier")).cast("long")).drop(
+        "_bucket", "_in_bucket", "_earlier"
+    )
+
+
 def top_rank_desc(df: DataFrame, value: str, rank_col: str, max_rank: int) -> DataFrame:
     """Rows whose SQL ``RANK`` by ``value`` descending (NULLs last) is at most
     ``max_rank``; ties can give more rows.

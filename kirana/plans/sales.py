@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kirana.operators import customers as cust
 from kirana.operators import reports
 from kirana.operators.lines import LINE_COLUMNS
-from kirana.operators.ranking import rank_desc
+from kirana.operators.ranking import GLOBAL_BUCKETS, rank_desc
 from kirana.plans._common import LINES_CTE, lines
 
 _NAME_SALES = ("customer_name", "sales")
@@ -258,10 +258,11 @@ FROM t
 
 
 def rank_customers_at_scale(spark: SparkSession, folder: str) -> DataFrame:
-    """The same ranking with more quantile buckets, for name counts far
-    beyond one partition; the result is exact either way."""
+    """The same ranking with eight times the quantile buckets, for name
+    counts far beyond what one window task should sort; the result is exact
+    either way."""
     t = cust.customer_totals(lines(spark, folder, *_NAME_SALES), cust.NAME)
-    ranked = rank_desc(t, "Total_Sales", "Sales_Rank", buckets=4096)
+    ranked = rank_desc(t, "Total_Sales", "Sales_Rank", buckets=8 * GLOBAL_BUCKETS)
     return ranked.select("customer_name", F.col("Total_Sales").cast("double"), "Sales_Rank")
 
 

@@ -35,7 +35,7 @@ def test_rank_desc_equals_plain_rank(spark):
 
 def test_number_within_equals_row_number(spark):
     df = spark.createDataFrame(_values(2, 4000), "id long, g string, v double, o string")
-    got = Counter(tuple(r) for r in number_within(df, ["g"], "v", "o", "n", buckets=8).collect())
+    got = Counter(tuple(r) for r in number_within(df, ["g"], "v", "o", "n", hot_rows=100, hot_buckets=8).collect())
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last(), F.col("o").asc())
     plain = df.select("g", "v", "o", F.row_number().over(w).alias("n"))
     assert got == Counter(tuple(r) for r in plain.collect())
@@ -53,7 +53,7 @@ def test_rows_before_with_fixed_blocks(spark):
 
 def test_hot_group_is_split_across_tasks(spark):
     df = spark.createDataFrame([("hot", float(i), "o") for i in range(5000)], "g string, v double, o string")
-    numbered = number_within(df, ["g"], "v", "o", "n", buckets=16)
+    numbered = number_within(df, ["g"], "v", "o", "n", hot_rows=1000, hot_buckets=16)
     assert sorted(r["n"] for r in numbered.collect()) == list(range(1, 5001))
     plan = numbered._jdf.queryExecution().executedPlan().toString()
     assert "_bucket" in plan
