@@ -1,9 +1,9 @@
 """Month keys from order dates held as text.
 
 Order dates arrive as ``MM/DD/YYYY``, unpadded ``M/D/YYYY`` or ISO
-``YYYY-MM-DD``. The historical monthly report sliced the text by position,
-which is only right for padded US dates; :func:`sliced_month` keeps that
-behaviour for comparability and :func:`calendar_month` reads every style.
+``YYYY-MM-DD``. :func:`sliced_month` builds the key by slicing the text by
+position, which is only a calendar month for padded US dates (the monthly
+report's defined key); :func:`calendar_month` reads every style.
 """
 
 from __future__ import annotations

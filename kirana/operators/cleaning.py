@@ -1,11 +1,11 @@
 """Cleaning scraped catalog listings.
 
-The cleaning order is part of the result and follows the original
-notebook: impute gaps (numeric means, text modes), then parse prices, then
-drop rows equal in every column, then derive quantity and amount. So a
-missing price receives the most frequent price *text* before parsing, an
-unreadable price becomes missing after imputation and stays missing, and
-rows that differ only in price formatting collapse in the deduplication.
+The cleaning order is part of the result: impute gaps (numeric means, text
+modes), then parse prices, then drop rows equal in every column, then derive
+quantity and amount. So a missing price receives the most frequent price
+*text* before parsing, an unreadable price becomes missing after imputation
+and stays missing, and rows that differ only in price formatting collapse in
+the deduplication.
 
 Column statistics are computed in one pass each and reach the rows as
 scalar subqueries, evaluated once; nothing is collected to the Python

@@ -1,8 +1,8 @@
 """Customer analytics over order lines: totals, above-average customers,
 order counts, rankings and leaderboards.
 
-Grouping keys differ by report and are kept as the original analysis had
-them: some reports group by (customer_id, customer_name), others by the name
+Grouping keys differ by report and are part of each report's definition:
+some reports group by (customer_id, customer_name), others by the name
 alone, which merges namesakes. Names compare by exact text and a NULL name
 is a group of its own.
 """
@@ -96,8 +96,8 @@ def joined_customer_totals(customers: DataFrame, lines: DataFrame) -> DataFrame:
     """Totals of the customers table joined to the lines on customer id,
     grouped by the customers row's (customer_id, customer_name).
 
-    This keeps the historical report's inflation: a customer with *m* rows
-    in the customers table has every line counted *m* times, and a name
+    The join inflates by design: a customer with *m* rows in the customers
+    table has every line counted *m* times, and a name
     variant receives the lines of all its id's names. The join is rewritten
     as aggregate-then-join: lines are summed per id and customers rows are
     counted per (id, name) before the two small results meet, which gives

@@ -1,9 +1,9 @@
 """Entity tables split out of the flat sales lines.
 
 The customers, orders and products tables are distinct projections of the
-lines, as the original analysis built them with ``SELECT DISTINCT``. They
-are not keyed: a customer seen in several cities or spellings has several
-customers rows, and a product with two name variants has two products rows.
+lines (``SELECT DISTINCT``). They are not keyed: a customer seen in several
+cities or spellings has several customers rows, and a product with two name
+variants has two products rows.
 ``distinct`` is a hash aggregate over the projected columns with a partial
 step, so repeated values collapse inside each map task.
 """

@@ -15,9 +15,9 @@ of the lines.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Columns describing when and from which file a line landed.
@@ -68,6 +68,33 @@ def order_lines(store_lines: DataFrame, columns: Sequence[str] | None = None) ->
     return collapsed.select(*[F.col("row_id") if c == "row_id" else F.col(f"_first.{c}").alias(c) for c in keep])
 
 
+def order_lines_where(
+    store_lines: DataFrame, condition: Callable[[Column], Column], condition_columns: Sequence[str]
+) -> DataFrame:
+    """Order lines whose earliest delivery satisfies ``condition``.
+
+    ``condition`` receives a function of column names and returns a filter,
+    so the same predicate is applied twice:
+
+    - to the landed rows, where Catalyst pushes it into the Parquet scan, so
+      only matching rows are read in full and shuffled; among matching
+      copies the earliest is kept;
+    - to a narrow pass over (``row_id``, ``loaded_at``, condition columns)
+      that decides whether the *earliest* copy of each ``row_id`` matches,
+      which keeps the result exact when a redelivery differs from its
+      original.
+
+    Both sides come out hash-partitioned on ``row_id``, so the final semi
+    join adds no shuffle.
+    """
+    cols = list(condition_columns)
+    wide = order_lines(store_lines.where(condition(F.col)))
+    first = F.min_by(F.struct(*cols), F.col("loaded_at")).alias("_first")
+    narrow = store_lines.select("row_id", "loaded_at", *cols).groupBy("row_id").agg(first)
+    matching = narrow.where(condition(lambda c: F.col(f"_first.{c}"))).select("row_id")
+    return wide.join(matching, "row_id", "left_semi")
+
+
 def earliest_delivery(store_lines: DataFrame) -> DataFrame:
     """One row per ``row_id`` with all columns, landing columns included,
     taken from the copy with the earliest ``loaded_at``."""

@@ -76,7 +76,7 @@ def exact_quantiles(long: DataFrame, probabilities: Sequence[float] = QUARTILES)
     """Exact interpolated quantiles of ``value`` per ``column_name``.
 
     Quantile p is the linear interpolation at position (n - 1) p of the
-    ascending non-NULL values (0-based), as pandas and DuckDB compute it.
+    ascending non-NULL values (0-based, linear interpolation).
     Values are first counted per (column, value) with a partial aggregate;
     :func:`kirana.operators.ranking.rows_before` then gives each distinct
     value its first position, and the few target positions are looked up

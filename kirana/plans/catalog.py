@@ -55,7 +55,7 @@ def _catalog(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_listings(spark, folder)
 
 
-# DuckDB building blocks shared by the reference SQL below.
+# DuckDB building blocks shared by the SQL statements below.
 _PRICE_TEXT = "replace(replace(replace(final_price, '\"', ''), '₹', ''), ',', '')"
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 

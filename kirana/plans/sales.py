@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from kirana.operators import customers as cust
 from kirana.operators import reports
-from kirana.operators.lines import LINE_COLUMNS
+from kirana.operators.lines import LINE_COLUMNS, order_lines_where
 from kirana.operators.ranking import GLOBAL_BUCKETS, rank_desc
 from kirana.plans._common import LINES_CTE, lines
+from kirana.sources.tables import store_lines
 
 _NAME_SALES = ("customer_name", "sales")
 _ID_NAME_SALES = ("customer_id", "customer_name", "sales")
@@ -173,7 +174,7 @@ ORDER BY SUM(CAST(sales AS DECIMAL(18,4))) ASC NULLS FIRST, customer_name ASC NU
 
 def filter_region(spark: SparkSession, folder: str, region: str = "West") -> DataFrame:
     """Order lines in one region (exact, case-sensitive)."""
-    return lines(spark, folder).where(F.col("region") == region)
+    return order_lines_where(store_lines(spark, folder), lambda c: c("region") == region, ["region"])
 
 
 FILTER_REGION_SQL = f"WITH {LINES_CTE} SELECT * FROM lines WHERE region = 'West'"
@@ -181,7 +182,7 @@ FILTER_REGION_SQL = f"WITH {LINES_CTE} SELECT * FROM lines WHERE region = 'West'
 
 def filter_category(spark: SparkSession, folder: str, category: str = "Technology") -> DataFrame:
     """Order lines in one category (exact, case-sensitive)."""
-    return lines(spark, folder).where(F.col("category") == category)
+    return order_lines_where(store_lines(spark, folder), lambda c: c("category") == category, ["category"])
 
 
 FILTER_CATEGORY_SQL = f"WITH {LINES_CTE} SELECT * FROM lines WHERE category = 'Technology'"
@@ -189,7 +190,7 @@ FILTER_CATEGORY_SQL = f"WITH {LINES_CTE} SELECT * FROM lines WHERE category = 'T
 
 def filter_sales_above(spark: SparkSession, folder: str, amount: float = 1000.0) -> DataFrame:
     """Order lines with an amount strictly above ``amount``."""
-    return lines(spark, folder).where(F.col("sales") > amount)
+    return order_lines_where(store_lines(spark, folder), lambda c: c("sales") > amount, ["sales"])
 
 
 FILTER_SALES_ABOVE_SQL = f"WITH {LINES_CTE} SELECT * FROM lines WHERE sales > 1000"

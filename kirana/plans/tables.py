@@ -147,8 +147,8 @@ STORE_LINES_DEDUP_SQL = (
 
 
 def customer_sales_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Totals through the customers-table join, inflated as the original
-    report is (see :func:`kirana.operators.customers.joined_customer_totals`)."""
+    """Totals through the customers-table join, with the join's inflation
+    (see :func:`kirana.operators.customers.joined_customer_totals`)."""
     ls = lines(spark, folder, *cust.CUSTOMER_COLUMNS, "sales")
     t = cust.joined_customer_totals(entities.extract_customers(ls), ls)
     return t.select(*cust.ID_AND_NAME, F.col("Total_Sales").cast("double"))

@@ -1,13 +1,13 @@
 """CSV files: writing folders that read back unchanged, and reading CSV
-text with the typing rules of the original analysis.
+text into typed tables.
 
 Spark's CSV defaults lose data silently: the default escape character is a
 backslash (so doubled quotes shift columns), the writer trims leading and
 trailing spaces, and quoted line breaks need ``multiLine``. The options
 below are the ones that make a write/read round trip exact.
 
-Missing-value tokens and type inference follow the original pandas-based
-analysis: empty, ``NA``, ``N/A`` and ``null`` fields are missing; a column is
+Missing-value tokens and type inference: empty, ``NA``, ``N/A`` and
+``null`` fields are missing; a column is
 ``bigint`` when every present value is an optionally signed run of digits,
 ``double`` when every present value is a decimal number (surrounding spaces
 allowed), and text otherwise, so dates stay text.
