@@ -1,61 +1,61 @@
 -- The analyst's reporting statements, in Spark SQL.
--- Views available: sales (store lines as loaded), order_lines (one row per
--- row_id), customers, orders, products. Each statement starts with a
--- "-- name:" line; run_sql_report runs them in order.
+-- Tables are referenced as {sales} (store lines as loaded), {order_lines}
+-- (one row per row_id), {customers}, {orders} and {products}. Each statement
+-- starts with a "-- name:" line; run_sql_report runs them in order.
 
 -- name: row_count
-SELECT COUNT(*) AS total_rows FROM sales;
+SELECT COUNT(*) AS total_rows FROM {sales};
 
 -- name: west_lines
-SELECT * FROM order_lines WHERE region = 'West';
+SELECT * FROM {order_lines} WHERE region = 'West';
 
 -- name: technology_lines
-SELECT * FROM order_lines WHERE category = 'Technology';
+SELECT * FROM {order_lines} WHERE category = 'Technology';
 
 -- name: large_lines
-SELECT * FROM order_lines WHERE sales > 1000;
+SELECT * FROM {order_lines} WHERE sales > 1000;
 
 -- name: sales_by_region
 SELECT region, CAST(SUM(CAST(sales AS DECIMAL(18,4))) AS DOUBLE) AS Total_Sales
-FROM order_lines GROUP BY region ORDER BY Total_Sales DESC;
+FROM {order_lines} GROUP BY region ORDER BY Total_Sales DESC;
 
 -- name: sales_by_category
 SELECT category, CAST(SUM(CAST(sales AS DECIMAL(18,4))) AS DOUBLE) AS Total_Sales
-FROM order_lines GROUP BY category ORDER BY Total_Sales DESC;
+FROM {order_lines} GROUP BY category ORDER BY Total_Sales DESC;
 
 -- name: category_average_and_units
 SELECT category, AVG(sales) AS Average_Sales, SUM(quantity) AS Total_Quantity
-FROM order_lines GROUP BY category;
+FROM {order_lines} GROUP BY category;
 
 -- name: top_products
 SELECT `product_name`, CAST(SUM(CAST(sales AS DECIMAL(18,4))) AS DOUBLE) AS Total_Sales
-FROM order_lines GROUP BY `product_name` ORDER BY Total_Sales DESC NULLS LAST, `product_name` LIMIT 10;
+FROM {order_lines} GROUP BY `product_name` ORDER BY Total_Sales DESC NULLS LAST, `product_name` LIMIT 10;
 
 -- name: top_customers
 SELECT `customer_name`, CAST(SUM(CAST(sales AS DECIMAL(18,4))) AS DOUBLE) AS Total_Sales
-FROM order_lines GROUP BY `customer_name` ORDER BY Total_Sales DESC NULLS LAST, `customer_name` LIMIT 10;
+FROM {order_lines} GROUP BY `customer_name` ORDER BY Total_Sales DESC NULLS LAST, `customer_name` LIMIT 10;
 
 -- name: monthly_trend
 SELECT substr(order_date, 7, 4) || '-' || substr(order_date, 1, 2) AS Month,
        CAST(SUM(CAST(sales AS DECIMAL(18,4))) AS DOUBLE) AS Revenue
-FROM order_lines GROUP BY Month ORDER BY Month;
+FROM {order_lines} GROUP BY Month ORDER BY Month;
 
 -- name: multi_line_orders
-SELECT order_id, COUNT(*) AS duplicate_count FROM order_lines GROUP BY order_id HAVING COUNT(*) > 1;
+SELECT order_id, COUNT(*) AS duplicate_count FROM {order_lines} GROUP BY order_id HAVING COUNT(*) > 1;
 
 -- name: missing_customer_names
-SELECT COUNT(*) AS missing_customer_names FROM order_lines WHERE customer_name IS NULL;
+SELECT COUNT(*) AS missing_customer_names FROM {order_lines} WHERE customer_name IS NULL;
 
 -- name: missing_product_names
-SELECT COUNT(*) AS missing_product_names FROM order_lines WHERE product_name IS NULL;
+SELECT COUNT(*) AS missing_product_names FROM {order_lines} WHERE product_name IS NULL;
 
 -- name: missing_sales
-SELECT COUNT(*) AS missing_sales FROM order_lines WHERE sales IS NULL;
+SELECT COUNT(*) AS missing_sales FROM {order_lines} WHERE sales IS NULL;
 
 -- name: customers_above_average
 WITH customer_sales AS (
   SELECT customer_id, customer_name, SUM(CAST(sales AS DECIMAL(18,4))) AS Total_Sales
-  FROM order_lines GROUP BY customer_id, customer_name)
+  FROM {order_lines} GROUP BY customer_id, customer_name)
 SELECT customer_id, customer_name, CAST(Total_Sales AS DOUBLE) AS Total_Sales
 FROM customer_sales WHERE Total_Sales > (SELECT AVG(Total_Sales) FROM customer_sales);
 
@@ -63,14 +63,14 @@ FROM customer_sales WHERE Total_Sales > (SELECT AVG(Total_Sales) FROM customer_s
 SELECT * FROM (
   SELECT customer_name, CAST(SUM(CAST(sales AS DECIMAL(18,4))) AS DOUBLE) AS Total_Sales,
          RANK() OVER (ORDER BY SUM(CAST(sales AS DECIMAL(18,4))) DESC) AS Sales_Rank
-  FROM order_lines GROUP BY customer_name)
+  FROM {order_lines} GROUP BY customer_name)
 WHERE Sales_Rank <= 3;
 
 -- name: single_order_customers
 SELECT customer_name, COUNT(DISTINCT order_id) AS Total_Orders
-FROM order_lines GROUP BY customer_name HAVING Total_Orders = 1;
+FROM {order_lines} GROUP BY customer_name HAVING Total_Orders = 1;
 
 -- name: entity_sizes
-SELECT 'customers' AS table_name, COUNT(*) AS row_count FROM customers
-UNION ALL SELECT 'orders', COUNT(*) FROM orders
-UNION ALL SELECT 'products', COUNT(*) FROM products;
+SELECT 'customers' AS table_name, COUNT(*) AS row_count FROM {customers}
+UNION ALL SELECT 'orders', COUNT(*) FROM {orders}
+UNION ALL SELECT 'products', COUNT(*) FROM {products};

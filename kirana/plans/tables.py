@@ -233,9 +233,13 @@ def analyst_statements(path: str = ANALYST_REPORT_FILE) -> dict[str, str]:
     return {name: body.strip().rstrip(";").strip() for name, body in zip(parts[1::2], parts[2::2])}
 
 
-def run_sql_report(spark: SparkSession, statements: dict[str, str]) -> dict[str, DataFrame]:
-    """Run each named statement with Spark SQL; results stay lazy."""
-    return {name: spark.sql(sql) for name, sql in statements.items()}
+def run_sql_report(
+    spark: SparkSession, statements: dict[str, str], tables: dict[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """Run each named statement with Spark SQL; ``{name}`` in a statement
+    refers to ``tables[name]``. Results stay lazy, and no view outlives the
+    call."""
+    return {name: spark.sql(sql, **tables) for name, sql in statements.items()}
 
 
 def stack_results(results: dict[str, DataFrame]) -> DataFrame:
@@ -252,8 +256,7 @@ def sales_sql_report(spark: SparkSession, folder: str) -> DataFrame:
     """Load the sales and entity tables, run the analyst's statements over
     them and return every result row, tagged with its statement."""
     sales = sales_table_load(spark, folder)
-    sales.createOrReplaceTempView("sales")
-    order_lines(sales).createOrReplaceTempView("order_lines")
+    inputs = {"sales": sales, "order_lines": order_lines(sales)}
     for entity in ("customers", "orders", "products"):
-        _store_entity(spark, folder, entity).createOrReplaceTempView(entity)
-    return stack_results(run_sql_report(spark, analyst_statements()))
+        inputs[entity] = _store_entity(spark, folder, entity)
+    return stack_results(run_sql_report(spark, analyst_statements(), inputs))
