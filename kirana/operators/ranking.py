@@ -163,27 +163,43 @@ def number_within(
         # At most rows / hot_rows groups are hot, so their split points are small.
         tagged = null_safe_join(collapsed, F.broadcast(bounds), group_cols, "left")
         bucket = F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_key"))), F.lit(0))
+        tagged = tagged.withColumn("_hot", F.col("_bounds").isNotNull())
         tagged = tagged.withColumn("_bucket", bucket.cast("long")).drop("_bounds")
-        before = _count_before(tagged, group_cols, order, "_n")
+        before = _count_before(tagged, group_cols, order, "_n", F.col("_hot")).drop("_hot")
     numbers = F.explode(F.sequence(F.col("_before") + 1, F.col("_before") + F.col("_n")))
     return before.select(*cols, numbers.alias(number_col))
 
 
 def _count_before(
-    tagged: DataFrame, group_cols: list[str], order_cols: Sequence[Column | str], weight: str
+    tagged: DataFrame,
+    group_cols: list[str],
+    order_cols: Sequence[Column | str],
+    weight: str,
+    split: Column | None = None,
 ) -> DataFrame:
     """``_before`` for rows already tagged with a ``_bucket`` that never
-    decreases along ``order_cols`` within a group."""
+    decreases along ``order_cols`` within a group.
+
+    With ``split`` (true for the rows of groups cut into several buckets),
+    offsets are only computed for those groups; their number is bounded, so
+    the offsets are broadcast and the large side keeps its partitioning.
+    """
     inside = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
     inside = inside.rowsBetween(Window.unboundedPreceding, -1)
     tagged = tagged.withColumn("_in_bucket", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
-    per_bucket = tagged.groupBy(*group_cols, "_bucket").agg(F.sum(weight).alias("_rows"))
+    source = tagged if split is None else tagged.where(split)
+    per_bucket = source.groupBy(*group_cols, "_bucket").agg(F.sum(weight).alias("_rows"))
     earlier = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
         *group_cols, "_bucket", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_earlier")
     )
-    joined = null_safe_join(tagged, offsets, [*group_cols, "_bucket"])
-    return joined.withColumn("_before", (F.col("_in_bucket") + F.col("_earlier")).cast("long")).drop(
+    if split is None:
+        joined = null_safe_join(tagged, offsets, [*group_cols, "_bucket"])
+    else:
+        # Offsets exist only for split groups: at most (rows / hot_rows) x buckets rows.
+        joined = null_safe_join(tagged, F.broadcast(offsets), [*group_cols, "_bucket"], "left")
+    earlier_rows = F.coalesce(F.col("_earlier"), F.lit(0))
+    return joined.withColumn("_before", (F.col("_in_bucket") + earlier_rows).cast("long")).drop(
         "_bucket", "_in_bucket", "_earlier"
     )
 

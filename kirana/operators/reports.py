@@ -62,9 +62,14 @@ def bottom_by_total(lines: DataFrame, key: str, k: int) -> DataFrame:
     return top_k(t, order, k).select(key, as_double("Total_Sales").alias("Total_Sales"))
 
 
-def lines_above_average(lines: DataFrame) -> DataFrame:
-    """Lines whose amount is strictly above the mean line amount."""
-    return lines.where(exact_amount("sales") > line_mean(lines, "sales"))
+def lines_above_average(lines: DataFrame, amounts: DataFrame | None = None) -> DataFrame:
+    """Lines whose amount is strictly above the mean line amount.
+
+    ``amounts`` (one ``sales`` row per line, defaults to ``lines``) feeds the
+    mean; passing a narrow projection keeps the mean's pass to one column.
+    """
+    source = lines if amounts is None else amounts
+    return lines.where(exact_amount("sales") > line_mean(source, "sales"))
 
 
 def top_line_per_customer(lines: DataFrame) -> DataFrame:

@@ -198,7 +198,7 @@ FILTER_SALES_ABOVE_SQL = f"WITH {LINES_CTE} SELECT * FROM lines WHERE sales > 10
 
 def lines_above_average(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines above the mean line amount."""
-    return reports.lines_above_average(lines(spark, folder))
+    return reports.lines_above_average(lines(spark, folder), lines(spark, folder, "sales"))
 
 
 LINES_ABOVE_AVERAGE_SQL = f"""
@@ -259,11 +259,11 @@ FROM t
 
 
 def rank_customers_at_scale(spark: SparkSession, folder: str) -> DataFrame:
-    """The same ranking with eight times the quantile buckets, for name
+    """The same ranking with four times the quantile buckets, for name
     counts far beyond what one window task should sort; the result is exact
     either way."""
     t = cust.customer_totals(lines(spark, folder, *_NAME_SALES), cust.NAME)
-    ranked = rank_desc(t, "Total_Sales", "Sales_Rank", buckets=8 * GLOBAL_BUCKETS)
+    ranked = rank_desc(t, "Total_Sales", "Sales_Rank", buckets=4 * GLOBAL_BUCKETS)
     return ranked.select("customer_name", F.col("Total_Sales").cast("double"), "Sales_Rank")
 
 
