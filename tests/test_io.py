@@ -105,3 +105,37 @@ def test_replace_table_twice_and_check(spark, tiny_store):
     assert second.count() == 3 and "profit" not in second.columns
     with pytest.raises(ValueError):
         check_load(tiny_store, second)
+
+
+def _python_csv_records(spark, folder: str, encoding: str, types: list[str]) -> list[tuple]:
+    """Brute force: decode every file, parse it with Python's csv module and
+    convert fields with the documented rules."""
+    raw = spark.read.parquet(f"{folder}/export_lines.parquet").where(F.col("encoding") == encoding).collect()
+    files: dict[str, list] = {}
+    for r in sorted(raw, key=lambda r: (r["export_id"], r["line_no"])):
+        files.setdefault(r["export_id"], []).append(bytes(r["raw"]).decode("utf-8" if encoding == "utf-8" else "latin-1"))
+    out = []
+    for lines in files.values():
+        records = list(csv.reader(io.StringIO("\n".join(lines))))
+        for rec in records[1:]:
+            if len(rec) != len(types):
+                continue
+            vals = [None if v in ("", "NA", "N/A", "null") else v for v in rec]
+            out.append(
+                tuple(
+                    None if v is None else int(v) if t == "bigint" else float(v.strip()) if t == "double" else v
+                    for v, t in zip(vals, types)
+                )
+            )
+    return out
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_store_export_ingest_matches_python_csv(spark, sf001, folder_name):
+    folder = os.path.join(os.path.dirname(sf001), folder_name)
+    got = exports.store_export_ingest(spark, folder)
+    types = [t for _, t in got.dtypes]
+    assert got.columns[:3] == ["Row ID", "Order ID", "Order Date"]
+    assert dict(got.dtypes)["Sales"] == "double" and dict(got.dtypes)["Order Date"] == "string"
+    want = _python_csv_records(spark, folder, "latin-1", types)
+    assert sorted(repr(tuple(r)) for r in got.collect()) == sorted(map(repr, want))

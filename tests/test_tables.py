@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 import oracle
-from kirana.plans import tables
+from kirana.plans import sales, tables
 
 JOBS = sorted(n[:-4].lower() for n in dir(tables) if n.endswith("_SQL") and not n.startswith("_"))
 ORDERED = {"first_rows": ["row_id"], "last_rows": ["row_id"], "customer_leaderboard_joined": ["Customer_Rank"]}
@@ -48,3 +50,17 @@ def test_sales_sql_report_runs_every_statement(spark, sf0001):
     assert names == set(tables.analyst_statements())
     total = report.where("statement = 'row_count'").first()["row"]
     assert str(spark.read.parquet(f"{sf0001}/store_lines.parquet").count()) in total
+
+
+def test_sales_sql_report_agrees_with_the_jobs(spark, sf0001):
+    report = tables.sales_sql_report(spark, sf0001)
+    rows = {}
+    for r in report.collect():
+        rows.setdefault(r["statement"], []).append(json.loads(r["row"]))
+    regions = {d["region"]: d["Total_Sales"] for d in rows["sales_by_region"]}
+    assert regions == {r["region"]: r["Total_Sales"] for r in sales.sales_by_region(spark, sf0001).collect()}
+    missing = sales.required_field_check(spark, sf0001).first()
+    assert rows["missing_sales"][0]["missing_sales"] == missing["missing_sales"]
+    assert len(rows["west_lines"]) == sales.filter_region(spark, sf0001).count()
+    top3 = {d.get("customer_name") for d in rows["top_three_customers"]}
+    assert top3 == {r["customer_name"] for r in sales.top_ranked_customers(spark, sf0001).collect()}
