@@ -7,9 +7,9 @@ record can span several stored lines.
 
 Records are rebuilt without a single-file task: a line starts a new record
 exactly when the quote characters of all earlier lines of its file are
-balanced, and that count is a running sum computed with the skew-safe
-:func:`kirana.operators.ranking.rows_before`. Lines are then grouped per
-record, fields are split with one regular expression that honours quoting
+balanced, and that parity is a running sum computed per block of lines
+(:func:`records`), so even one huge file is spread over many tasks. Lines
+are then grouped per record, fields are split with one regular expression that honours quoting
 (doubled quotes inside quoted fields), and the column types are inferred
 over all files with one aggregate.
 """
@@ -19,10 +19,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kirana.operators.ranking import rows_before
 from kirana.sources.csv import apply_types, infer_types, null_tokens_to_null, spark_charset
 
 #: One field after a separating comma: quoted (doubled quotes inside) or bare.
@@ -47,37 +46,74 @@ class ParsedExport:
 
 
 def decoded_lines(export_lines: DataFrame, encoding: str) -> DataFrame:
-    """Lines of the files with ``encoding``, decoded to text."""
-    chosen = export_lines.where(F.col("encoding") == encoding).dropDuplicates(["export_id", "line_no"])
+    """Lines of the files with ``encoding``, decoded to text.
+
+    (export_id, line_no) identifies a stored line, so no deduplication is
+    needed.
+    """
+    chosen = export_lines.where(F.col("encoding") == encoding)
     return chosen.select("export_id", "line_no", F.decode("raw", spark_charset(encoding)).alias("text"))
 
 
 def records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Join each file's lines into CSV records.
-
-    Returns the records (export_id, record_no, first_line, line_count, text),
-    record 1 being the header, and the (export_id, record_no, first_line,
-    line_count) of records too long to join.
+    """Join each file's lines into CSV records, keyed by the line number of
+    their first line (the header is the record starting at line 1).
+
+    A line starts a record when the quotes of all earlier lines of its file
+    are balanced. Files are cut into blocks of :data:`LINE_BLOCK` lines; one
+    window pass per block computes, for both possible quote parities at the
+    block's start, where each line's record starts, and a small per-block
+    table (running parity and the last record start of earlier blocks)
+    picks the right one. Lines further than :data:`MAX_RECORD_LINES` from
+    their record's start are not collected; such records are returned
+    separately as too long.
+
+    Returns (export_id, first_line, line_count, text) and the (export_id,
+    first_line, line_count) of records too long to join.
     """
     quotes = F.length("text") - F.length(F.regexp_replace("text", '"', ""))
-    counted = lines.withColumn("_q", quotes.cast("long"))
-    with_quotes = rows_before(counted, ["export_id"], "line_no", ["line_no"], "_q", 0, "_q_before", LINE_BLOCK)
-    starts = with_quotes.withColumn("_start", (F.col("_q_before") % 2 == 0).cast("long"))
-    numbered = rows_before(starts, ["export_id"], "line_no", ["line_no"], "_start", 0, "_s_before", LINE_BLOCK)
-    numbered = numbered.withColumn("record_no", F.col("_s_before") + F.col("_start"))
-    sizes = numbered.groupBy("export_id", "record_no").agg(
-        F.count(F.lit(1)).alias("line_count"), F.min("line_no").alias("first_line")
+    staged = lines.withColumn("_q", quotes.cast("long")).withColumn(
+        "_block", F.floor(F.col("line_no") / LINE_BLOCK).cast("long")
     )
-    bounded = sizes.where(F.col("line_count") <= MAX_RECORD_LINES)
-    parts = numbered.join(bounded, ["export_id", "record_no"], "left_semi")
-    joined = parts.groupBy("export_id", "record_no").agg(
-        F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("_parts")
+    in_block = Window.partitionBy("export_id", "_block").orderBy("line_no")
+    q_before = F.coalesce(F.sum("_q").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    staged = staged.withColumn("_qb", q_before % 2)
+    up_to_here = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for parity in (0, 1):
+        starts = F.when(F.col("_qb") == parity, F.col("line_no"))
+        staged = staged.withColumn(f"_start{parity}", F.max(starts).over(up_to_here))
+
+    blocks = staged.groupBy("export_id", "_block").agg(
+        F.sum("_q").alias("_qsum"),
+        F.max(F.when(F.col("_qb") == 0, F.col("line_no"))).alias("_last0"),
+        F.max(F.when(F.col("_qb") == 1, F.col("line_no"))).alias("_last1"),
     )
-    text = F.array_join(F.transform("_parts", lambda p: p["text"]), "\n")
-    joined = joined.join(bounded, ["export_id", "record_no"]).select(
-        "export_id", "record_no", "first_line", "line_count", text.alias("text")
+    earlier = Window.partitionBy("export_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_entry", F.coalesce(F.sum("_qsum").over(earlier), F.lit(0)) % 2)
+    blocks = blocks.withColumn("_last", F.when(F.col("_entry") == 0, F.col("_last0")).otherwise(F.col("_last1")))
+    blocks = blocks.select(
+        "export_id", "_block", "_entry", F.last("_last", ignorenulls=True).over(earlier).alias("_carried")
     )
-    return joined, sizes.where(F.col("line_count") > MAX_RECORD_LINES)
+
+    placed = staged.join(blocks, ["export_id", "_block"])
+    own = F.when(F.col("_entry") == 0, F.col("_start0")).otherwise(F.col("_start1"))
+    placed = placed.select(
+        "export_id", "line_no", "text", F.coalesce(own, F.col("_carried")).alias("first_line")
+    ).withColumn("_pos", F.col("line_no") - F.col("first_line"))
+
+    too_long = (
+        placed.where(F.col("_pos") >= MAX_RECORD_LINES)
+        .groupBy("export_id", "first_line")
+        .agg((F.max("_pos") + 1).alias("line_count"))
+    )
+    kept = placed.where(F.col("_pos") < MAX_RECORD_LINES)
+    joined = kept.groupBy("export_id", "first_line").agg(
+        F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("_parts"),
+        F.count(F.lit(1)).alias("line_count"),
+    )
+    text = F.array_join(F.transform("_parts", lambda p: p["text"]), "\n")
+    joined = joined.join(too_long.select("export_id", "first_line"), ["export_id", "first_line"], "left_anti")
+    return joined.select("export_id", "first_line", "line_count", text.alias("text")), too_long
 
 
 def split_fields(text: Column) -> Column:
@@ -107,11 +143,11 @@ def parse_export(export_lines: DataFrame, encoding: str) -> ParsedExport:
     # (lost blocks are recomputed from the lineage).
     staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
 
-    headers = staged.where(F.col("record_no") == 1).select("_fields").distinct().collect()
+    headers = staged.where(F.col("first_line") == 1).select("_fields").distinct().collect()
     if len(headers) != 1:
         raise ValueError(f"export files with encoding {encoding!r} have {len(headers)} different headers")
     names = list(headers[0]["_fields"])
-    body = staged.where(F.col("record_no") > 1)
+    body = staged.where(F.col("first_line") > 1)
     good = F.col("_clean") & (F.size("_fields") == len(names))
     rejected = body.where(~good).select(
         "export_id",

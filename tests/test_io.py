@@ -139,3 +139,18 @@ def test_store_export_ingest_matches_python_csv(spark, sf001, folder_name):
     assert dict(got.dtypes)["Sales"] == "double" and dict(got.dtypes)["Order Date"] == "string"
     want = _python_csv_records(spark, folder, "latin-1", types)
     assert sorted(repr(tuple(r)) for r in got.collect()) == sorted(map(repr, want))
+
+
+@pytest.mark.parametrize("block", [1, 2, 3, 5, 4096])
+def test_export_records_across_blocks(spark, monkeypatch, block):
+    # Invented file whose quoted fields hold several line breaks, so records
+    # and open quotes cross block boundaries for small blocks.
+    from kirana.sources import exports as export_module
+
+    monkeypatch.setattr(export_module, "LINE_BLOCK", block)
+    text = 'id,note\n1,"a\nb\nc"\n2,plain\n3,"x ""q""\n\ny"\n4,"one"\n5,"p\nq"'
+    df = spark.createDataFrame(_export_rows({"f.csv": text}, "utf-8"), "export_id string, line_no bigint, encoding string, raw binary")
+    parsed = parse_export(df, "utf-8")
+    got = sorted(tuple(r) for r in parsed.records.collect())
+    assert got == [(1, "a\nb\nc"), (2, "plain"), (3, 'x "q"\n\ny'), (4, "one"), (5, "p\nq")]
+    assert parsed.rejected.count() == 0
