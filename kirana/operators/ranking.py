@@ -113,12 +113,13 @@ def rank_desc(df: DataFrame, value: str, rank_col: str, buckets: int = GLOBAL_BU
         .withColumn("_key", (-F.col(value)).cast("double"))
     )
     ranked = rows_before(distinct_values, [], "_key", [F.col(value).desc()], "_n", buckets)
-    ranks = ranked.select(value, (F.col("_before") + 1).alias(rank_col))
+    ranks = ranked.select(value, (F.col("_before") + 1).cast("long").alias(rank_col))
+    # NULL values never meet the join (NULL keys would all hash to one task):
+    # they all rank right after the non-NULL values.
     non_null = df.agg(F.count(value)).scalar()
-    out = df.join(ranks, value, "left")
-    return out.withColumn(rank_col, F.coalesce(F.col(rank_col), non_null + 1).cast("long")).select(
-        *df.columns, rank_col
-    )
+    present = df.where(F.col(value).isNotNull()).join(ranks, value).select(*df.columns, rank_col)
+    missing = df.where(F.col(value).isNull()).select(*df.columns, (non_null + 1).cast("long").alias(rank_col))
+    return present.unionByName(missing)
 
 
 def number_within(

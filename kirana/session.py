@@ -13,14 +13,17 @@ from pyspark.sql import SparkSession
 
 #: Settings the library is tuned for: adaptive execution (runtime
 #: coalescing, skew-join splitting, broadcast of sides that turn out small),
-#: UTC timestamps, and no web UI.
+#: UTC timestamps, RocksDB for streaming state (the running totals keep one
+#: entry per customer, which can outgrow executor memory), and no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
 
