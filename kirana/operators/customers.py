@@ -86,12 +86,6 @@ def leaderboard(lines: DataFrame) -> DataFrame:
     return ranked.select("customer_name", "Total_Sales", "Customer_Rank")
 
 
-def distinct_customers(lines: DataFrame) -> DataFrame:
-    """The customers entity: distinct customer records (a customer seen in
-    several places or spellings has several rows)."""
-    return lines.select(*CUSTOMER_COLUMNS).distinct()
-
-
 def joined_customer_totals(customers: DataFrame, lines: DataFrame) -> DataFrame:
     """Totals of the customers table joined to the lines on customer id,
     grouped by the customers row's (customer_id, customer_name).
@@ -102,7 +96,8 @@ def joined_customer_totals(customers: DataFrame, lines: DataFrame) -> DataFrame:
     as aggregate-then-join: lines are summed per id and customers rows are
     counted per (id, name) before the two small results meet, which gives
     the same totals without materialising *m* copies of a hot customer's
-    lines. Prefer :func:`leaderboard` for true totals.
+    lines. Prefer :func:`leaderboard` for true totals. ``customers`` is the
+    customers entity table (:func:`kirana.operators.entities.extract_customers`).
     """
     per_id = lines.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         exact_sum("sales").alias("_id_sales")
@@ -142,7 +137,6 @@ def name_summary(lines: DataFrame) -> DataFrame:
 __all__ = [
     "above_average_customers",
     "customer_totals",
-    "distinct_customers",
     "joined_customer_totals",
     "joined_leaderboard",
     "leaderboard",

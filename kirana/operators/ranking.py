@@ -8,14 +8,16 @@ lines then holds a third of the work. Both are rebuilt here from one
 primitive, :func:`rows_before`, which counts for each row the rows that sort
 before it in its group:
 
-1. Approximate quantiles of the sort key cut each group into value ranges
+1. Approximate quantiles of the sort key cut a group into value ranges
    ("buckets"). Equal keys always share a bucket, so the counts stay exact;
-   the quantiles only balance the work.
+   the quantiles only balance the work. A whole-table rank cuts all distinct
+   values into :data:`GLOBAL_BUCKETS` ranges; numbering within groups cuts
+   only the groups larger than :data:`HOT_GROUP_ROWS`.
 2. A window partitioned by (group, bucket) counts the rows before each row
    inside its bucket. No window partition holds more than about
-   ``1 / buckets`` of its group.
-3. Per-bucket row counts (at most ``groups x buckets`` rows) give, through a
-   small window over bucket numbers, the rows in all earlier buckets.
+   ``1 / buckets`` of a split group.
+3. Per-bucket row counts give, through a small window over bucket numbers,
+   the rows in all earlier buckets.
 
 Ranks and numbers are then plain arithmetic on that count. The only
 aggregates that see a whole group are ``percentile_approx`` (a mergeable
@@ -95,7 +97,9 @@ def rows_before(
             tagged = df.withColumn("_bounds", df.agg(sketch.alias("_bounds")).scalar())
         tagged = tagged.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < key))).drop("_bounds")
 
-    return _count_before(tagged, group_cols, order_cols, weight).withColumnRenamed("_before", out)
+    # A whole-table count has one offset per bucket: a bounded table.
+    split = None if group_cols else F.lit(True)
+    return _count_before(tagged, group_cols, order_cols, weight, split).withColumnRenamed("_before", out)
 
 
 def rank_desc(df: DataFrame, value: str, rank_col: str, buckets: int = GLOBAL_BUCKETS) -> DataFrame:
@@ -182,8 +186,10 @@ def _count_before(
     decreases along ``order_cols`` within a group.
 
     With ``split`` (true for the rows of groups cut into several buckets),
-    offsets are only computed for those groups; their number is bounded, so
-    the offsets are broadcast and the large side keeps its partitioning.
+    offsets are only computed for those groups; callers pass it when those
+    groups are few (whole-table counts, hot groups), so the offsets
+    (split groups x buckets rows) are broadcast and the large side keeps
+    its partitioning.
     """
     inside = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
     inside = inside.rowsBetween(Window.unboundedPreceding, -1)
@@ -197,7 +203,7 @@ def _count_before(
     if split is None:
         joined = null_safe_join(tagged, offsets, [*group_cols, "_bucket"])
     else:
-        # Offsets exist only for split groups: at most (rows / hot_rows) x buckets rows.
+        # Offsets exist only for split groups, a bounded number of them.
         joined = null_safe_join(tagged, F.broadcast(offsets), [*group_cols, "_bucket"], "left")
     earlier_rows = F.coalesce(F.col("_earlier"), F.lit(0))
     return joined.withColumn("_before", (F.col("_in_bucket") + earlier_rows).cast("long")).drop(

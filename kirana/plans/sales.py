@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kirana.operators import customers as cust
 from kirana.operators import reports
-from kirana.operators.lines import LINE_COLUMNS, order_lines_where
+from kirana.operators.lines import order_lines_where
 from kirana.operators.ranking import GLOBAL_BUCKETS, rank_desc
 from kirana.plans._common import LINES_CTE, lines
 from kirana.sources.tables import store_lines
@@ -349,6 +349,3 @@ SELECT CAST(COUNT(*) FILTER (WHERE customer_name IS NULL) AS BIGINT) AS missing_
        CAST(COUNT(*) FILTER (WHERE sales IS NULL) AS BIGINT) AS missing_sales
 FROM lines
 """
-
-#: The order-line columns, for callers that project lines explicitly.
-ORDER_LINE_COLUMNS = LINE_COLUMNS

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kirana.operators import customers as cust
 from kirana.operators import entities, profiling
-from kirana.operators.lines import earliest_delivery, order_lines
+from kirana.operators.lines import LANDING_COLUMNS, earliest_delivery, order_lines
 from kirana.plans._common import LINES_CTE, lines
 from kirana.sources.tables import RAW_TABLES, read_table, store_lines
 from kirana.sources.warehouse import check_load, replace_table
@@ -253,10 +253,13 @@ def stack_results(results: dict[str, DataFrame]) -> DataFrame:
 
 
 def sales_sql_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the sales and entity tables, run the analyst's statements over
-    them and return every result row, tagged with its statement."""
+    """Load the sales table, the deduplicated order-line table and the
+    entity tables, run the analyst's statements over them and return every
+    result row, tagged with its statement. Statements read the stored
+    tables, so the copies of a line are collapsed once, not per statement."""
     sales = sales_table_load(spark, folder)
-    inputs = {"sales": sales, "order_lines": order_lines(sales)}
+    deduplicated = store_lines_dedup(spark, folder).drop(*LANDING_COLUMNS)
+    inputs = {"sales": sales, "order_lines": deduplicated}
     for entity in ("customers", "orders", "products"):
         inputs[entity] = _store_entity(spark, folder, entity)
     return stack_results(run_sql_report(spark, analyst_statements(), inputs))

@@ -18,6 +18,7 @@ values of its earliest delivery, and survives stops and restarts:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,11 +57,18 @@ def append_new_lines(batch: DataFrame, table_path: str) -> None:
     spark = batch.sparkSession
     columns = batch.columns
     earliest = earliest_delivery(batch).withColumn(BLOCK_COLUMN, F.floor(F.col("row_id") / ROW_BLOCK))
-    if _table_exists(spark, table_path):
-        blocks = [r[0] for r in earliest.select(BLOCK_COLUMN).distinct().collect()]
-        stored = spark.read.parquet(table_path).where(F.col(BLOCK_COLUMN).isin(blocks))
-        earliest = earliest.join(stored.select(BLOCK_COLUMN, "row_id"), [BLOCK_COLUMN, "row_id"], "left_anti")
-    earliest.select(*columns, BLOCK_COLUMN).write.mode("append").partitionBy(BLOCK_COLUMN).parquet(table_path)
+    # The batch is read twice (its blocks, then the append); keep it for
+    # the length of this call only.
+    earliest = earliest.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        new_lines = earliest
+        if _table_exists(spark, table_path):
+            blocks = [r[0] for r in earliest.select(BLOCK_COLUMN).distinct().collect()]
+            stored = spark.read.parquet(table_path).where(F.col(BLOCK_COLUMN).isin(blocks))
+            new_lines = earliest.join(stored.select(BLOCK_COLUMN, "row_id"), [BLOCK_COLUMN, "row_id"], "left_anti")
+        new_lines.select(*columns, BLOCK_COLUMN).write.mode("append").partitionBy(BLOCK_COLUMN).parquet(table_path)
+    finally:
+        earliest.unpersist()
 
 
 def start_sales_ingest(
