@@ -92,6 +92,7 @@ def exact_quantiles(long: DataFrame, probabilities: Sequence[float] = QUARTILES)
         ["value"],
         "_n",
         GROUP_BUCKETS,
+        few_groups=True,
     )
     sizes = counts.groupBy("column_name").agg(F.sum("_n").alias("_total"))
     targets = []

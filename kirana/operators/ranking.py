@@ -70,6 +70,7 @@ def rows_before(
     buckets: int,
     out: str = "_before",
     block_size: int | None = None,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Add ``out``: the summed ``weight`` of the rows of the same group that
     sort strictly before this row.
@@ -81,7 +82,9 @@ def rows_before(
     split points are approximate quantiles of ``bucket_key`` per group
     (``buckets`` ranges); with ``block_size`` the ranges are fixed blocks of
     ``block_size`` key values, which suits dense integer keys such as line
-    numbers and needs no sketch.
+    numbers and needs no sketch. ``few_groups`` says the number of groups is
+    small and fixed (such as one group per column), so the per-bucket
+    offsets are broadcast.
     """
     group_cols = list(group_cols)
     key = F.col(bucket_key)
@@ -97,8 +100,9 @@ def rows_before(
             tagged = df.withColumn("_bounds", df.agg(sketch.alias("_bounds")).scalar())
         tagged = tagged.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < key))).drop("_bounds")
 
-    # A whole-table count has one offset per bucket: a bounded table.
-    split = None if group_cols else F.lit(True)
+    # A whole-table count (or a few groups) has one offset per bucket and
+    # group: a bounded table.
+    split = F.lit(True) if few_groups or not group_cols else None
     return _count_before(tagged, group_cols, order_cols, weight, split).withColumnRenamed("_before", out)
 
 
