@@ -39,3 +39,10 @@ def test_rank_filter_uses_window_group_limit(spark, sf001):
 def test_global_rank_has_no_single_partition_window_over_lines(spark, sf001):
     plan = _plan(sales.rank_customers(spark, sf001))
     assert "_bucket" in plan
+
+
+def test_filter_reaches_the_scan(spark, sf001):
+    df = sales.filter_region(spark, sf001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(region,West)" in plan
