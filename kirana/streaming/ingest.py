@@ -64,7 +64,10 @@ def append_new_lines(batch: DataFrame, table_path: str) -> None:
         new_lines = earliest
         if _table_exists(spark, table_path):
             blocks = [r[0] for r in earliest.select(BLOCK_COLUMN).distinct().collect()]
-            stored = spark.read.parquet(table_path).where(F.col(BLOCK_COLUMN).isin(blocks))
+            # An explicit schema also reads a table folder that holds no
+            # data file yet (after an empty first micro-batch).
+            schema = StructType(batch.schema.fields).add(BLOCK_COLUMN, "long")
+            stored = spark.read.schema(schema).parquet(table_path).where(F.col(BLOCK_COLUMN).isin(blocks))
             new_lines = earliest.join(stored.select(BLOCK_COLUMN, "row_id"), [BLOCK_COLUMN, "row_id"], "left_anti")
         new_lines.select(*columns, BLOCK_COLUMN).write.mode("append").partitionBy(BLOCK_COLUMN).parquet(table_path)
     finally:

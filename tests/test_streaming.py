@@ -55,3 +55,21 @@ def test_ingest_and_totals_survive_restart(spark):
     assert stored[1]["loaded_at"] == t
     months = {r["Month"]: float(r["Revenue"]) if r["Revenue"] is not None else None for r in spark.read.parquet(target).collect()}
     assert months == {"2020-01": 10.0, "2020-02": 50.0, "2020-03": None}
+
+
+def test_ingest_survives_an_empty_first_batch(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, table = os.path.join(root, "landing"), os.path.join(root, "table")
+    t = dt.datetime(2020, 1, 1)
+    row = store_row(1, "O1", "01/05/2020", "C1", "Ann", "X", 10.0, loaded_at=t)
+    schema = _land(spark, landing, "d0", [row])
+    spark.createDataFrame([], schema).write.parquet(os.path.join(landing, "d0_empty"))
+
+    def run():
+        stream = ingest.landing_stream(spark, os.path.join(landing, "*"), schema, 1)
+        ingest.start_sales_ingest(stream, table, os.path.join(root, "ck")).awaitTermination()
+
+    run()
+    _land(spark, landing, "d1", [store_row(2, "O2", "01/06/2020", "C1", "Ann", "X", 5.0, loaded_at=t), row])
+    run()
+    assert sorted(r["row_id"] for r in ingest.read_sales_table(spark, table).collect()) == [1, 2]
