@@ -27,12 +27,31 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "kirana", **conf: str) -> SparkSession:
-    """A session with :data:`RECOMMENDED_CONF` plus ``conf``."""
+#: Additional settings for tables of many terabytes. Adaptive execution
+#: can merge small shuffle partitions but not split large ones (except for
+#: skewed joins), so the initial shuffle width is set high and coalesced at
+#: run time to about 256 MB per task; input splits are 256 MB; a shuffle
+#: partition five times the median and above 512 MB counts as skewed.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
+def build_session(
+    master: str | None = None, app_name: str = "kirana", cluster: bool = False, **conf: str
+) -> SparkSession:
+    """A session with :data:`RECOMMENDED_CONF` (and :data:`CLUSTER_CONF`
+    with ``cluster=True``) plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**RECOMMENDED_CONF, **conf}.items():
+    settings = {**RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {}), **conf}
+    for k, v in settings.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 

@@ -73,3 +73,27 @@ def test_ingest_survives_an_empty_first_batch(spark):
     _land(spark, landing, "d1", [store_row(2, "O2", "01/06/2020", "C1", "Ann", "X", 5.0, loaded_at=t), row])
     run()
     assert sorted(r["row_id"] for r in ingest.read_sales_table(spark, table).collect()) == [1, 2]
+
+
+def test_replayed_batch_after_a_crash_adds_nothing(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, table, ck = (os.path.join(root, n) for n in ("landing", "table", "ck"))
+    t = dt.datetime(2020, 1, 1)
+    rows = [store_row(i, f"O{i}", "01/05/2020", "C1", "Ann", "X", float(i), loaded_at=t) for i in range(1, 6)]
+    schema = _land(spark, landing, "d0", rows)
+    stream = ingest.landing_stream(spark, os.path.join(landing, "*"), schema)
+
+    def write_then_crash(batch, epoch):
+        ingest.append_new_lines(batch, table)
+        raise RuntimeError("simulated crash after the write, before the batch is committed")
+
+    failing = stream.writeStream.option("checkpointLocation", ck).foreachBatch(write_then_crash)
+    query = failing.trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert ingest.read_sales_table(spark, table).count() == 5
+    ingest.start_sales_ingest(ingest.landing_stream(spark, os.path.join(landing, "*"), schema), table, ck).awaitTermination()
+    stored = [r["row_id"] for r in ingest.read_sales_table(spark, table).collect()]
+    assert sorted(stored) == [1, 2, 3, 4, 5]
