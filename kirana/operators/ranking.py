@@ -148,10 +148,9 @@ def number_within(
 
     Groups holding more than ``hot_rows`` distinct rows are cut into
     ``hot_buckets`` value ranges at approximate quantiles computed for those
-    groups only; the set of hot groups is bounded by (rows / ``hot_rows``),
-    so its split points are broadcast. Other groups are numbered whole, so
-    no window partition holds more than about ``hot_rows`` rows, or
-    ``1 / hot_buckets`` of a hot group.
+    groups only. Other groups are numbered whole, so no window partition
+    holds more than about ``hot_rows`` rows, or ``1 / hot_buckets`` of a hot
+    group.
     """
     group_cols = list(group_cols)
     cols = [*group_cols, sort_value, tie_col]
@@ -169,12 +168,15 @@ def number_within(
         fractions = [i / hot_buckets for i in range(1, hot_buckets)]
         sketch = F.percentile_approx("_key", fractions, SKETCH_ACCURACY).alias("_bounds")
         bounds = null_safe_join(collapsed, hot, group_cols, "left_semi").groupBy(*group_cols).agg(sketch)
-        # At most rows / hot_rows groups are hot, so their split points are small.
-        tagged = null_safe_join(collapsed, F.broadcast(bounds), group_cols, "left")
+        # One row per hot group. Adaptive execution broadcasts it when it is
+        # small; otherwise its skew-join handling splits a hot group's rows
+        # over several tasks.
+        tagged = null_safe_join(collapsed, bounds, group_cols, "left")
         bucket = F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_key"))), F.lit(0))
         tagged = tagged.withColumn("_hot", F.col("_bounds").isNotNull())
         tagged = tagged.withColumn("_bucket", bucket.cast("long")).drop("_bounds")
-        before = _count_before(tagged, group_cols, order, "_n", F.col("_hot")).drop("_hot")
+        before = _count_before(tagged, group_cols, order, "_n", F.col("_hot"), broadcast_offsets=False)
+        before = before.drop("_hot")
     numbers = F.explode(F.sequence(F.col("_before") + 1, F.col("_before") + F.col("_n")))
     return before.select(*cols, numbers.alias(number_col))
 
@@ -185,15 +187,17 @@ def _count_before(
     order_cols: Sequence[Column | str],
     weight: str,
     split: Column | None = None,
+    broadcast_offsets: bool = True,
 ) -> DataFrame:
     """``_before`` for rows already tagged with a ``_bucket`` that never
     decreases along ``order_cols`` within a group.
 
     With ``split`` (true for the rows of groups cut into several buckets),
-    offsets are only computed for those groups; callers pass it when those
-    groups are few (whole-table counts, hot groups), so the offsets
-    (split groups x buckets rows) are broadcast and the large side keeps
-    its partitioning.
+    offsets are only computed for those groups and other rows get none.
+    ``broadcast_offsets`` marks the offsets (split groups x buckets rows)
+    for broadcast: callers set it only when that number is a constant
+    (whole-table counts, one group per column); otherwise adaptive
+    execution decides after measuring them.
     """
     inside = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
     inside = inside.rowsBetween(Window.unboundedPreceding, -1)
@@ -207,8 +211,8 @@ def _count_before(
     if split is None:
         joined = null_safe_join(tagged, offsets, [*group_cols, "_bucket"])
     else:
-        # Offsets exist only for split groups, a bounded number of them.
-        joined = null_safe_join(tagged, F.broadcast(offsets), [*group_cols, "_bucket"], "left")
+        small = F.broadcast(offsets) if broadcast_offsets else offsets
+        joined = null_safe_join(tagged, small, [*group_cols, "_bucket"], "left")
     earlier_rows = F.coalesce(F.col("_earlier"), F.lit(0))
     return joined.withColumn("_before", (F.col("_in_bucket") + earlier_rows).cast("long")).drop(
         "_bucket", "_in_bucket", "_earlier"
