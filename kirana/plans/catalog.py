@@ -122,7 +122,8 @@ DROP_DUPLICATE_ROWS_SQL = "SELECT DISTINCT * FROM catalog_listings"
 
 def strip_price_text(spark: SparkSession, folder: str) -> DataFrame:
     """Price text without quote, rupee and comma characters."""
-    return _catalog(spark, folder).select("product_id", "final_price", prices.strip_price_text("final_price").alias("price_text"))
+    text = prices.strip_price_text("final_price").alias("price_text")
+    return _catalog(spark, folder).select("product_id", "final_price", text)
 
 
 STRIP_PRICE_TEXT_SQL = f"SELECT product_id, final_price, {_PRICE_TEXT} AS price_text FROM catalog_listings"
@@ -130,7 +131,8 @@ STRIP_PRICE_TEXT_SQL = f"SELECT product_id, final_price, {_PRICE_TEXT} AS price_
 
 def parse_price(spark: SparkSession, folder: str) -> DataFrame:
     """Price text as a number; unparseable text becomes NULL."""
-    return _catalog(spark, folder).select("product_id", "final_price", prices.parse_price("final_price").alias("price"))
+    price = prices.parse_price("final_price").alias("price")
+    return _catalog(spark, folder).select("product_id", "final_price", price)
 
 
 PARSE_PRICE_SQL = f"SELECT product_id, final_price, {_sql_parse(_PRICE_TEXT)} AS price FROM catalog_listings"
