@@ -223,10 +223,20 @@ def top_rank_desc(df: DataFrame, value: str, rank_col: str, max_rank: int) -> Da
     """Rows whose SQL ``RANK`` by ``value`` descending (NULLs last) is at most
     ``max_rank``; ties can give more rows.
 
-    Planned with a ``WindowGroupLimit``: every task keeps only its own top
-    rows before the single-partition window, so the window sees a few rows
-    per task, not the table.
+    Only the ``max_rank`` largest distinct values can rank that high, so
+    values are collapsed with their row counts, the top ``max_rank`` distinct
+    values are taken (a top-k, no full sort), ranked from their counts in a
+    window over at most ``max_rank`` rows, and joined back to the rows with a
+    broadcast of that bounded table. A tie of any size stays one value.
     """
-    w = Window.orderBy(F.col(value).desc_nulls_last())
-    ranked = df.withColumn(rank_col, F.rank().over(w).cast("long"))
-    return ranked.where(F.col(rank_col) <= max_rank)
+    present = df.where(F.col(value).isNotNull())
+    values = present.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    top = values.orderBy(F.col(value).desc()).limit(max_rank)
+    larger = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = top.select(value, (F.coalesce(F.sum("_n").over(larger), F.lit(0)) + 1).cast("long").alias(rank_col))
+    ranks = ranks.where(F.col(rank_col) <= max_rank)
+    # At most max_rank rows: a bounded table.
+    ranked = present.join(F.broadcast(ranks), value).select(*df.columns, rank_col)
+    null_rank = (present.agg(F.count(F.lit(1))).scalar() + 1).cast("long")
+    missing = df.where(F.col(value).isNull()).select(*df.columns, null_rank.alias(rank_col))
+    return ranked.unionByName(missing.where(F.col(rank_col) <= max_rank))

@@ -30,10 +30,9 @@ def test_top_k_is_take_ordered(spark, sf001):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_rank_filter_uses_window_group_limit(spark, sf001):
-    df = sales.top_ranked_customers(spark, sf001)
-    df.collect()
-    assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString() or "WindowGroupLimit" in _plan(df)
+def test_top_ranked_uses_a_top_k_of_distinct_totals(spark, sf001):
+    plan = _plan(sales.top_ranked_customers(spark, sf001))
+    assert "TakeOrderedAndProject" in plan and "BroadcastHashJoin" in plan
 
 
 def test_global_rank_has_no_single_partition_window_over_lines(spark, sf001):

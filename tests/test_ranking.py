@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kirana.operators.ranking import number_within, rank_desc, rows_before
+from kirana.operators.ranking import number_within, rank_desc, rows_before, top_rank_desc
 
 
 def _values(seed: int, n: int):
@@ -57,3 +57,13 @@ def test_hot_group_is_split_across_tasks(spark):
     assert sorted(r["n"] for r in numbered.collect()) == list(range(1, 5001))
     plan = numbered._jdf.queryExecution().executedPlan().toString()
     assert "_bucket" in plan
+
+
+def test_top_rank_keeps_ties_and_nulls(spark):
+    rows = [(i, v) for i, v in enumerate([5, 5, 5, 4, 3, None, None])]
+    df = spark.createDataFrame(rows, "id long, v long")
+    for k in range(0, 9):
+        got = {r["id"]: r["r"] for r in top_rank_desc(df, "v", "r", k).collect()}
+        plain = df.withColumn("r", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())))
+        want = {r["id"]: r["r"] for r in plain.collect() if r["r"] <= k}
+        assert got == want, k
