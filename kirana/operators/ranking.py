@@ -71,6 +71,7 @@ def rows_before(
     out: str = "_before",
     block_size: int | None = None,
     few_groups: bool = False,
+    levels: int = 1,
 ) -> DataFrame:
     """Add ``out``: the summed ``weight`` of the rows of the same group that
     sort strictly before this row.
@@ -84,7 +85,10 @@ def rows_before(
     ``block_size`` key values, which suits dense integer keys such as line
     numbers and needs no sketch. ``few_groups`` says the number of groups is
     small and fixed (such as one group per column), so the per-bucket
-    offsets are broadcast.
+    offsets are broadcast. For a whole-table count, ``levels=2`` cuts each of
+    the ``buckets`` ranges again at its own quantiles, giving up to
+    ``buckets`` squared ranges while each row still compares against only
+    ``2 x buckets`` split points.
     """
     group_cols = list(group_cols)
     key = F.col(bucket_key)
@@ -99,6 +103,12 @@ def rows_before(
         else:
             tagged = df.withColumn("_bounds", df.agg(sketch.alias("_bounds")).scalar())
         tagged = tagged.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < key))).drop("_bounds")
+        if levels == 2 and not group_cols:
+            fine = tagged.groupBy("_bucket").agg(sketch.alias("_fine"))
+            # One row per coarse range: at most ``buckets`` rows.
+            tagged = tagged.join(F.broadcast(fine), "_bucket")
+            within = F.size(F.filter("_fine", lambda b: b < key))
+            tagged = tagged.withColumn("_bucket", F.col("_bucket") * buckets + within).drop("_fine")
 
     # A whole-table count (or a few groups) has one offset per bucket and
     # group: a bounded table.
@@ -106,13 +116,17 @@ def rows_before(
     return _count_before(tagged, group_cols, order_cols, weight, split).withColumnRenamed("_before", out)
 
 
-def rank_desc(df: DataFrame, value: str, rank_col: str, buckets: int = GLOBAL_BUCKETS) -> DataFrame:
+def rank_desc(
+    df: DataFrame, value: str, rank_col: str, buckets: int = GLOBAL_BUCKETS, levels: int = 1
+) -> DataFrame:
     """Add ``rank_col`` = 1 + number of rows with a strictly larger ``value``.
 
     Ties share a rank and leave gaps (SQL ``RANK``). NULL values rank after
     all others and share one rank. ``value`` should be exact (a decimal) so
     that equal totals tie. Works for any number of rows: equal values are
-    collapsed before ranking, so even a huge tie is one row.
+    collapsed before ranking, so even a huge tie is one row. ``levels=2``
+    splits the distinct values into up to ``buckets`` squared ranges (see
+    :func:`rows_before`).
     """
     distinct_values = (
         df.where(F.col(value).isNotNull())
@@ -120,7 +134,7 @@ def rank_desc(df: DataFrame, value: str, rank_col: str, buckets: int = GLOBAL_BU
         .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("_key", (-F.col(value)).cast("double"))
     )
-    ranked = rows_before(distinct_values, [], "_key", [F.col(value).desc()], "_n", buckets)
+    ranked = rows_before(distinct_values, [], "_key", [F.col(value).desc()], "_n", buckets, levels=levels)
     ranks = ranked.select(value, (F.col("_before") + 1).cast("long").alias(rank_col))
     # NULL values never meet the join (NULL keys would all hash to one task):
     # they all rank right after the non-NULL values.

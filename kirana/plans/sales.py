@@ -259,11 +259,11 @@ FROM t
 
 
 def rank_customers_at_scale(spark: SparkSession, folder: str) -> DataFrame:
-    """The same ranking with four times the quantile buckets, for name
-    counts far beyond what one window task should sort; the result is exact
-    either way."""
+    """The same ranking with two levels of value ranges (up to 128 x 128),
+    for name counts far beyond what one window task should sort; the result
+    is exact either way."""
     t = cust.customer_totals(lines(spark, folder, *_NAME_SALES), cust.NAME)
-    ranked = rank_desc(t, "Total_Sales", "Sales_Rank", buckets=4 * GLOBAL_BUCKETS)
+    ranked = rank_desc(t, "Total_Sales", "Sales_Rank", buckets=GLOBAL_BUCKETS, levels=2)
     return ranked.select("customer_name", F.col("Total_Sales").cast("double"), "Sales_Rank")
 
 

@@ -27,10 +27,11 @@ def test_rank_desc_equals_plain_rank(spark):
     df = spark.createDataFrame(_values(1, 3000), "id long, g string, v double, o string").withColumn(
         "v", F.col("v").cast("decimal(18,4)")
     )
-    got = {r["id"]: r["r"] for r in rank_desc(df, "v", "r", buckets=16).collect()}
     plain = df.withColumn("r", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())))
     want = {r["id"]: r["r"] for r in plain.collect()}
-    assert got == want
+    for levels in (1, 2):
+        got = {r["id"]: r["r"] for r in rank_desc(df, "v", "r", buckets=4, levels=levels).collect()}
+        assert got == want, levels
 
 
 def test_number_within_equals_row_number(spark):
