@@ -44,7 +44,8 @@ def landing_stream(
     return reader.parquet(landing_glob)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything exists at ``path`` (through Hadoop's file system API)."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -62,7 +63,7 @@ def append_new_lines(batch: DataFrame, table_path: str) -> None:
     earliest = earliest.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         new_lines = earliest
-        if _table_exists(spark, table_path):
+        if path_exists(spark, table_path):
             blocks = [r[0] for r in earliest.select(BLOCK_COLUMN).distinct().collect()]
             # An explicit schema also reads a table folder that holds no
             # data file yet (after an empty first micro-batch).

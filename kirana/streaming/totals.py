@@ -4,15 +4,22 @@ The totals streams read the deduplicated sales table written by
 :mod:`kirana.streaming.ingest` as a file stream: every stored file holds
 order lines that are new to the table, so each line is counted once however
 often it was delivered, and a late line is counted whenever it lands (no
-watermark ever drops a group). The aggregation runs in complete mode and
-each micro-batch replaces the totals table with the full current result,
-which makes a replayed micro-batch harmless. The streaming state holds one
-entry per group (month, region, customer), not per line.
+watermark ever drops a group). The streaming state holds one entry per
+group (month, region, customer), not per line. Two ways to keep the table:
+
+- :func:`start_running_totals` (complete mode) replaces the totals table
+  with the full result each micro-batch; right for few groups such as
+  months or regions.
+- :func:`start_merged_totals` (update mode) merges only the groups that
+  changed into a table partitioned by a hash of the key and rewrites only
+  the touched partitions; right for many groups such as customers.
+
+Both make a replayed micro-batch harmless: it writes the same values again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +28,11 @@ from pyspark.sql.types import StructType
 
 from kirana.functions.dates import calendar_month
 from kirana.functions.money import exact_sum
-from kirana.streaming.ingest import BLOCK_COLUMN
+from kirana.operators.ranking import null_safe_join
+from kirana.streaming.ingest import BLOCK_COLUMN, path_exists
+
+#: Partition column of merged totals tables: a hash bucket of the key.
+KEY_BUCKET = "key_bucket"
 
 
 def sales_table_stream(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
@@ -72,7 +83,50 @@ def start_running_totals(
     return writer.start()
 
 
+def merge_totals(batch: DataFrame, keys: Sequence[str], target_path: str, buckets: int) -> None:
+    """Merge updated groups into the totals table at ``target_path``.
+
+    Only the partitions (hash buckets of ``keys``) that hold an updated
+    group are read and rewritten. The merged partitions are checkpointed to
+    ``spark.checkpoint.dir`` before the overwrite, so the old rows are never
+    read from files that the overwrite replaces.
+    """
+    spark = batch.sparkSession
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    updated = batch.withColumn(KEY_BUCKET, bucket)
+    merged = updated
+    if path_exists(spark, target_path):
+        touched = [r[0] for r in updated.select(KEY_BUCKET).distinct().collect()]
+        old = spark.read.schema(updated.schema).parquet(target_path).where(F.col(KEY_BUCKET).isin(touched))
+        kept = null_safe_join(old, updated.select(*keys), list(keys), "left_anti")
+        merged = kept.unionByName(updated).checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(KEY_BUCKET)
+        .parquet(target_path)
+    )
+
+
+def start_merged_totals(
+    lines: DataFrame,
+    aggregate: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    target_path: str,
+    checkpoint: str,
+    buckets: int = 64,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep ``aggregate(lines)`` current in the table at ``target_path`` by
+    merging the groups each micro-batch changes (update mode)."""
+    totals = aggregate(lines)
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(lambda batch, _epoch: merge_totals(batch, keys, target_path, buckets))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def read_totals(spark: SparkSession, target_path: str, amounts: tuple[str, ...] = ()) -> DataFrame:
     """The current totals, exact amounts returned as doubles."""
-    df = spark.read.parquet(target_path)
+    df = spark.read.parquet(target_path).drop(KEY_BUCKET)
     return df.select(*[F.col(c).cast("double").alias(c) if c in amounts else F.col(c) for c in df.columns])

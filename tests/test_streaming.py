@@ -97,3 +97,36 @@ def test_replayed_batch_after_a_crash_adds_nothing(spark):
     ingest.start_sales_ingest(ingest.landing_stream(spark, os.path.join(landing, "*"), schema), table, ck).awaitTermination()
     stored = [r["row_id"] for r in ingest.read_sales_table(spark, table).collect()]
     assert sorted(stored) == [1, 2, 3, 4, 5]
+
+
+def test_merged_totals_update_only_changed_customers(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, table, target = (os.path.join(root, n) for n in ("landing", "table", "totals"))
+    t = dt.datetime(2020, 1, 1)
+    # Invented lines: a NULL name forms its own group; Bo's second line and a
+    # redelivery of Ann's line land in the second drop.
+    first = [
+        store_row(1, "O1", "01/05/2020", "C1", "Ann", "X", 10.0, loaded_at=t),
+        store_row(2, "O2", "01/06/2020", "C2", "Bo", "X", 20.0, loaded_at=t),
+        store_row(3, "O3", "01/07/2020", "C3", None, "X", 5.0, loaded_at=t),
+    ]
+    second = [
+        store_row(4, "O4", "01/08/2020", "C2", "Bo", "X", 1.5, loaded_at=t + dt.timedelta(days=1)),
+        store_row(1, "O1", "01/05/2020", "C1", "Ann", "X", 10.0, loaded_at=t + dt.timedelta(days=2), source_file="r.csv"),
+    ]
+    schema = _land(spark, landing, "d1", first)
+
+    def run():
+        stream = ingest.landing_stream(spark, os.path.join(landing, "*"), schema)
+        ingest.start_sales_ingest(stream, table, os.path.join(root, "ck_ingest")).awaitTermination()
+        lines = totals.sales_table_stream(spark, table, schema)
+        keys = ["customer_id", "customer_name"]
+        query = totals.start_merged_totals(lines, totals.customer_totals, keys, target, os.path.join(root, "ck_tot"), 4)
+        query.awaitTermination()
+
+    run()
+    _land(spark, landing, "d2", second)
+    run()
+    run()
+    got = {(r["customer_id"], r["customer_name"]): r["Total_Sales"] for r in totals.read_totals(spark, target, ("Total_Sales",)).collect()}
+    assert got == {("C1", "Ann"): 10.0, ("C2", "Bo"): 21.5, ("C3", None): 5.0}
