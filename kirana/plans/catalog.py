@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kirana.functions import prices
 from kirana.operators import cleaning, profiling
 from kirana.operators.cleaning import CATALOG_MEASURES, CATALOG_SELECTION
+from kirana.session import materialize
 from kirana.sources.csv import read_csv_with_schema, write_csv
 from kirana.sources.tables import catalog_listings
 from kirana.sources.warehouse import output_location
@@ -172,15 +173,17 @@ def catalog_cleaning(spark: SparkSession, folder: str, export_path: str | None =
     output) and returns the cleaned rows.
     """
     catalog = _catalog(spark, folder)
+    # The imputed table feeds three reports and the export: compute it once.
+    imputed = materialize(cleaning.impute(catalog))
     before = profiling.null_counts(catalog)
-    after = profiling.null_counts(cleaning.impute(catalog))
+    after = profiling.null_counts(imputed)
     for label, report in (("before imputation", before), ("after imputation", after)):
         gaps = {r["column_name"]: r["null_count"] for r in report.collect()}
         log.info("catalog gaps %s: %s", label, gaps)
-    staged = cleaning.imputed_and_parsed(catalog)
+    staged = cleaning.with_parsed_price(imputed)
     counts = profiling.dedup_report(staged).first()
     log.info("catalog rows before/after deduplication: %s/%s", counts["rows_before"], counts["rows_after"])
-    cleaned = cleaning.clean_catalog(catalog)
+    cleaned = cleaning.with_amount(cleaning.drop_duplicate_rows(staged))
     write_csv(cleaned, export_path or output_location(spark, "cleaned_catalog"))
     return cleaned
 

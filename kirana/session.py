@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the library is tuned for: adaptive execution (runtime
 #: coalescing, skew-join splitting, broadcast of sides that turn out small),
@@ -67,3 +67,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def checkpoint_location(spark: SparkSession, name: str) -> str:
     """Checkpoint folder of the streaming job ``name``."""
     return posixpath.join(checkpoint_root(spark), name)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to ``spark.checkpoint.dir`` and return a DataFrame
+    that reads it back, so several later passes do not recompute its plan.
+
+    A reliable checkpoint survives lost executors. Without a checkpoint
+    folder the plan is returned unchanged (and recomputed by each pass).
+    """
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
