@@ -68,3 +68,19 @@ def test_top_rank_keeps_ties_and_nulls(spark):
         plain = df.withColumn("r", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())))
         want = {r["id"]: r["r"] for r in plain.collect() if r["r"] <= k}
         assert got == want, k
+
+
+def test_name_with_a_third_of_all_rows_is_spread(spark):
+    rnd = random.Random(5)
+    rows = [("hot" if i % 3 == 0 else f"n{i % 97}", float(rnd.randrange(10000)), f"o{i}") for i in range(9000)]
+    df = spark.createDataFrame(rows, "g string, v double, o string")
+    numbered = number_within(df, ["g"], "v", "o", "n", hot_rows=500, hot_buckets=16)
+    w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last(), F.col("o").asc())
+    plain = df.select("g", "v", "o", F.row_number().over(w).alias("n"))
+    assert Counter(tuple(r) for r in numbered.collect()) == Counter(tuple(r) for r in plain.collect())
+    # The value ranges of the hot name each hold a small share of its 3000 rows.
+    collapsed = df.groupBy("g", "v", "o").count().where("g = 'hot'")
+    fractions = [i / 16 for i in range(1, 16)]
+    bounds = collapsed.agg(F.percentile_approx(F.col("v") * -1, fractions, 10000)).first()[0]
+    sizes = Counter(sum(1 for b in bounds if b < -r["v"]) for r in collapsed.collect())
+    assert max(sizes.values()) <= 3000 / 16 * 2
