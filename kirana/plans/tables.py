@@ -22,7 +22,7 @@ from kirana.operators import entities, profiling
 from kirana.operators.lines import LANDING_COLUMNS, earliest_delivery, order_lines
 from kirana.plans._common import LINES_CTE, lines
 from kirana.sources.tables import RAW_TABLES, read_table, store_lines
-from kirana.sources.warehouse import check_load, replace_table
+from kirana.sources.warehouse import DATABASE, check_load, replace_table
 
 #: Name of the table holding the store lines as loaded.
 SALES_TABLE = "sales"
@@ -30,6 +30,11 @@ SALES_TABLE = "sales"
 #: Name of the table holding one row per order line.
 DEDUPLICATED_TABLE = "sales_lines"
 
+#: Database for the working tables of jobs that load their own inputs (the
+#: analyst report, the joined leaderboard), so they never replace the tables
+#: the load and rebuild jobs maintain in the main database.
+WORK_DATABASE = "retail_work"
+
 _ENTITY_SQL = {
     "customers": "customer_id, customer_name, segment, country, city, state, region",
     "orders": "order_id, order_date, ship_date, ship_mode, customer_id",
@@ -77,11 +82,11 @@ LAST_ROWS_SQL = (
 )
 
 
-def sales_table_load(spark: SparkSession, folder: str) -> DataFrame:
+def sales_table_load(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
     """Replace the ``sales`` table with the store lines as given (schema and
     rows), check the stored count and schema, and return the table."""
     source = store_lines(spark, folder)
-    stored = replace_table(source, SALES_TABLE)
+    stored = replace_table(source, SALES_TABLE, database)
     check_load(source, stored)
     return stored
 
@@ -89,8 +94,8 @@ def sales_table_load(spark: SparkSession, folder: str) -> DataFrame:
 SALES_TABLE_LOAD_SQL = "SELECT * FROM store_lines"
 
 
-def _store_entity(spark: SparkSession, folder: str, entity: str) -> DataFrame:
-    return replace_table(entities.extract(store_lines(spark, folder), entity), entity)
+def _store_entity(spark: SparkSession, folder: str, entity: str, database: str = DATABASE) -> DataFrame:
+    return replace_table(entities.extract(store_lines(spark, folder), entity), entity, database)
 
 
 def extract_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,10 +140,10 @@ ENTITY_TABLES_REBUILD_SQL = " UNION ALL ".join(
 )
 
 
-def store_lines_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def store_lines_dedup(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
     """Write the sales table with one row per order line (landing columns
     from the earliest delivery), replacing any earlier one; return it."""
-    return replace_table(earliest_delivery(store_lines(spark, folder)), DEDUPLICATED_TABLE)
+    return replace_table(earliest_delivery(store_lines(spark, folder)), DEDUPLICATED_TABLE, database)
 
 
 STORE_LINES_DEDUP_SQL = (
@@ -164,10 +169,11 @@ GROUP BY c.customer_id, c.customer_name
 
 
 def customer_leaderboard_joined(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the customers table built from the order lines, then rank the
-    inflated join totals through it, sorted by rank."""
+    """Store the customers table built from the order lines (in the working
+    database), then rank the inflated join totals through it, sorted by
+    rank."""
     ls = lines(spark, folder, *cust.CUSTOMER_COLUMNS, "sales")
-    stored = replace_table(entities.extract_customers(ls), "customers")
+    stored = replace_table(entities.extract_customers(ls), "customers", WORK_DATABASE)
     return cust.joined_leaderboard(stored, ls)
 
 
@@ -254,12 +260,12 @@ def stack_results(results: dict[str, DataFrame]) -> DataFrame:
 
 def sales_sql_report(spark: SparkSession, folder: str) -> DataFrame:
     """Load the sales table, the deduplicated order-line table and the
-    entity tables, run the analyst's statements over them and return every
-    result row, tagged with its statement. Statements read the stored
+    entity tables (in the working database), run the analyst's statements
+    over them and return every result row, tagged with its statement. Statements read the stored
     tables, so the copies of a line are collapsed once, not per statement."""
-    sales = sales_table_load(spark, folder)
-    deduplicated = store_lines_dedup(spark, folder).drop(*LANDING_COLUMNS)
+    sales = sales_table_load(spark, folder, WORK_DATABASE)
+    deduplicated = store_lines_dedup(spark, folder, WORK_DATABASE).drop(*LANDING_COLUMNS)
     inputs = {"sales": sales, "order_lines": deduplicated}
     for entity in ("customers", "orders", "products"):
-        inputs[entity] = _store_entity(spark, folder, entity)
+        inputs[entity] = _store_entity(spark, folder, entity, WORK_DATABASE)
     return stack_results(run_sql_report(spark, analyst_statements(), inputs))
