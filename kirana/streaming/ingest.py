@@ -8,9 +8,10 @@ values of its earliest delivery, and survives stops and restarts:
   (:func:`kirana.operators.lines.earliest_delivery`), so an original and its
   redelivery landing in the same micro-batch resolve correctly.
 - The batch then drops every ``row_id`` already in the table. The table is
-  partitioned by ``row_block`` (``row_id`` div :data:`ROW_BLOCK`), and only
-  the blocks present in the batch are read, so the check costs the size of
-  the batch and of the blocks it touches, not of the whole table.
+  partitioned by ``row_block`` (``row_id`` div :data:`ROW_BLOCK`); only the
+  blocks present in the batch are read, and only within the batch's
+  ``row_id`` range, so the check costs the size of the batch and of the
+  stored data it overlaps, not of the whole table.
 - Because the check reads the table itself, a micro-batch replayed after a
   failure finds its rows already stored and appends nothing: the table is
   exactly-once without keeping every ``row_id`` in streaming state.
@@ -64,11 +65,20 @@ def append_new_lines(batch: DataFrame, table_path: str) -> None:
     try:
         new_lines = earliest
         if path_exists(spark, table_path):
-            blocks = [r[0] for r in earliest.select(BLOCK_COLUMN).distinct().collect()]
+            # One small row: the blocks the batch touches and its row_id range.
+            span = earliest.agg(
+                F.collect_set(BLOCK_COLUMN).alias("blocks"), F.min("row_id").alias("lo"), F.max("row_id").alias("hi")
+            ).first()
             # An explicit schema also reads a table folder that holds no
-            # data file yet (after an empty first micro-batch).
+            # data file yet (after an empty first micro-batch). The range
+            # filter lets Parquet statistics skip files and row groups.
             schema = StructType(batch.schema.fields).add(BLOCK_COLUMN, "long")
-            stored = spark.read.schema(schema).parquet(table_path).where(F.col(BLOCK_COLUMN).isin(blocks))
+            stored = (
+                spark.read.schema(schema)
+                .parquet(table_path)
+                .where(F.col(BLOCK_COLUMN).isin(span["blocks"] or []))
+                .where(F.col("row_id").between(span["lo"], span["hi"]))
+            )
             new_lines = earliest.join(stored.select(BLOCK_COLUMN, "row_id"), [BLOCK_COLUMN, "row_id"], "left_anti")
         new_lines.select(*columns, BLOCK_COLUMN).write.mode("append").partitionBy(BLOCK_COLUMN).parquet(table_path)
     finally:
