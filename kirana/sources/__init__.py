@@ -1,0 +1,2 @@
+"""Reading and writing: raw tables (``tables``), CSV files (``csv``), CSV
+exports kept line by line (``exports``) and named tables (``warehouse``)."""
