@@ -24,7 +24,7 @@ from kirana.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 #: Distinct words a task remembers before it starts a new table.
-TABLE_WORDS = 1 << 20
+TABLE_WORDS = 1 << 19
 
 
 class WordTable:
