@@ -1,18 +1,19 @@
 """Remove lines that repeat, exactly or nearly, within and across documents.
 
-Lines are compared by their words in lower case without punctuation around them.
-Each line gets a 64-bit SimHash of its words. The hash is cut into five blocks: two
+Lines are compared in lower case. Each line gets a 64-bit SimHash of its distinct
+words, without punctuation around them. The hash is cut into five blocks: two
 hashes that differ in at most three bits agree in two blocks at least, so lines are
-joined on every pair of blocks. Lines whose edit distance is at most a tenth of the
-longer one are linked, and of each connected group only the first occurrence, by
+joined on every pair of blocks. Lines whose edit distance, in words, is at most a
+tenth of the longer one are linked, and of each connected group only the first occurrence, by
 doc_id and line number, stays.
 
-Lines of fewer than MIN_WORDS words are too common to be copies and always stay.
+Lines of fewer than MIN_WORDS different words are too common to be copies and always stay.
 A null text stays null. A document that loses every line stays with an empty text.
 """
 
 from __future__ import annotations
 
+import string
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,24 +24,25 @@ from kirana.session import materialize
 from kirana.sources.tables import read_table
 
 MIN_WORDS = 5
-PUNCTUATION = ".,;:!?\"'()[]"
+PUNCTUATION = string.punctuation
 DIFFERING_BITS = 3
 #: First bit and width of each block of a SimHash.
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 
 #: One in every sixteenth bit. Bit j of the words' hashes is counted in sum j % 16, from bit 16 * (j div 16).
-#: Sums of lines over 65,535 words run over, which only makes such lines harder to match.
+#: Sums of lines over 65,535 different words run over, which only makes such lines harder to match.
 LANES = 0x0001000100010001
 
 
 def hashed_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, line number, key (equal for lines of the same words) and SimHash of all lines long enough to compare."""
+    """doc_id, line number, key (equal for equal lines) and SimHash of all lines long enough to compare."""
     lines = docs.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "content"))
-    hashes = F.transform(F.split("content", " "), lambda word: F.xxhash64(F.btrim(word, F.lit(PUNCTUATION))))
-    words = lines.select("doc_id", "line", F.posexplode(hashes).alias("at", "hash"))
+    # A word counts once, or lines in which one word prevails would all have its hash.
+    words = F.array_distinct(F.transform(F.split("content", " "), lambda word: F.btrim(word, F.lit(PUNCTUATION))))
+    hashes = F.transform(F.array_remove(words, ""), lambda word: F.xxhash64(word))
+    hashed = lines.select("doc_id", "line", F.xxhash64("content").alias("key"), F.explode(hashes).alias("hash"))
     sums = [F.expr(f"sum(shiftrightunsigned(hash, {j}) & {LANES})").alias(f"s{j}") for j in range(16)]
-    key = F.bit_xor(F.xxhash64("at", "hash")).alias("key")
-    counted = words.groupBy("doc_id", "line").agg(F.count("*").alias("n"), key, *sums)
+    counted = hashed.groupBy("doc_id", "line", "key").agg(F.count("*").alias("n"), *sums)
     bits = [
         f"shiftleft(bigint(2 * (shiftrightunsigned(s{j}, {lane}) & 65535) > n), {lane + j})"
         for j in range(16)
@@ -69,11 +71,10 @@ def similar_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     )
     ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
     places = distinct.join(ends, "key").select("key", "first.doc_id", "first.line")
-    texts = materialize(
-        docs.select("doc_id", "text")
-        .join(places, "doc_id")
-        .select("key", F.lower(F.split("text", "\n")[F.col("line")]).alias("content"))
-    )
+    lines = docs.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "content"))
+    # One character for each word, so the edit distance counts words and long lines stay cheap.
+    coded = "array_join(transform(split(content, ' '), w -> char(33 + pmod(xxhash64(w), 93))), '')"
+    texts = materialize(lines.join(places, ["doc_id", "line"]).select("key", F.expr(coded).alias("content")))
     both = pairs.join(texts.select(F.col("key").alias("a"), F.col("content").alias("one")), "a").join(
         texts.select(F.col("key").alias("b"), F.col("content").alias("other")), "b"
     )
