@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 PRICE_NOISE = '"₹,'
 
 #: A signed decimal number with an optional exponent, nothing else.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def strip_price_text(price: Column | str) -> Column:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kirana.functions.money import exact_amount, exact_sum
+from kirana.functions.money import exact_sum
 
 
 def totals(df: DataFrame, keys: Sequence[str], value: str = "sales", out: str = "Total_Sales") -> DataFrame:
@@ -22,22 +22,16 @@ def totals(df: DataFrame, keys: Sequence[str], value: str = "sales", out: str =
     return df.groupBy(*keys).agg(exact_sum(value).alias(out))
 
 
-def mean_of(df: DataFrame, value: str) -> Column:
-    """The mean of the non-NULL ``value`` of ``df``, as a scalar subquery.
+def exceeds_mean(value: Column | str, rows: DataFrame) -> Column:
+    """Whether an exact decimal ``value`` is strictly above its mean over the
+    rows of ``rows`` where it is not NULL.
 
-    The subquery runs once; no join or cross product is planned.
+    The value times the count is compared with the sum, as a quotient would be
+    rounded. Both come from one scalar subquery; no join is planned.
     """
-    return df.agg(F.avg(F.col(value))).scalar()
-
-
-def above_mean(df: DataFrame, value: str) -> DataFrame:
-    """Rows whose ``value`` is strictly above the mean of ``value``."""
-    return df.where(F.col(value) > mean_of(df, value))
-
-
-def line_mean(df: DataFrame, value: str = "sales") -> Column:
-    """Exact mean of the non-NULL 4-decimal amounts, as a scalar subquery."""
-    return df.agg(F.avg(exact_amount(value))).scalar()
+    c = F.col(value) if isinstance(value, str) else value
+    all_rows = rows.agg(F.struct(F.sum(c).alias("sum"), F.count(c).alias("n"))).scalar()
+    return c * all_rows["n"].cast("decimal(20,0)") > all_rows["sum"]
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kirana.functions.money import as_double, exact_sum
-from kirana.operators.aggregates import mean_of, totals
+from kirana.operators.aggregates import exceeds_mean, totals
 from kirana.operators.ranking import number_within, rank_desc, top_rank_desc
 
 ID_AND_NAME = ("customer_id", "customer_name")
@@ -43,7 +43,7 @@ def above_average_customers(lines: DataFrame, keys: Sequence[str] = ID_AND_NAME)
     """Customers whose total is strictly above the mean of the non-NULL
     customer totals (the mean of totals, not of lines)."""
     t = customer_totals(lines, keys)
-    out = t.where(F.col("Total_Sales") > mean_of(t, "Total_Sales"))
+    out = t.where(exceeds_mean("Total_Sales", t))
     return _doubled(out, [*keys, "Total_Sales"])
 
 
@@ -126,8 +126,7 @@ def name_summary(lines: DataFrame) -> DataFrame:
         F.max("sales").alias("Highest_Order_Value"),
     )
     ranked = rank_desc(per_name, "Total_Sales", "Sales_Rank")
-    mean_total = mean_of(per_name, "Total_Sales")
-    out = ranked.withColumn("above_average", F.col("Total_Sales") > mean_total)
+    out = ranked.withColumn("above_average", exceeds_mean("Total_Sales", per_name))
     return _doubled(
         out,
         ["customer_name", "Total_Sales", "Total_Orders", "Highest_Order_Value", "Sales_Rank", "above_average"],

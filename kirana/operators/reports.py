@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kirana.functions.dates import calendar_month, sliced_month
 from kirana.functions.money import as_double, exact_amount
-from kirana.operators.aggregates import line_mean, rows_at_group_max, top_k, totals
+from kirana.operators.aggregates import exceeds_mean, rows_at_group_max, top_k, totals
 
 
 def sales_by(lines: DataFrame, key: str, out: str = "Total_Sales") -> DataFrame:
@@ -69,7 +69,7 @@ def lines_above_average(lines: DataFrame, amounts: DataFrame | None = None) -> D
     mean; passing a narrow projection keeps the mean's pass to one column.
     """
     source = lines if amounts is None else amounts
-    return lines.where(exact_amount("sales") > line_mean(source, "sales"))
+    return lines.where(exceeds_mean(exact_amount("sales"), source))
 
 
 def top_line_per_customer(lines: DataFrame) -> DataFrame:

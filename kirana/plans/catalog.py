@@ -168,8 +168,8 @@ def catalog_cleaning(spark: SparkSession, folder: str, export_path: str | None =
     """The whole cleaning flow, with its side reports and the CSV export.
 
     Logs the gap counts before and after imputation and the row counts
-    around deduplication, leaves the projection and the price filter as side
-    results, writes the cleaned rows as a CSV folder (replacing earlier
+    around deduplication, writes the projection and the listings priced above
+    1000 (before deduplication) as CSV folders beside the cleaned rows, writes those as a CSV folder (replacing earlier
     output) and returns the cleaned rows.
     """
     catalog = _catalog(spark, folder)
@@ -184,6 +184,8 @@ def catalog_cleaning(spark: SparkSession, folder: str, export_path: str | None =
     counts = profiling.dedup_report(staged).first()
     log.info("catalog rows before/after deduplication: %s/%s", counts["rows_before"], counts["rows_after"])
     cleaned = cleaning.with_amount(cleaning.drop_duplicate_rows(staged))
+    write_csv(catalog.select(*CATALOG_SELECTION), output_location(spark, "catalog_selection"))
+    write_csv(cleaning.priced_above(staged, 1000.0), output_location(spark, "catalog_priced_above_1000"))
     write_csv(cleaned, export_path or output_location(spark, "cleaned_catalog"))
     return cleaned
 
@@ -194,24 +196,21 @@ CATALOG_CLEANING_SQL = (
 )
 
 
-def cleaning_side_results(catalog: DataFrame) -> dict[str, DataFrame]:
-    """The side results of the cleaning flow, as lazy DataFrames."""
-    staged = cleaning.imputed_and_parsed(catalog)
-    return {
-        "null_counts_before": profiling.null_counts(catalog),
-        "null_counts_after": profiling.null_counts(cleaning.impute(catalog)),
-        "selection": catalog.select(*CATALOG_SELECTION),
-        "priced_above_1000": cleaning.priced_above(staged, 1000.0),
-        "dedup_report": profiling.dedup_report(staged),
-    }
+def _digest(rows: DataFrame) -> tuple:
+    """Row count and a hash of all values, in any order of the rows."""
+    return tuple(rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first())
 
 
 def cleaned_catalog_export(spark: SparkSession, folder: str, export_path: str | None = None) -> DataFrame:
     """Write the cleaned catalog as CSV (replacing earlier output) and return
-    the rows read back with the cleaned schema."""
+    the rows read back with the cleaned schema, after comparing them with those written."""
     path = export_path or output_location(spark, "cleaned_catalog_export")
-    write_csv(cleaning.clean_catalog(_catalog(spark, folder)), path)
-    return read_csv_with_schema(spark, path, CLEANED_SCHEMA)
+    cleaned = materialize(cleaning.clean_catalog(_catalog(spark, folder)))
+    write_csv(cleaned, path)
+    stored = read_csv_with_schema(spark, path, CLEANED_SCHEMA)
+    if _digest(cleaned) != _digest(stored):
+        raise ValueError(f"the rows read back from {path} differ from those written")
+    return stored
 
 
 CLEANED_CATALOG_EXPORT_SQL = CATALOG_CLEANING_SQL

@@ -253,7 +253,7 @@ def stack_results(results: dict[str, DataFrame]) -> DataFrame:
     JSON."""
     frames = []
     for name, df in results.items():
-        indexed = df.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("row"))
+        indexed = df.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"}).alias("row"))
         frames.append(indexed.select(F.lit(name).alias("statement"), "row"))
     return reduce(DataFrame.unionByName, frames)
 

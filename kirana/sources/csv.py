@@ -27,7 +27,7 @@ from kirana.functions.prices import DECIMAL_NUMBER
 NULL_TOKENS = ("", "NA", "N/A", "null")
 
 #: An optionally signed run of digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 #: Timestamps are written with microseconds so that they read back exactly.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"

@@ -4,14 +4,13 @@ tables, both safe to repeat.
 Tables live in their own database (``retail`` by default) so that names
 such as ``orders`` never clash with other tables of the session. Each table
 is stored as Parquet at an explicit location under the session's warehouse
-folder; writing with ``mode("overwrite")`` replaces both the schema and the
-rows, whether or not the catalog of the current session already knows the
-table.
+folder.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,14 +41,18 @@ def replace_table(df: DataFrame, table: str, database: str = DATABASE, location:
     return the stored table.
 
     The old schema is dropped with the old rows, so a dataset whose columns
-    changed loads cleanly; running it twice leaves the same table.
+    changed loads cleanly; running it twice leaves the same table. The rows
+    are written to a folder of their own before the table switches to it, so a
+    failed write leaves the old table, and results that still read the old
+    files stay readable. Old folders are left for the owner to remove.
     """
     spark = df.sparkSession
     ensure_database(spark, database)
     name = f"`{database}`.`{table}`"
-    path = location or table_location(spark, table, database)
+    path = posixpath.join(location or table_location(spark, table, database), str(uuid.uuid4()))
+    df.write.parquet(path)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
 
 

@@ -134,9 +134,9 @@ def test_neighbours_agree_with_a_full_scan(spark):
     vectors[100:160] = vectors[100]  # more equal vectors than an answer holds
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(1000, None), (1020, [0.0] * 12), (1040, [float("nan")] * 12), (1060, [None] * 12)]
-    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, score string")
+    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
     got: dict[int, list[int]] = {}
-    for r in neighbours.nearest(table.drop("score"), F.col("vec_id") % 20 == 0, 20).orderBy("query_id", "rank").collect():
+    for r in neighbours.nearest(table, F.col("vec_id") % 20 == 0, 20).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append(r.vec_id)
     found = 0
     for q in range(0, 600, 20):
