@@ -1,76 +1,56 @@
--- The analyst's reporting statements, in Spark SQL.
--- Tables are referenced as {sales} (store lines as loaded), {order_lines}
--- (one row per row_id), {customers}, {orders} and {products}. Each statement
--- starts with a "-- name:" line; run_sql_report runs them in order.
-
--- name: row_count
-SELECT COUNT(*) AS total_rows FROM {sales};
-
--- name: west_lines
-SELECT * FROM {order_lines} WHERE region = 'West';
-
--- name: technology_lines
-SELECT * FROM {order_lines} WHERE category = 'Technology';
-
--- name: large_lines
-SELECT * FROM {order_lines} WHERE sales > 1000;
-
--- name: sales_by_region
-SELECT region, CAST(SUM(CAST(sales AS DECIMAL(18,4))) AS DOUBLE) AS Total_Sales
-FROM {order_lines} GROUP BY region ORDER BY Total_Sales DESC;
-
--- name: sales_by_category
-SELECT category, CAST(SUM(CAST(sales AS DECIMAL(18,4))) AS DOUBLE) AS Total_Sales
-FROM {order_lines} GROUP BY category ORDER BY Total_Sales DESC;
-
--- name: category_average_and_units
-SELECT category, AVG(sales) AS Average_Sales, SUM(quantity) AS Total_Quantity
-FROM {order_lines} GROUP BY category;
-
--- name: top_products
-SELECT `product_name`, CAST(SUM(CAST(sales AS DECIMAL(18,4))) AS DOUBLE) AS Total_Sales
-FROM {order_lines} GROUP BY `product_name` ORDER BY Total_Sales DESC NULLS LAST, `product_name` LIMIT 10;
-
--- name: top_customers
-SELECT `customer_name`, CAST(SUM(CAST(sales AS DECIMAL(18,4))) AS DOUBLE) AS Total_Sales
-FROM {order_lines} GROUP BY `customer_name` ORDER BY Total_Sales DESC NULLS LAST, `customer_name` LIMIT 10;
-
--- name: monthly_trend
-SELECT substr(order_date, 7, 4) || '-' || substr(order_date, 1, 2) AS Month,
-       CAST(SUM(CAST(sales AS DECIMAL(18,4))) AS DOUBLE) AS Revenue
-FROM {order_lines} GROUP BY Month ORDER BY Month;
-
--- name: multi_line_orders
-SELECT order_id, COUNT(*) AS duplicate_count FROM {order_lines} GROUP BY order_id HAVING COUNT(*) > 1;
-
--- name: missing_customer_names
-SELECT COUNT(*) AS missing_customer_names FROM {order_lines} WHERE customer_name IS NULL;
-
--- name: missing_product_names
-SELECT COUNT(*) AS missing_product_names FROM {order_lines} WHERE product_name IS NULL;
-
--- name: missing_sales
-SELECT COUNT(*) AS missing_sales FROM {order_lines} WHERE sales IS NULL;
-
--- name: customers_above_average
-WITH customer_sales AS (
-  SELECT customer_id, customer_name, SUM(CAST(sales AS DECIMAL(18,4))) AS Total_Sales
-  FROM {order_lines} GROUP BY customer_id, customer_name)
-SELECT customer_id, customer_name, CAST(Total_Sales AS DOUBLE) AS Total_Sales
-FROM customer_sales WHERE Total_Sales > (SELECT AVG(Total_Sales) FROM customer_sales);
-
--- name: top_three_customers
-SELECT * FROM (
-  SELECT customer_name, CAST(SUM(CAST(sales AS DECIMAL(18,4))) AS DOUBLE) AS Total_Sales,
-         RANK() OVER (ORDER BY SUM(CAST(sales AS DECIMAL(18,4))) DESC) AS Sales_Rank
-  FROM {order_lines} GROUP BY customer_name)
-WHERE Sales_Rank <= 3;
-
--- name: single_order_customers
-SELECT customer_name, COUNT(DISTINCT order_id) AS Total_Orders
-FROM {order_lines} GROUP BY customer_name HAVING Total_Orders = 1;
-
--- name: entity_sizes
-SELECT 'customers' AS table_name, COUNT(*) AS row_count FROM {customers}
-UNION ALL SELECT 'orders', COUNT(*) FROM {orders}
-UNION ALL SELECT 'products', COUNT(*) FROM {products};
+-- The sales report, in Spark SQL. {sales} holds the store lines as loaded,
+-- {order_lines} one row for each row_id, and {customers}, {orders} and
+-- {products} the records extracted from them. A "-- name:" line begins each
+-- statement. Amounts are summed as decimals, so sums do not depend on order.
+
+-- name: loaded_rows
+SELECT stack(4,
+    'sales', (SELECT count(*) FROM {sales}),
+    'customers', (SELECT count(*) FROM {customers}),
+    'orders', (SELECT count(*) FROM {orders}),
+    'products', (SELECT count(*) FROM {products})) AS (table_name, loaded);
+
+-- name: gaps
+SELECT count_if(customer_name IS NULL) AS no_customer,
+       count_if(product_name IS NULL) AS no_product,
+       count_if(sales IS NULL) AS no_amount
+FROM {order_lines};
+
+-- name: regions_and_categories
+SELECT region, category, double(sum(CAST(sales AS DECIMAL(18, 4)))) AS revenue,
+       double(avg(CAST(sales AS DECIMAL(18, 4)))) AS mean_line, sum(quantity) AS units
+FROM {order_lines}
+GROUP BY GROUPING SETS ((region), (category));
+
+-- name: months
+SELECT concat_ws('-', substr(order_date, 7, 4), left(order_date, 2)) AS month,
+       double(sum(CAST(sales AS DECIMAL(18, 4)))) AS revenue
+FROM {order_lines}
+WHERE order_date IS NOT NULL
+GROUP BY ALL;
+
+-- name: order_sizes
+SELECT lines_in_order, count(*) AS orders
+FROM (SELECT count(*) AS lines_in_order FROM {order_lines} GROUP BY order_id)
+GROUP BY ALL;
+
+-- name: selected_lines
+SELECT l.*, region <=> 'West' AS in_west, category <=> 'Technology' AS is_technology,
+       coalesce(sales > 1000, false) AS is_large,
+       coalesce(CAST(sales AS DECIMAL(18, 4)) * m.n > m.total, false) AS is_above_mean
+FROM {order_lines} l
+CROSS JOIN (SELECT sum(CAST(sales AS DECIMAL(18, 4))) AS total, count(sales) AS n FROM {order_lines}) m
+WHERE region = 'West' OR category = 'Technology' OR sales > 1000 OR CAST(sales AS DECIMAL(18, 4)) * m.n > m.total;
+
+-- name: products_by_revenue
+SELECT product_name, double(sum(CAST(sales AS DECIMAL(18, 4)))) AS revenue
+FROM {order_lines}
+GROUP BY ALL
+ORDER BY revenue DESC NULLS LAST, product_name
+LIMIT 10;
+
+-- name: customer_profiles
+SELECT customer_id, customer_name, double(sum(CAST(sales AS DECIMAL(18, 4)))) AS revenue, max(sales) AS largest_line,
+       count(DISTINCT order_id) AS orders, count(DISTINCT order_id) = 1 AS ordered_once
+FROM {order_lines}
+GROUP BY customer_id, customer_name;

@@ -48,7 +48,7 @@ def test_sales_sql_report_runs_every_statement(spark, sf0001):
     report = tables.sales_sql_report(spark, sf0001)
     names = {r["statement"] for r in report.select("statement").distinct().collect()}
     assert names == set(tables.analyst_statements())
-    total = report.where("statement = 'row_count'").first()["row"]
+    total = report.where("statement = 'loaded_rows' and row like '%sales%'").first()["row"]
     assert str(spark.read.parquet(f"{sf0001}/store_lines.parquet").count()) in total
 
 
@@ -57,10 +57,13 @@ def test_sales_sql_report_agrees_with_the_jobs(spark, sf0001):
     rows = {}
     for r in report.collect():
         rows.setdefault(r["statement"], []).append(json.loads(r["row"]))
-    regions = {d["region"]: d["Total_Sales"] for d in rows["sales_by_region"]}
+    regions = {d["region"]: d["revenue"] for d in rows["regions_and_categories"] if d["region"]}
     assert regions == {r["region"]: r["Total_Sales"] for r in sales.sales_by_region(spark, sf0001).collect()}
     missing = sales.required_field_check(spark, sf0001).first()
-    assert rows["missing_sales"][0]["missing_sales"] == missing["missing_sales"]
-    assert len(rows["west_lines"]) == sales.filter_region(spark, sf0001).count()
-    top3 = {d.get("customer_name") for d in rows["top_three_customers"]}
-    assert top3 == {r["customer_name"] for r in sales.top_ranked_customers(spark, sf0001).collect()}
+    assert rows["gaps"][0]["no_amount"] == missing["missing_sales"]
+    picked = rows["selected_lines"]
+    assert sum(d["in_west"] for d in picked) == sales.filter_region(spark, sf0001).count()
+    assert sum(d["is_above_mean"] for d in picked) == sales.lines_above_average(spark, sf0001).count()
+    totals = {(d["customer_id"], d["customer_name"]): d["revenue"] for d in rows["customer_profiles"]}
+    expected = sales.customer_totals(spark, sf0001).collect()
+    assert totals == {(r["customer_id"], r["customer_name"]): r["Total_Sales"] for r in expected}
