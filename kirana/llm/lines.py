@@ -26,6 +26,8 @@ from kirana.sources.tables import read_table
 MIN_WORDS = 5
 PUNCTUATION = string.punctuation
 DIFFERING_BITS = 3
+#: Differing bits up to which a line is compared with the first one of its blocks; more than needed, as this is cheap.
+LEADER_BITS = 10
 #: First bit and width of each block of a SimHash.
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 
@@ -51,10 +53,28 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
     return counted.filter(F.col("n") >= MIN_WORDS).select("doc_id", "line", "key", F.expr(" | ".join(bits)).alias("simhash"))
 
 
-def similar_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Links (a, b) between keys of different lines that are nearly equal.
+def _confirmed(pairs: DataFrame, docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) of keys whose lines' edit distance, in words, is at most a tenth of the longer one."""
+    ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    places = distinct.join(ends, "key").select("key", "first.doc_id", "first.line")
+    lines = docs.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "content"))
+    # One character for each word, so the edit distance counts words and long lines stay cheap.
+    coded = "array_join(transform(split(content, ' '), w -> char(33 + pmod(xxhash64(w), 93))), '')"
+    texts = materialize(lines.join(places, ["doc_id", "line"]).select("key", F.expr(coded).alias("content")))
+    both = pairs.join(texts.select(F.col("key").alias("a"), F.col("content").alias("one")), "a").join(
+        texts.select(F.col("key").alias("b"), F.col("content").alias("other")), "b"
+    )
+    most = "int(greatest(length(one), length(other)) div 10)"
+    return both.filter(F.expr(f"levenshtein(one, other, {most}) >= 0")).select("a", "b")
+
+
+def connected_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """id and component of the keys of lines that are nearly equal to others, over any number of steps.
 
     `distinct` has each line's key and SimHash, and the place of its first occurrence.
+    Lines that share a pair of blocks are first compared with the smallest key among them,
+    which connects most copies. Then only lines outside the most common component
+    of their blocks are compared with the others, so a large group never meets itself.
     """
     keys = [
         F.expr(f"""{n} * {1 << 26}L + (shiftrightunsigned(simhash, {x}) & {(1 << wide) - 1}) * {1 << 13}L
@@ -62,24 +82,30 @@ def similar_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         for n, ((x, wide), (y, narrow)) in enumerate(combinations(BLOCKS, 2))
     ]
     dealt = distinct.select("key", "simhash", F.explode(F.array(*keys)).alias("blocks"))
-    near = F.expr(f"l.key < r.key and bit_count(l.simhash ^ r.simhash) <= {DIFFERING_BITS}")
+    leaders = dealt.groupBy("blocks").agg(
+        F.count("*").alias("n"), F.min("key").alias("leader"), F.min_by("simhash", "key").alias("leader_hash")
+    )
+    shared = materialize(dealt.join(leaders.filter("n > 1").drop("n"), "blocks"))
+    led = shared.filter(f"key <> leader and bit_count(simhash ^ leader_hash) <= {LEADER_BITS}")
+    led = materialize(led.select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct())
+    groups = connect(_confirmed(led, docs, distinct))
+
+    members = shared.join(groups, shared["key"] == groups["id"], "left").select(
+        "blocks", "key", "simhash", F.coalesce("component", "key").alias("component")
+    )
+    sizes = members.groupBy("blocks", "component").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("blocks").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("n"))
+    members = materialize(members.join(main.filter("n > 1").drop("n"), "blocks"))
+    near = F.expr(f"""l.component <> r.component and (r.component = r.main or l.key < r.key)
+                      and bit_count(l.simhash ^ r.simhash) <= {DIFFERING_BITS}""")
+    others = members.filter("component <> main")
     pairs = materialize(
-        dealt.alias("l")
-        .join(dealt.alias("r"), (F.col("l.blocks") == F.col("r.blocks")) & near)
-        .select(F.col("l.key").alias("a"), F.col("r.key").alias("b"))
+        others.alias("l")
+        .join(members.alias("r"), (F.col("l.blocks") == F.col("r.blocks")) & near)
+        .select(F.least("l.key", "r.key").alias("a"), F.greatest("l.key", "r.key").alias("b"))
         .distinct()
     )
-    ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    places = distinct.join(ends, "key").select("key", "first.doc_id", "first.line")
-    lines = docs.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "content"))
-    # One character for each word, so the edit distance counts words and long lines stay cheap.
-    coded = "array_join(transform(split(content, ' '), w -> char(33 + pmod(xxhash64(w), 93))), '')"
-    texts = materialize(lines.join(places, ["doc_id", "line"]).select("key", F.expr(coded).alias("content")))
-    both = pairs.join(texts.select(F.col("key").alias("a"), F.col("content").alias("one")), "a").join(
-        texts.select(F.col("key").alias("b"), F.col("content").alias("other")), "b"
-    )
-    most = "int(greatest(length(one), length(other)) div 10)"
-    return both.filter(F.expr(f"levenshtein(one, other, {most}) >= 0")).select("a", "b")
+    return connect(_confirmed(pairs, docs, distinct).union(groups.select("id", "component")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -90,7 +116,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         F.min(place).alias("first"), F.count("*").alias("n"), F.min("simhash").alias("simhash")
     )
     distinct = materialize(distinct)
-    groups = connect(similar_lines(docs, distinct))
+    groups = connected_lines(docs, distinct)
     grouped = distinct.join(groups, distinct["key"] == groups["id"], "left").select(
         "key", "first", "n", F.coalesce("component", "key").alias("component")
     )
@@ -101,15 +127,20 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .join(repeated, "key")
         .filter(place != F.col("kept"))
         .groupBy("doc_id")
-        .agg(F.collect_set("line").alias("repeats"))
+        .agg(F.array_sort(F.collect_set("line")).alias("repeats"))
     )
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The rows of `docs` with repeated lines taken out of `text`, and their numbers in `repeats`."""
-    kept = "array_join(filter(split(text, '\n'), (x, i) -> not array_contains(repeats, i)), '\n')"
-    return docs.join(repeated_lines(docs), "doc_id", "left").withColumn(
-        "text", F.when(F.col("repeats").isNull(), F.col("text")).otherwise(F.expr(kept))
+    # One byte for each line up to the last repeat, 1 for repeats: found at once, however many lines a text has.
+    marks = "array_join(transform(repeats, (x, i) -> repeat('0', x - 1 - if(i = 0, -1, repeats[i - 1])) || '1'), '')"
+    repeats = repeated_lines(docs).withColumn("marks", F.expr(marks).cast("binary"))
+    kept = "array_join(filter(split(text, '\n'), (x, i) -> substring(marks, i + 1, 1) <> X'31'), '\n')"
+    return (
+        docs.join(repeats, "doc_id", "left")
+        .withColumn("text", F.when(F.col("repeats").isNull(), F.col("text")).otherwise(F.expr(kept)))
+        .drop("marks")
     )
 
 
