@@ -12,9 +12,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kirana.sources.exports import parse_export
+from kirana.sources.exports import audit_records, parse_export
 from kirana.sources.tables import export_lines
+from kirana.sources.warehouse import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -38,3 +40,14 @@ def store_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The Latin-1 store exports as a typed order-line table (export column
     names such as ``Order ID`` are kept)."""
     return ingest(spark, folder, "latin-1")
+
+
+def export_record_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Account for every record of every export file: how many are good, have too
+    few or too many fields, or an unclosed quote. Those that are not good are listed
+    in the table ``export_quarantine`` with their first line's number and the reason."""
+    # Commas and quotes are the same bytes in every encoding the files use.
+    text = F.decode("raw", "ISO-8859-1").alias("text")
+    counts, rejected = audit_records(export_lines(spark, folder).select("export_id", "line_no", text))
+    replace_table(rejected, "export_quarantine")
+    return counts

@@ -10,7 +10,7 @@ Missing-value tokens and type inference: empty, ``NA``, ``N/A`` and
 ``null`` fields are missing; a column is
 ``bigint`` when every present value is an optionally signed run of digits,
 ``double`` when every present value is a decimal number (surrounding spaces
-allowed), and text otherwise, so dates stay text.
+allowed) or there is none, and text otherwise, so dates stay text.
 """
 
 from __future__ import annotations
@@ -95,7 +95,8 @@ def infer_types(df: DataFrame, columns: Sequence[str] | None = None) -> dict[str
         v = F.col(f"`{c}`")
         is_int = v.rlike(INTEGER_TEXT) & v.try_cast("long").isNotNull()
         is_dec = F.trim(v).rlike(DECIMAL_NUMBER)
-        checks.append(F.coalesce(F.bool_and(v.isNull() | is_int), F.lit(True)).alias(f"i{len(checks)}"))
+        # A column without any value counts as decimal.
+        checks.append(F.coalesce(F.bool_and(F.when(v.isNotNull(), is_int)), F.lit(False)).alias(f"i{len(checks)}"))
         checks.append(F.coalesce(F.bool_and(v.isNull() | is_dec), F.lit(True)).alias(f"d{len(checks) - 1}"))
     row = df.agg(*checks).first()
     types = {}

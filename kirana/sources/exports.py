@@ -2,39 +2,37 @@
 
 Export files arrive as a table with one row per text line: ``export_id``
 (the file), ``line_no`` (1-based), ``encoding`` and the line's ``raw`` bytes.
-Line 1 of a file is its header. A quoted field may hold a line break, so a
-record can span several stored lines.
-
-Records are rebuilt without a single-file task: a line starts a new record
-exactly when the quote characters of all earlier lines of its file are
-balanced, and that parity is a running sum computed per block of lines
-(:func:`records`), so even one huge file is spread over many tasks. Lines
-are then grouped per record, fields are split with one regular expression that honours quoting
-(doubled quotes inside quoted fields), and the column types are inferred
-over all files with one aggregate.
+The first record of a file is its header. A quoted field may hold line breaks,
+so a record can span any number of stored lines. Only a quote at the start of a
+field opens quoting; any other quote is plain text.
+
+Whether a line starts inside a quoted field depends on all lines before it.
+Each line either leaves that state as it is, flips it, or sets it whatever it
+was, so blocks of lines are summed up on their own and then combined
+(:func:`records`): one huge file is spread over many tasks.
 """
 
 from __future__ import annotations
 
+import csv
+import io
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kirana.session import materialize
 from kirana.sources.csv import apply_types, infer_types, null_tokens_to_null, spark_charset
 
-#: One field after a separating comma: quoted (doubled quotes inside) or bare.
+#: A complete field and the comma after it: quoted (doubled quotes inside), bare or empty.
 #: Possessive quantifiers keep long fields from exhausting the regex stack.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*)'
+FIELD = r'(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+)?+,'
 
-#: Lines per block when counting quotes before each line: a file of any
-#: length is split into blocks of this many lines, one window task each.
-LINE_BLOCK = 4096
+#: A line, read from the start of a field, that ends inside a quoted field.
+ENDS_QUOTED = rf'^(?:{FIELD})*+"(?:[^"]++|"")*+\z'
 
-#: Records spanning more stored lines than this are reported as malformed
-#: (an unbalanced quote would otherwise swallow the rest of a file).
-MAX_RECORD_LINES = 10000
+#: Lines per block: a file of any length is split into blocks of this many lines.
+LINE_BLOCK = 4096
 
 
 @dataclass
@@ -46,131 +44,136 @@ class ParsedExport:
 
 
 def decoded_lines(export_lines: DataFrame, encoding: str) -> DataFrame:
-    """Lines of the files with ``encoding``, decoded to text.
-
-    (export_id, line_no) identifies a stored line, so no deduplication is
-    needed.
-    """
+    """Lines of the files with ``encoding``, decoded to text."""
     chosen = export_lines.where(F.col("encoding") == encoding)
     return chosen.select("export_id", "line_no", F.decode("raw", spark_charset(encoding)).alias("text"))
 
 
-def records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Join each file's lines into CSV records, keyed by the line number of
-    their first line (the header is the record starting at line 1).
+def _quoted_before(df: DataFrame, before: Window) -> DataFrame:
+    """Add what the rows before each one do to the state (1: inside quotes): ``_odd`` flips,
+    counted from the start or from ``_known``, the last state that was set (NULL: none)."""
+    df = df.withColumn("_odd", F.coalesce(F.sum("flips").over(before), F.lit(0)) % 2)
+    df = df.withColumn("_set", (F.col("sets") + F.col("_odd")) % 2)
+    return df.withColumn("_known", F.last("_set", ignorenulls=True).over(before))
+
 
-    A line starts a record when the quotes of all earlier lines of its file
-    are balanced. Files are cut into blocks of :data:`LINE_BLOCK` lines; one
-    window pass per block computes, for both possible quote parities at the
-    block's start, where each line's record starts, and a small per-block
-    table (running parity and the last record start of earlier blocks)
-    picks the right one. Lines further than :data:`MAX_RECORD_LINES` from
-    their record's start are not collected; such records are returned
-    separately as too long.
+def _state(entry: Column) -> Column:
+    return (F.coalesce("_known", entry) + F.col("_odd")) % 2
 
-    Returns (export_id, first_line, line_count, text) and the (export_id,
-    first_line, line_count) of records too long to join.
+
+def records(lines: DataFrame) -> DataFrame:
+    """Each file's CSV records: export_id, first_line, line_count, unclosed, text.
+
+    A record whose quote never closes runs to the end of its file; it is
+    ``unclosed`` and has the text of its first line only.
     """
-    quotes = F.length("text") - F.length(F.regexp_replace("text", '"', ""))
-    staged = lines.withColumn("_q", quotes.cast("long")).withColumn(
-        "_block", F.floor(F.col("line_no") / LINE_BLOCK).cast("long")
+    text = F.coalesce("text", F.lit(""))
+    opens = text.rlike(ENDS_QUOTED)
+    stays = F.concat(F.lit('"'), text).rlike(ENDS_QUOTED)
+    staged = lines.select(
+        "export_id", "line_no", text.alias("text"), opens.cast("int").alias("_opens"), stays.cast("int").alias("_stays"),
+        F.floor(F.col("line_no") / LINE_BLOCK).alias("block"),
+    ).withColumns({
+        "sets": F.when(F.col("_opens") == F.col("_stays"), F.col("_opens")),
+        "flips": F.when(F.col("_opens") > F.col("_stays"), 1).otherwise(0),
+    })
+    in_block = Window.partitionBy("export_id", "block").orderBy("line_no")
+    staged = _quoted_before(staged, in_block.rowsBetween(Window.unboundedPreceding, -1))
+    for entry in (0, 1):
+        starts = F.when(_state(F.lit(entry)) == 0, F.col("line_no"))
+        staged = staged.withColumn(f"start{entry}", F.max(starts).over(in_block))
+
+    odd = F.sum("flips") % 2
+    known = F.max_by("_set", F.when(F.col("sets").isNotNull(), F.col("line_no")))
+    blocks = staged.groupBy("export_id", "block").agg(
+        ((known + odd) % 2).alias("sets"),
+        F.when(known.isNull(), odd).otherwise(0).alias("flips"),
+        F.max("start0").alias("last0"),
+        F.max("start1").alias("last1"),
     )
-    in_block = Window.partitionBy("export_id", "_block").orderBy("line_no")
-    q_before = F.coalesce(F.sum("_q").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    staged = staged.withColumn("_qb", q_before % 2)
-    up_to_here = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for parity in (0, 1):
-        starts = F.when(F.col("_qb") == parity, F.col("line_no"))
-        staged = staged.withColumn(f"_start{parity}", F.max(starts).over(up_to_here))
-
-    blocks = staged.groupBy("export_id", "_block").agg(
-        F.sum("_q").alias("_qsum"),
-        F.max(F.when(F.col("_qb") == 0, F.col("line_no"))).alias("_last0"),
-        F.max(F.when(F.col("_qb") == 1, F.col("line_no"))).alias("_last1"),
+    file = Window.partitionBy("export_id").orderBy("block")
+    before = file.rowsBetween(Window.unboundedPreceding, -1)
+    whole = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    blocks = _quoted_before(blocks, before).withColumn("entry", _state(F.lit(0)))
+    blocks = blocks.withColumn("last", F.when(F.col("entry") == 0, F.col("last0")).otherwise(F.col("last1")))
+    ends = F.coalesce("sets", (F.col("entry") + F.col("flips")) % 2)
+    blocks = blocks.withColumn("ends", ends).select(
+        "export_id",
+        "block",
+        "entry",
+        F.max("last").over(before).alias("carried"),
+        F.when(F.last("ends").over(whole) == 1, F.max("last").over(whole)).alias("unclosed_line"),
     )
-    earlier = Window.partitionBy("export_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_entry", F.coalesce(F.sum("_qsum").over(earlier), F.lit(0)) % 2)
-    blocks = blocks.withColumn("_last", F.when(F.col("_entry") == 0, F.col("_last0")).otherwise(F.col("_last1")))
-    blocks = blocks.select(
-        "export_id", "_block", "_entry", F.last("_last", ignorenulls=True).over(earlier).alias("_carried")
+
+    own = F.when(F.col("entry") == 0, F.col("start0")).otherwise(F.col("start1"))
+    placed = staged.join(blocks, ["export_id", "block"]).withColumn("first_line", F.coalesce(own, "carried"))
+    unclosed = F.coalesce(F.col("first_line") == F.col("unclosed_line"), F.lit(False))
+    part = F.when(~unclosed | (F.col("line_no") == F.col("first_line")), F.struct("line_no", "text"))
+    return (
+        placed.groupBy("export_id", "first_line")
+        .agg(F.count("*").alias("line_count"), F.bool_or(unclosed).alias("unclosed"), F.sort_array(F.collect_list(part)).alias("parts"))
+        .withColumn("text", F.array_join("parts.text", "\n"))
+        .drop("parts")
     )
 
-    placed = staged.join(blocks, ["export_id", "_block"])
-    own = F.when(F.col("_entry") == 0, F.col("_start0")).otherwise(F.col("_start1"))
-    placed = placed.select(
-        "export_id", "line_no", "text", F.coalesce(own, F.col("_carried")).alias("first_line")
-    ).withColumn("_pos", F.col("line_no") - F.col("first_line"))
 
-    too_long = (
-        placed.where(F.col("_pos") >= MAX_RECORD_LINES)
-        .groupBy("export_id", "first_line")
-        .agg((F.max("_pos") + 1).alias("line_count"))
+def judged_records(lines: DataFrame) -> DataFrame:
+    """The records with ``kind``: header, good, short or long (fewer or more fields than
+    the header), unclosed, or blank (an empty line, which is no record)."""
+    blank = (F.col("text") == "") & (F.col("line_count") == 1)
+    counted = materialize(
+        records(lines).withColumns({"blank": blank, "fields": F.regexp_count(F.concat("text", F.lit(",")), F.lit(FIELD))})
     )
-    kept = placed.where(F.col("_pos") < MAX_RECORD_LINES)
-    joined = kept.groupBy("export_id", "first_line").agg(
-        F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("_parts"),
-        F.count(F.lit(1)).alias("line_count"),
+    headers = counted.where(~F.col("blank")).groupBy("export_id").agg(
+        F.min("first_line").alias("header_line"), F.min_by("fields", "first_line").alias("header_fields")
     )
-    text = F.array_join(F.transform("_parts", lambda p: p["text"]), "\n")
-    joined = joined.join(too_long.select("export_id", "first_line"), ["export_id", "first_line"], "left_anti")
-    return joined.select("export_id", "first_line", "line_count", text.alias("text")), too_long
+    kind = (
+        F.when(F.col("blank"), "blank")
+        .when(F.col("first_line") == F.col("header_line"), "header")
+        .when(F.col("unclosed"), "unclosed")
+        .when(F.col("fields") < F.col("header_fields"), "short")
+        .when(F.col("fields") > F.col("header_fields"), "long")
+        .otherwise("good")
+    )
+    return counted.join(headers, "export_id", "left").withColumn("kind", kind).drop("blank", "header_line")
 
 
-def split_fields(text: Column) -> Column:
-    """Raw CSV fields of a record, quotes still on."""
-    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
+def rejected_records(judged: DataFrame) -> DataFrame:
+    """export_id, first_line, reason and text of the records that are not good."""
+    reason = F.when(F.col("kind") == "unclosed", "quote never closes").otherwise(
+        F.format_string("%d fields instead of %d", "fields", "header_fields")
+    )
+    return judged.where(F.col("kind").isin("short", "long", "unclosed")).select(
+        "export_id", "first_line", reason.alias("reason"), "text"
+    )
 
 
 def parse_export(export_lines: DataFrame, encoding: str) -> ParsedExport:
-    """Typed records of every file with ``encoding``.
+    """Typed records of every file with ``encoding``, and those set aside.
 
-    Columns take the header names; records whose field count differs from
-    the header, or whose text is not a clean sequence of fields, are set
-    aside in ``rejected`` with the reason. The header is read once per file
-    and all files must share it.
+    Columns take the header names; all files must share one header.
     """
-    recs, too_long = records(decoded_lines(export_lines, encoding))
-    fields = split_fields(F.col("text"))
-    covered = F.aggregate(F.col("_raw"), F.lit(0), lambda acc, f: acc + F.length(f) + 1)
-    staged = (
-        recs.withColumn("_raw", fields)
-        .withColumn("_clean", covered == F.length("text") + 1)
-        .withColumn("_fields", F.transform("_raw", unquote))
-        .drop("_raw")
-    )
-    # The header and the type inference each read the records once more;
-    # keeping them avoids rebuilding records from lines for every pass
-    # (lost blocks are recomputed from the lineage).
-    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
-
-    headers = staged.where(F.col("first_line") == 1).select("_fields").distinct().collect()
+    judged = judged_records(decoded_lines(export_lines, encoding))
+    headers = judged.where("kind = 'header'").select("text").distinct().limit(2).collect()
     if len(headers) != 1:
-        raise ValueError(f"export files with encoding {encoding!r} have {len(headers)} different headers")
-    names = list(headers[0]["_fields"])
-    body = staged.where(F.col("first_line") > 1)
-    good = F.col("_clean") & (F.size("_fields") == len(names))
-    rejected = body.where(~good).select(
-        "export_id",
-        "first_line",
-        F.when(~F.col("_clean"), F.lit("malformed quoting"))
-        .otherwise(F.concat(F.lit("field count "), F.size("_fields").cast("string")))
-        .alias("reason"),
-        "text",
-    ).unionByName(
-        too_long.select(
-            "export_id",
-            "first_line",
-            F.concat(F.lit("record spans "), F.col("line_count").cast("string"), F.lit(" lines")).alias("reason"),
-            F.lit(None).cast("string").alias("text"),
-        )
+        raise ValueError(f"export files with encoding {encoding!r} have {'different' if headers else 'no'} headers")
+    names = next(csv.reader(io.StringIO(headers[0]["text"], newline="")))
+    schema = ", ".join(f"_{i} string" for i in range(len(names)))
+    fields = F.from_csv("text", schema, {"quote": '"', "escape": '"'})
+    values = judged.where("kind = 'good'").select(fields.alias("f")).select(
+        *[null_tokens_to_null(F.col(f"f._{i}")).alias(name) for i, name in enumerate(names)]
     )
-    values = body.where(good).select(
-        *[null_tokens_to_null(F.col("_fields")[i]).alias(n) for i, n in enumerate(names)]
+    return ParsedExport(apply_types(values, infer_types(values)), rejected_records(judged))
+
+
+def audit_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per file, its lines and its records of each kind; and the records that are not good."""
+    judged = judged_records(lines)
+    record = ~F.col("kind").isin("blank", "header")
+    counts = judged.groupBy("export_id").agg(
+        F.sum("line_count").alias("text_lines"),
+        F.count_if(record).alias("records"),
+        *[F.count_if(F.col("kind") == kind).alias(f"{kind}_records") for kind in ("good", "short", "long", "unclosed")],
+        F.count_if(record & (F.col("line_count") > 1)).alias("multi_line_records"),
     )
-    return ParsedExport(apply_types(values, infer_types(values)), rejected)
-
-
-def unquote(field: Column) -> Column:
-    """Field value: surrounding quotes removed and doubled quotes undone."""
-    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    return counts, rejected_records(judged).drop("text")

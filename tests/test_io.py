@@ -154,3 +154,32 @@ def test_export_records_across_blocks(spark, monkeypatch, block):
     got = sorted(tuple(r) for r in parsed.records.collect())
     assert got == [(1, "a\nb\nc"), (2, "plain"), (3, 'x "q"\n\ny'), (4, "one"), (5, "p\nq")]
     assert parsed.rejected.count() == 0
+
+
+def test_export_records_of_every_kind(spark, monkeypatch):
+    # Invented files with stray quotes, wrong field counts, a quote that never closes and a very long record.
+    from kirana.sources import exports as export_module
+
+    monkeypatch.setattr(export_module, "LINE_BLOCK", 500)
+    long_note = "\n".join("x" for _ in range(12_000))
+    files = {
+        "stray.csv": 'id,note\n1,5" pipe\n\n2,b\n3\n4,d,EXTRA\n5,"a ""q"", b"',
+        "open.csv": 'id,note\n6,f\n7,"never\n8,h\n9,i',
+        "long.csv": f'id,note\n10,"{long_note}"\n11,k',
+    }
+    df = spark.createDataFrame(_export_rows(files, "utf-8"), "export_id string, line_no bigint, encoding string, raw binary")
+    parsed = parse_export(df, "utf-8")
+    assert sorted(tuple(r) for r in parsed.records.collect()) == [
+        (1, '5" pipe'), (2, "b"), (5, 'a "q", b'), (6, "f"), (10, long_note), (11, "k"),
+    ]
+    assert sorted(tuple(r) for r in parsed.rejected.collect()) == [
+        ("open.csv", 3, "quote never closes", '7,"never'),
+        ("stray.csv", 5, "1 fields instead of 2", "3"),
+        ("stray.csv", 6, "3 fields instead of 2", "4,d,EXTRA"),
+    ]
+    counts, _ = export_module.audit_records(export_module.decoded_lines(df, "utf-8"))
+    assert sorted(tuple(r) for r in counts.collect()) == [
+        ("long.csv", 12_002, 2, 2, 0, 0, 0, 1),
+        ("open.csv", 5, 2, 1, 0, 0, 1, 1),
+        ("stray.csv", 7, 5, 3, 1, 1, 0, 0),
+    ]
