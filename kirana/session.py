@@ -57,10 +57,12 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``."""
+    """The shared folder named by ``spark.checkpoint.dir``. Where that is unset,
+    a folder in the session's warehouse, which is shared too, becomes it."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running streaming jobs")
+        root = posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
@@ -73,10 +75,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to ``spark.checkpoint.dir`` and return a DataFrame
     that reads it back, so several later passes do not recompute its plan.
 
-    A reliable checkpoint survives lost executors. Without a checkpoint
-    folder the plan is returned unchanged (and recomputed by each pass).
+    A reliable checkpoint survives lost executors.
     """
-    spark = df.sparkSession
-    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
