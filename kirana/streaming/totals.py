@@ -93,7 +93,7 @@ def merge_totals(batch: DataFrame, keys: Sequence[str], target_path: str, bucket
     """
     spark = batch.sparkSession
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    updated = batch.withColumn(KEY_BUCKET, bucket)
+    updated = batch.withColumn(KEY_BUCKET, bucket).persist()  # read by each step below
     merged = updated
     if path_exists(spark, target_path):
         touched = [r[0] for r in updated.select(KEY_BUCKET).distinct().collect()]
@@ -106,6 +106,7 @@ def merge_totals(batch: DataFrame, keys: Sequence[str], target_path: str, bucket
         .partitionBy(KEY_BUCKET)
         .parquet(target_path)
     )
+    updated.unpersist()
 
 
 def start_merged_totals(
