@@ -7,7 +7,8 @@ joined on every pair of blocks. Lines whose edit distance, in words, is at most
 tenth of the longer one are linked, and of each connected group only the first occurrence, by
 doc_id and line number, stays.
 
-Lines of fewer than MIN_WORDS different words are too common to be copies and always stay.
+Equal lines of any length are copies; only blank lines always stay. Lines of fewer than
+MIN_WORDS different words are not compared with lines that differ.
 A null text stays null. A document that loses every line stays with an empty text.
 """
 
@@ -36,9 +37,15 @@ BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 LANES = 0x0001000100010001
 
 
-def hashed_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, line number, key (equal for equal lines) and SimHash of all lines long enough to compare."""
+def split_lines(docs: DataFrame) -> DataFrame:
+    """doc_id, line number and content of all lines that are not blank."""
     lines = docs.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "content"))
+    return lines.filter(F.col("content").rlike(r"\S"))
+
+
+def hashed_lines(docs: DataFrame) -> DataFrame:
+    """doc_id, line number, key (equal for equal lines) and SimHash of all lines long enough for near copies."""
+    lines = split_lines(docs)
     # A word counts once, or lines in which one word prevails would all have its hash.
     words = F.array_distinct(F.transform(F.split("content", " "), lambda word: F.btrim(word, F.lit(PUNCTUATION))))
     hashes = F.transform(F.array_remove(words, ""), lambda word: F.xxhash64(word))
@@ -110,13 +117,12 @@ def connected_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id and `repeats`, the numbers of its lines that occur earlier."""
-    lines = materialize(hashed_lines(docs))
+    lines = materialize(split_lines(docs).select("doc_id", "line", F.xxhash64("content").alias("key")))
     place = F.struct("doc_id", "line")
-    distinct = lines.groupBy("key").agg(
-        F.min(place).alias("first"), F.count("*").alias("n"), F.min("simhash").alias("simhash")
-    )
-    distinct = materialize(distinct)
-    groups = connected_lines(docs, distinct)
+    hashes = hashed_lines(docs).groupBy("key").agg(F.min("simhash").alias("simhash"))
+    distinct = lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    distinct = materialize(distinct.join(hashes, "key", "left"))
+    groups = connected_lines(docs, distinct.filter("simhash is not null"))
     grouped = distinct.join(groups, distinct["key"] == groups["id"], "left").select(
         "key", "first", "n", F.coalesce("component", "key").alias("component")
     )

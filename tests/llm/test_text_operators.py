@@ -149,12 +149,18 @@ def test_neighbours_agree_with_a_full_scan(spark):
 
 def test_repeated_lines_leave_the_first_occurrence(spark, none):
     long = " ".join(invented_words(8, 60))
-    rows = [(1, f"short\n{long}\n{long}"), (2, f"{long.upper()}\nshort"), (3, None), (4, "")]
+    rows = [(1, f"short\n{long}\n{long}"), (2, f"{long.upper()}\nother"), (3, None), (4, "")]
     left = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert left == {1: f"short\n{long}", 2: "short", 3: None, 4: ""}
+    assert left == {1: f"short\n{long}", 2: "other", 3: None, 4: ""}
     assert lines.drop_repeated_lines(none).count() == 0
 
 
+def test_short_and_unspaced_lines_repeat_too_but_blank_ones_stay(spark):
+    rows = [(1, "Read more\n\n今天天气很好\n---"), (2, "read more\n\n \n今天天气很好\nnew\n---")]
+    left = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left == {1: rows[0][1], 2: "\n \nnew"}
+
+
 def test_languages_of_mixed_texts():
     """Two invented languages with letters of their own."""
     rng = random.Random(4)
