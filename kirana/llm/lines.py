@@ -1,22 +1,24 @@
 """Remove lines that repeat, exactly or nearly, within and across documents.
 
-Lines are compared in lower case. Each line gets a 64-bit SimHash of its distinct
-words, without punctuation around them. The hash is cut into five blocks: two
-hashes that differ in at most three bits agree in two blocks at least, so lines are
-joined on every pair of blocks. Lines whose edit distance, in words, is at most a
-tenth of the longer one are linked, and of each connected group only the first occurrence, by
-doc_id and line number, stays.
-
-Equal lines of any length are copies; only blank lines always stay. Lines of fewer than
-MIN_WORDS different words are not compared with lines that differ.
+Lines are compared in lower case. Equal lines of any length are copies; only blank
+lines always stay. Lines of MIN_WORDS words or more are also linked to those within
+an edit distance, in words, of a tenth of the longer one, or of one word if that is
+more. Of each connected group only the first occurrence, by doc_id and line number,
+stays. A character of a script written without spaces counts as a word.
+
+Candidates are lines with a common part that the edits left alone:
+
+- Where one edit is allowed, lines equal but for the word at one place. This finds all.
+- Where d > 1 edits are allowed, the words are dealt by hash into 2 d + 1 classes. An
+  edit changes two classes at most, so near copies agree in one class at least. Classes
+  of fewer than CLASS_WORDS words, or of one word repeated, are in too many lines to
+  tell copies by and are not used, which can miss a few of the pairs with the most edits.
+
 A null text stays null. A document that loses every line stays with an empty text.
 """
 
 from __future__ import annotations
 
-import string
-from itertools import combinations
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,16 +27,10 @@ from kirana.session import materialize
 from kirana.sources.tables import read_table
 
 MIN_WORDS = 5
-PUNCTUATION = string.punctuation
-DIFFERING_BITS = 3
-#: Differing bits up to which a line is compared with the first one of its blocks; more than needed, as this is cheap.
-LEADER_BITS = 10
-#: First bit and width of each block of a SimHash.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-
-#: One in every sixteenth bit. Bit j of the words' hashes is counted in sum j % 16, from bit 16 * (j div 16).
-#: Sums of lines over 65,535 different words run over, which only makes such lines harder to match.
-LANES = 0x0001000100010001
+CLASS_WORDS = 3
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+#: Words are compared by codes from -CODES to CODES - 1, which two different words share once in 51,200 times.
+CODES = 25600
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -43,86 +39,93 @@ def split_lines(docs: DataFrame) -> DataFrame:
     return lines.filter(F.col("content").rlike(r"\S"))
 
 
-def hashed_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, line number, key (equal for equal lines) and SimHash of all lines long enough for near copies."""
-    lines = split_lines(docs)
-    # A word counts once, or lines in which one word prevails would all have its hash.
-    words = F.array_distinct(F.transform(F.split("content", " "), lambda word: F.btrim(word, F.lit(PUNCTUATION))))
-    hashes = F.transform(F.array_remove(words, ""), lambda word: F.xxhash64(word))
-    hashed = lines.select("doc_id", "line", F.xxhash64("content").alias("key"), F.explode(hashes).alias("hash"))
-    sums = [F.expr(f"sum(shiftrightunsigned(hash, {j}) & {LANES})").alias(f"s{j}") for j in range(16)]
-    counted = hashed.groupBy("doc_id", "line", "key").agg(F.count("*").alias("n"), *sums)
-    bits = [
-        f"shiftleft(bigint(2 * (shiftrightunsigned(s{j}, {lane}) & 65535) > n), {lane + j})"
-        for j in range(16)
-        for lane in (0, 16, 32, 48)
-    ]
-    return counted.filter(F.col("n") >= MIN_WORDS).select("doc_id", "line", "key", F.expr(" | ".join(bits)).alias("simhash"))
-
-
-def _confirmed(pairs: DataFrame, docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) of keys whose lines' edit distance, in words, is at most a tenth of the longer one."""
-    ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    places = distinct.join(ends, "key").select("key", "first.doc_id", "first.line")
-    lines = docs.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "content"))
+def coded_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """key, word codes and their number `size` of the distinct lines long enough for near copies."""
+    words = F.array_remove(F.split(F.regexp_replace("content", UNSPACED, " $1 "), " "), "")
+    codes = F.transform(words, lambda word: (F.pmod(F.xxhash64(word), F.lit(2 * CODES)) - CODES).cast("smallint"))
+    lines = split_lines(docs).select("doc_id", "line", codes.alias("codes")).filter(F.size("codes") >= MIN_WORDS)
+    places = distinct.select("key", "first.doc_id", "first.line")
+    return lines.join(places, ["doc_id", "line"]).select("key", "codes", F.size("codes").alias("size"))
+
+
+def _edits(size: str) -> str:
+    """SQL for the edits allowed where the longer line has `size` words, rounded up to three binary digits."""
+    exact = f"greatest(1, {size} div 10)"
+    step = f"shiftleft(1, greatest(0, int(log2({exact})) - 2))"
+    return f"int(({exact} + {step} - 1) div {step} * {step})"
+
+
+def common_parts(coded: DataFrame) -> DataFrame:
+    """key, size and `part` for each part of a line that a near copy may have too."""
+    # With the word at place i left out, or as what is left of a line with one word more there.
+    without = "transform(sequence(1, size), i -> xxhash64(i, slice(codes, 1, i - 1), slice(codes, i + 1, size)))"
+    within = "transform(sequence(1, size + 1), i -> xxhash64(i, slice(codes, 1, i - 1), slice(codes, i, size)))"
+    short = coded.filter("size < 20").select("key", "size", F.explode(F.expr(f"concat({without}, {within})")).alias("part"))
+    # A line is dealt for its own size and for that of the longest line it may be a near copy of.
+    edits = F.expr(f"array_distinct(array({_edits('size')}, {_edits('(10 * size div 9)')}))")
+    dealt = coded.filter("size >= 18").repartition("key").select("key", "size", "codes", F.explode(edits).alias("edits"))
+    dealt = dealt.filter("edits > 1").select("key", "size", "edits", F.explode("codes").alias("code"))
+    classes = dealt.groupBy("key", "size", "edits", F.expr("pmod(int(code), 2 * edits + 1)").alias("class")).agg(
+        F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("code")).alias("words"),
+        (F.min("code") < F.max("code")).alias("mixed"),
+    )
+    long = classes.filter(F.col("mixed") & (F.col("n") >= CLASS_WORDS))
+    return short.union(long.select("key", "size", F.xxhash64("edits", "class", "n", "words").alias("part")))
+
+
+def _confirmed(pairs: DataFrame, coded: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) of keys whose lines are near copies."""
     # One character for each word, so the edit distance counts words and long lines stay cheap.
-    coded = "array_join(transform(split(content, ' '), w -> char(33 + pmod(xxhash64(w), 93))), '')"
-    texts = materialize(lines.join(places, ["doc_id", "line"]).select("key", F.expr(coded).alias("content")))
+    text = f"decode(unhex(array_join(transform(codes, c -> hex({4096 + CODES} + c)), '')), 'UTF-16BE')"
+    ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    texts = materialize(coded.join(ends, "key").select("key", F.expr(text).alias("content")))
     both = pairs.join(texts.select(F.col("key").alias("a"), F.col("content").alias("one")), "a").join(
         texts.select(F.col("key").alias("b"), F.col("content").alias("other")), "b"
     )
-    most = "int(greatest(length(one), length(other)) div 10)"
+    most = "greatest(1, int(greatest(length(one), length(other)) div 10))"
     return both.filter(F.expr(f"levenshtein(one, other, {most}) >= 0")).select("a", "b")
 
 
-def connected_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+def connected_lines(coded: DataFrame) -> DataFrame:
     """id and component of the keys of lines that are nearly equal to others, over any number of steps.
 
-    `distinct` has each line's key and SimHash, and the place of its first occurrence.
-    Lines that share a pair of blocks are first compared with the smallest key among them,
-    which connects most copies. Then only lines outside the most common component
-    of their blocks are compared with the others, so a large group never meets itself.
+    Lines that share a part are first compared with one of them, drawn anew for each
+    part, which connects most copies. Then only lines outside the most common component
+    of their part are compared with the others, so a large group never meets itself.
     """
-    keys = [
-        F.expr(f"""{n} * {1 << 26}L + (shiftrightunsigned(simhash, {x}) & {(1 << wide) - 1}) * {1 << 13}L
-                   + (shiftrightunsigned(simhash, {y}) & {(1 << narrow) - 1})""")
-        for n, ((x, wide), (y, narrow)) in enumerate(combinations(BLOCKS, 2))
-    ]
-    dealt = distinct.select("key", "simhash", F.explode(F.array(*keys)).alias("blocks"))
-    leaders = dealt.groupBy("blocks").agg(
-        F.count("*").alias("n"), F.min("key").alias("leader"), F.min_by("simhash", "key").alias("leader_hash")
+    parts = common_parts(coded).repartition("part")
+    draw = F.xxhash64("part", "key")
+    leaders = parts.groupBy("part").agg(
+        F.count("*").alias("n"), F.min_by("key", draw).alias("leader"), F.min_by("size", draw).alias("leader_size")
     )
-    shared = materialize(dealt.join(leaders.filter("n > 1").drop("n"), "blocks"))
-    led = shared.filter(f"key <> leader and bit_count(simhash ^ leader_hash) <= {LEADER_BITS}")
-    led = materialize(led.select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct())
-    groups = connect(_confirmed(led, docs, distinct))
+    shared = materialize(parts.join(leaders.filter("n > 1").drop("n"), "part"))
+    close = "abs({0} - {1}) <= greatest(1, greatest({0}, {1}) div 10)"
+    led = shared.filter("key <> leader").filter(close.format("size", "leader_size"))
+    led = materialize(led.select(F.least("leader", "key").alias("a"), F.greatest("leader", "key").alias("b")).distinct())
+    groups = connect(_confirmed(led, coded))
 
     members = shared.join(groups, shared["key"] == groups["id"], "left").select(
-        "blocks", "key", "simhash", F.coalesce("component", "key").alias("component")
+        "part", "key", "size", F.coalesce("component", "key").alias("component")
     )
-    sizes = members.groupBy("blocks", "component").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("blocks").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("n"))
-    members = materialize(members.join(main.filter("n > 1").drop("n"), "blocks"))
+    sizes = members.groupBy("part", "component").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("part").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("n"))
+    members = materialize(members.join(main.filter("n > 1").drop("n"), "part"))
     near = F.expr(f"""l.component <> r.component and (r.component = r.main or l.key < r.key)
-                      and bit_count(l.simhash ^ r.simhash) <= {DIFFERING_BITS}""")
+                      and {close.format("l.size", "r.size")}""")
     others = members.filter("component <> main")
-    pairs = materialize(
-        others.alias("l")
-        .join(members.alias("r"), (F.col("l.blocks") == F.col("r.blocks")) & near)
-        .select(F.least("l.key", "r.key").alias("a"), F.greatest("l.key", "r.key").alias("b"))
-        .distinct()
-    )
-    return connect(_confirmed(pairs, docs, distinct).union(groups.select("id", "component")))
+    pairs = others.alias("l").join(members.alias("r"), (F.col("l.part") == F.col("r.part")) & near)
+    pairs = pairs.select(F.least("l.key", "r.key").alias("a"), F.greatest("l.key", "r.key").alias("b")).distinct()
+    pairs = materialize(pairs.join(led, ["a", "b"], "left_anti"))
+    return connect(_confirmed(pairs, coded).union(groups.select("id", "component")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id and `repeats`, the numbers of its lines that occur earlier."""
     lines = materialize(split_lines(docs).select("doc_id", "line", F.xxhash64("content").alias("key")))
     place = F.struct("doc_id", "line")
-    hashes = hashed_lines(docs).groupBy("key").agg(F.min("simhash").alias("simhash"))
-    distinct = lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    distinct = materialize(distinct.join(hashes, "key", "left"))
-    groups = connected_lines(docs, distinct.filter("simhash is not null"))
+    distinct = materialize(lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n")))
+    groups = connected_lines(materialize(coded_lines(docs, distinct)))
     grouped = distinct.join(groups, distinct["key"] == groups["id"], "left").select(
         "key", "first", "n", F.coalesce("component", "key").alias("component")
     )

@@ -161,6 +161,26 @@ def test_short_and_unspaced_lines_repeat_too_but_blank_ones_stay(spark):
     assert left == {1: rows[0][1], 2: "\n \nnew"}
 
 
+def test_near_copies_of_lines_are_found_up_to_a_tenth_of_their_words(spark):
+    """Invented lines, each followed by one with as many words changed, added or left out as allowed, or by one more."""
+    rng = random.Random(5)
+    vocabulary = sorted(set(invented_words(6, 3000)))
+    rows, near = [], set()
+    for size in (5, 8, 12, 19, 20, 29, 30, 45, 99, 150):
+        for i in range(40):
+            line = rng.choices(vocabulary, k=size)
+            edits = max(1, size // 10) + i % 2
+            changed = list(line)
+            for at in sorted(rng.sample(range(size), edits), reverse=True):
+                changed[at : at + 1] = [[f"new{at}"], [f"new{at}"], []][rng.randrange(3) if i % 4 == 0 and size > 5 else 0]
+            near |= {len(rows)} if i % 2 == 0 else set()
+            rows.append((len(rows), " ".join(line) + "\n" + " ".join(changed)))
+    found = {r.doc_id for r in lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found <= near
+    assert len(found) >= 0.98 * len(near)
+    assert {i for i in near if len(rows[i][1].split("\n")[0].split()) < 20} <= found
+
+
 def test_languages_of_mixed_texts():
     """Two invented languages with letters of their own."""
     rng = random.Random(4)
