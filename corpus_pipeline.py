@@ -1,4 +1,4 @@
-"""Prepare a text corpus for training: filter, remove repeats, decontaminate, encode.
+"""Prepare a text corpus for training: filter, remove repeats, decontaminate, encode and decode.
 
 Each stage takes (spark, docs, folder) and returns a DataFrame; `folder` holds the
 tables beside the documents (`labels`, `benchmark`). All stages but the last return
@@ -45,8 +45,9 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, packed as little-endian unsigned 32-bit integers."""
-    return bpe.encode(docs, bpe.read_vocabulary())
+    """Token ids of each document, packed as little-endian unsigned 32-bit integers, and the text they decode to."""
+    vocabulary = bpe.read_vocabulary()
+    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kirana.llm import (
     bpe,
     decontamination,
@@ -128,6 +129,12 @@ def test_encoding_equals_the_library(docs, none, texts):
     assert bpe.encode(none, vocabulary).count() == 0
 
 
+def test_the_pipeline_decodes_what_it_encodes(spark, docs):
+    vocabulary = bpe.read_vocabulary()
+    decoded = {r.doc_id: r.decoded for r in bpe.decode(bpe.encode(docs, vocabulary), vocabulary).collect()}
+    assert {r.doc_id: r.decoded for r in corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()} == decoded
+
+
 def test_neighbours_agree_with_a_full_scan(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 12)) * rng.uniform(0.5, 2, (600, 1))
