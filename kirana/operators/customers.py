@@ -117,6 +117,26 @@ def joined_leaderboard(customers: DataFrame, lines: DataFrame) -> DataFrame:
     return _doubled(out, ["customer_name", "Total_Sales", "Customer_Rank"])
 
 
+def customer_master(deliveries: DataFrame) -> DataFrame:
+    """One record for each ``customer_id``, so that joining lines to it keeps
+    every line once.
+
+    ``customer_name`` is the spelling on most of the customer's lines (ties to
+    the smallest in binary order; NULL only if no line has a name). Segment and
+    address are those of the line that landed last (ties to the largest
+    ``row_id``), taken together. ``deliveries`` holds each line once, with its
+    ``row_id`` and ``loaded_at``. Lines are counted per customer and name
+    first, so a hot customer is a few rows by the second aggregate.
+    """
+    address = [c for c in CUSTOMER_COLUMNS if c not in ID_AND_NAME]
+    per_name = deliveries.groupBy(*ID_AND_NAME).agg(
+        F.count(F.lit(1)).alias("_lines"), F.max(F.struct("loaded_at", "row_id", *address)).alias("_last")
+    )
+    most = F.min(F.when(F.col("customer_name").isNotNull(), F.struct((-F.col("_lines")).alias("n"), "customer_name")))
+    merged = per_name.groupBy("customer_id").agg(most.alias("_most"), F.max("_last").alias("_last"))
+    return merged.select("customer_id", "_most.customer_name", *[f"_last.{c}" for c in address])
+
+
 def name_summary(lines: DataFrame) -> DataFrame:
     """One insight row per customer name: total, distinct orders, largest
     line, rank by total and whether the total is above the mean name total."""
@@ -135,6 +155,7 @@ def name_summary(lines: DataFrame) -> DataFrame:
 
 __all__ = [
     "above_average_customers",
+    "customer_master",
     "customer_totals",
     "joined_customer_totals",
     "joined_leaderboard",

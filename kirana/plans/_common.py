@@ -14,6 +14,13 @@ LINES_CTE = (
     "QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY loaded_at) = 1)"
 )
 
+#: DuckDB SQL for a line's order date, in every style the lines use.
+ORDER_DAY = """COALESCE(
+    CASE WHEN regexp_full_match(order_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+         THEN try_strptime(order_date, '%m/%d/%Y') END,
+    CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN try_strptime(order_date, '%Y-%m-%d') END)"""
+
 
 def lines(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """Order lines of the store lines stored in ``folder``; with ``columns``,

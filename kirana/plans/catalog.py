@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.functions import prices
-from kirana.operators import cleaning, profiling
+from kirana.operators import cleaning, latest, profiling
 from kirana.operators.cleaning import CATALOG_MEASURES, CATALOG_SELECTION
 from kirana.session import materialize
 from kirana.sources.csv import read_csv_with_schema, write_csv
 from kirana.sources.tables import catalog_listings
-from kirana.sources.warehouse import output_location
+from kirana.sources.warehouse import DATABASE, output_location, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -319,3 +319,24 @@ SELECT CAST(COUNT(*) AS BIGINT) AS total_rows,
        CAST(COUNT(DISTINCT product_id) AS BIGINT) AS distinct_products
 FROM catalog_listings
 """
+
+
+def current_catalog(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
+    """Merge all scrapes into one record for each product, stored as table
+    ``current_catalog``. Prices are numbers; unreadable ones count as gaps."""
+    values = {c: F.col(c) for c in CATALOG_COLUMNS if c not in ("product_id", "scraped_at")}
+    values |= {c: prices.parse_price(c) for c in ("initial_price", "final_price")}
+    merged = latest.current_records(_catalog(spark, folder), "product_id", "scraped_at", values)
+    return replace_table(merged.withColumnRenamed("times_seen", "scrapes"), "current_catalog", database)
+
+
+def _sql_latest(c: str) -> str:
+    value = _sql_parse(_PRICE_TEXT.replace("final_price", c)) if c in ("initial_price", "final_price") else c
+    return f"first({value} ORDER BY scraped_at DESC, {value}) FILTER (WHERE {value} IS NOT NULL) AS {c}"
+
+
+CURRENT_CATALOG_SQL = (
+    f"SELECT product_id, {', '.join(_sql_latest(c) for c in CATALOG_COLUMNS[1:-1])}, "
+    "MAX(scraped_at) AS last_scraped_at, COUNT(DISTINCT scraped_at) AS scrapes "
+    "FROM catalog_listings GROUP BY product_id"
+)

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kirana.operators import baskets, cohorts, reports
 from kirana.operators import customers as cust
-from kirana.operators import reports
 from kirana.operators.lines import order_lines_where
 from kirana.operators.ranking import GLOBAL_BUCKETS, rank_desc
-from kirana.plans._common import LINES_CTE, lines
+from kirana.plans._common import LINES_CTE, ORDER_DAY, lines
 from kirana.sources.tables import store_lines
 
 _NAME_SALES = ("customer_name", "sales")
@@ -78,13 +78,7 @@ def monthly_revenue_parsed(spark: SparkSession, folder: str) -> DataFrame:
 
 MONTHLY_REVENUE_PARSED_SQL = f"""
 WITH {LINES_CTE},
-dated AS (
-  SELECT sales, COALESCE(
-    CASE WHEN regexp_full_match(order_date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
-         THEN try_strptime(order_date, '%m/%d/%Y') END,
-    CASE WHEN regexp_full_match(order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-         THEN try_strptime(order_date, '%Y-%m-%d') END) AS d
-  FROM lines)
+dated AS (SELECT sales, {ORDER_DAY} AS d FROM lines)
 SELECT strftime(d, '%Y-%m') AS Month, {_TOTAL} AS Revenue
 FROM dated GROUP BY Month ORDER BY Month NULLS FIRST
 """
@@ -349,3 +343,40 @@ SELECT CAST(COUNT(*) FILTER (WHERE customer_name IS NULL) AS BIGINT) AS missing_
        CAST(COUNT(*) FILTER (WHERE sales IS NULL) AS BIGINT) AS missing_sales
 FROM lines
 """
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of products that share an order, with its lift."""
+    return baskets.products_bought_together(lines(spark, folder, "order_id", "product_id"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH {LINES_CTE},
+listed AS (SELECT DISTINCT order_id, product_id FROM lines),
+sold AS (SELECT product_id, COUNT(*) AS orders FROM listed GROUP BY product_id),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS orders_together
+          FROM listed a JOIN listed b ON a.order_id = b.order_id AND a.product_id < b.product_id
+          GROUP BY ALL)
+SELECT product_a, product_b, orders_together, a.orders AS orders_a, b.orders AS orders_b,
+       orders_together * (SELECT COUNT(DISTINCT order_id) FROM listed) / (a.orders * b.orders) AS lift
+FROM pairs JOIN sold a ON a.product_id = product_a JOIN sold b ON b.product_id = product_b
+"""
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each starting month buy again in later months."""
+    return cohorts.cohort_retention(lines(spark, folder, "customer_id", "order_date", "sales"))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH {LINES_CTE},
+dated AS (SELECT customer_id, date_trunc('month', {ORDER_DAY}) AS m, sales FROM lines),
+starts AS (SELECT customer_id, MIN(m) AS s FROM dated WHERE m IS NOT NULL GROUP BY customer_id)
+SELECT strftime(s, '%Y-%m') AS cohort_month, datediff('month', s, m) AS months_since,
+       (SELECT COUNT(*) FROM starts t WHERE t.s = starts.s) AS cohort_customers,
+       COUNT(DISTINCT customer_id) AS active_customers,
+       COUNT(DISTINCT customer_id) / (SELECT COUNT(*) FROM starts t WHERE t.s = starts.s) AS retention,
+       {_TOTAL} AS Revenue
+FROM dated JOIN starts USING (customer_id) WHERE m IS NOT NULL
+GROUP BY s, m ORDER BY s, m
+"""

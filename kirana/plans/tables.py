@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.operators import customers as cust
-from kirana.operators import entities, profiling
-from kirana.operators.lines import LANDING_COLUMNS, earliest_delivery, order_lines
-from kirana.plans._common import LINES_CTE, lines
+from kirana.operators import deliveries, entities, profiling, rules
+from kirana.operators.lines import LANDING_COLUMNS, LINE_COLUMNS, earliest_delivery, order_lines
+from kirana.plans._common import LINES_CTE, ORDER_DAY, lines
+from kirana.session import materialize
 from kirana.sources.tables import RAW_TABLES, read_table, store_lines
 from kirana.sources.warehouse import DATABASE, check_load, replace_table
 
@@ -228,6 +229,81 @@ SELECT CAST((SELECT COUNT(*) FROM store_lines) AS BIGINT) AS total_rows,
 FROM lines
 """
 
+
+def customer_master(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
+    """Replace the ``customer_master`` table, which has one record for each
+    customer, check that it holds no id twice, and return it."""
+    columns = ("row_id", "loaded_at", *cust.CUSTOMER_COLUMNS)
+    landed = earliest_delivery(store_lines(spark, folder).select(*columns))
+    stored = replace_table(cust.customer_master(landed), "customer_master", database)
+    twice = stored.groupBy("customer_id").count().where("count > 1").count()
+    if twice:
+        raise ValueError(f"{twice} customers have more than one record")
+    return stored
+
+
+CUSTOMER_MASTER_SQL = f"""
+WITH landed AS ({STORE_LINES_DEDUP_SQL}),
+names AS (SELECT customer_id, customer_name FROM landed WHERE customer_name IS NOT NULL
+          GROUP BY customer_id, customer_name
+          QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY COUNT(*) DESC, customer_name) = 1),
+places AS (SELECT customer_id, segment, country, city, state, region FROM landed
+           QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY loaded_at DESC, row_id DESC) = 1)
+SELECT customer_id, customer_name, segment, country, city, state, region
+FROM places LEFT JOIN names USING (customer_id)
+"""
+
+
+def validated_sales_load(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
+    """Load the lines that keep every rule into ``validated_sales``, with real
+    dates, and all others unchanged into ``quarantined_sales``, with the rules
+    they break; return the first table.
+
+    Both replace earlier ones. The load fails if the two tables together don't
+    hold exactly as many lines as have landed.
+    """
+    landed = store_lines(spark, folder)
+    judged = materialize(rules.judge(earliest_delivery(landed), rules.sales_line_rules()))
+    good = judged.where(F.size(rules.BROKEN_RULES) == 0).drop(rules.BROKEN_RULES)
+    valid = replace_table(rules.with_real_dates(good), "validated_sales", database)
+    quarantined = replace_table(judged.where(F.size(rules.BROKEN_RULES) > 0), "quarantined_sales", database)
+    counts = valid.count(), quarantined.count()
+    expected = landed.select("row_id").distinct().count()
+    if sum(counts) != expected:
+        raise ValueError(f"{counts[0]} valid and {counts[1]} quarantined lines of {expected} that landed")
+    return valid
+
+
+VALIDATED_SALES_LOAD_SQL = f"""
+WITH landed AS ({STORE_LINES_DEDUP_SQL})
+SELECT * REPLACE (CAST({ORDER_DAY} AS DATE) AS order_date,
+                  CAST({ORDER_DAY.replace("order_date", "ship_date")} AS DATE) AS ship_date),
+       strftime({ORDER_DAY}, '%Y-%m') AS order_month
+FROM landed
+WHERE customer_name IS NOT NULL AND product_name IS NOT NULL AND sales IS NOT NULL AND {ORDER_DAY} IS NOT NULL
+"""
+
+
+def landing_file_audit(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
+    """What each landing file delivered, what of it was new, and which lines
+    it changed. The changed rows are kept in ``changed_redeliveries`` for
+    review, replacing earlier ones."""
+    landed = store_lines(spark, folder)
+    changed = replace_table(deliveries.changed_redeliveries(landed), "changed_redeliveries", database)
+    return deliveries.file_audit(landed, changed)
+
+
+_COMPARED = [c for c in LINE_COLUMNS if c != "row_id"]
+LANDING_FILE_AUDIT_SQL = f"""
+WITH first AS ({STORE_LINES_DEDUP_SQL}),
+changed AS (SELECT s.source_file, COUNT(DISTINCT s.row_id) AS n FROM store_lines s JOIN first f USING (row_id)
+            WHERE {" OR ".join(f"s.{c} IS DISTINCT FROM f.{c}" for c in _COMPARED)} GROUP BY ALL)
+SELECT source_file, COUNT(*) AS delivered_rows, COUNT(DISTINCT row_id) AS delivered_lines,
+       (SELECT COUNT(*) FROM first f WHERE f.source_file = s.source_file) AS new_lines,
+       COALESCE((SELECT n FROM changed c WHERE c.source_file = s.source_file), 0) AS changed_lines
+FROM store_lines s GROUP BY source_file
+"""
+
 ANALYST_REPORT_FILE = os.path.join(os.path.dirname(__file__), "analyst_report.sql")
 
 

@@ -102,6 +102,12 @@ def store_row(row_id, order_id, order_date, customer_id, customer_name, city, sa
     return row
 
 
+def store_table(spark, rows):
+    """Rows made by :func:`store_row` as landed store lines."""
+    columns = [c.split()[0] for c in STORE_SCHEMA.split(", ")]
+    return spark.createDataFrame([tuple(r[c] for c in columns) for r in rows], STORE_SCHEMA)
+
+
 @pytest.fixture(scope="session")
 def tiny_store(spark):
     """Eight order lines covering ties, NULL names and amounts, unpadded
@@ -128,8 +134,7 @@ def tiny_store(spark):
             source_file="redelivery_20200310_00.csv",
         ),
     ]
-    cols = [c.split()[0] for c in STORE_SCHEMA.split(", ")]
-    return spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], STORE_SCHEMA)
+    return store_table(spark, rows)
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import oracle
 from kirana.functions.prices import parse_price, strip_price_text
-from kirana.operators import cleaning, profiling
+from kirana.operators import cleaning, latest, profiling
 from kirana.plans import catalog
 
 JOBS = sorted(n[:-4].lower() for n in dir(catalog) if n.endswith("_SQL") and not n.startswith("_"))
@@ -116,3 +116,15 @@ def test_describe_numeric_approx_within_bound(spark, sf001):
             lo = values[max(0, int(p * n - 0.01 * n) - 1)]
             hi = values[min(n - 1, int(p * n + 0.01 * n) + 1)]
             assert lo <= a[q] <= hi
+
+
+def test_current_records_fill_gaps_from_older_scrapes(spark):
+    rows = [(1, "b", None, 1), (1, "a", 5, 1), (1, None, 7, 2), (1, "", None, 3), (1, "", None, 3), (2, None, None, 1)]
+    seen = spark.createDataFrame(rows, "id int, name string, price int, day int").select(
+        "id", "name", "price", F.timestamp_seconds(F.col("day") * 86400).alias("seen")
+    )
+    found = latest.current_records(seen, "id", "seen", {c: F.col(c) for c in ("name", "price")})
+    got = {r.id: (r.name, r.price, r.last_seen.day, r.times_seen) for r in found.collect()}
+    assert got == {1: ("", 7, 4, 3), 2: (None, None, 2, 1)}
+    first = latest.current_records(seen.where("day(seen) = 2"), "id", "seen", {"name": F.col("name")})
+    assert first.where("id = 1").first().name == "a"

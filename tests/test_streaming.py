@@ -8,7 +8,7 @@ import os
 import tempfile
 
 from conftest import STORE_SCHEMA, store_row
-from kirana.streaming import ingest, totals
+from kirana.streaming import ingest, quality, totals
 
 
 def _land(spark, folder, name, rows):
@@ -130,3 +130,30 @@ def test_merged_totals_update_only_changed_customers(spark):
     run()
     got = {(r["customer_id"], r["customer_name"]): r["Total_Sales"] for r in totals.read_totals(spark, target, ("Total_Sales",)).collect()}
     assert got == {("C1", "Ann"): 10.0, ("C2", "Bo"): 21.5, ("C3", None): 5.0}
+
+
+def test_quality_report_counts_an_order_once_its_second_line_lands(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, table, target = (os.path.join(root, n) for n in ("landing", "table", "report"))
+    t = dt.datetime(2020, 1, 1)
+
+    def line(row_id, order_id, name="Ann", hours=0, **over):
+        at = t + dt.timedelta(hours=hours)
+        return store_row(row_id, order_id, "01/05/2020", "C1", name, "X", 1.0, loaded_at=at, **over)
+
+    def report(name, rows):
+        schema = _land(spark, landing, name, rows)
+        landed = [ingest.landing_stream(spark, os.path.join(landing, "*"), schema) for _ in range(2)]
+        ingest.start_sales_ingest(landed[0], table, os.path.join(root, "ck_ingest")).awaitTermination()
+        lines = totals.sales_table_stream(spark, table, schema)
+        for query in quality.start_quality_report(landed[1], lines, target, os.path.join(root, "ck"), 4):
+            query.awaitTermination()
+        return tuple(quality.read_quality_report(spark, target).first())
+
+    # Invented deliveries. Line 1 is loaded twice, which makes O1 no longer order.
+    assert report("d1", [line(1, "O1"), line(1, "O1"), line(2, "O2", None)]) == (3, 2, 1, 1, 0, 0, 0, 0)
+    # A second line of O1 lands late, line 2 comes again with a name, O3 has two lines at once.
+    second = [line(3, "O1", hours=9), line(2, "O2", "Bo", 9), line(4, "O3", hours=9), line(5, "O3", hours=9)]
+    assert report("d2", second) == (7, 5, 2, 1, 0, 0, 2, 0)
+    # A third line of O1 adds no order.
+    assert report("d3", [line(6, "O1", hours=20, product_name=None)]) == (8, 6, 2, 1, 1, 0, 2, 0)

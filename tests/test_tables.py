@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
 
 import oracle
+from conftest import T0, store_row, store_table
+from kirana.operators import customers, deliveries, rules
 from kirana.plans import sales, tables
 
 JOBS = sorted(n[:-4].lower() for n in dir(tables) if n.endswith("_SQL") and not n.startswith("_"))
@@ -67,3 +70,75 @@ def test_sales_sql_report_agrees_with_the_jobs(spark, sf0001):
     totals = {(d["customer_id"], d["customer_name"]): d["revenue"] for d in rows["customer_profiles"]}
     expected = sales.customer_totals(spark, sf0001).collect()
     assert totals == {(r["customer_id"], r["customer_name"]): r["Total_Sales"] for r in expected}
+
+
+def test_joining_the_customer_master_keeps_every_line_once(spark, odd):
+    master = tables.customer_master(spark, odd)
+    lines = tables.lines(spark, odd, "row_id", "customer_id", "sales")
+    joined = lines.join(master, "customer_id")
+    total = "count(*)", "sum(CAST(sales AS decimal(18, 4)))"
+    assert joined.selectExpr(*total).first() == lines.selectExpr(*total).first()
+
+
+def test_customer_master_takes_the_usual_name_and_the_last_address(spark):
+    t = T0 + dt.timedelta(days=1)
+    rows = [
+        store_row(1, "O1", None, "C1", "Ann", "A", 1.0, loaded_at=T0),
+        store_row(2, "O2", None, "C1", "ANN", "B", 1.0, loaded_at=t),
+        store_row(3, "O3", None, "C1", None, None, 1.0, loaded_at=t, state="T"),
+        store_row(4, "O4", None, "C2", None, "A", 1.0),
+        store_row(5, "O5", None, "C3", "Ann", "A", 1.0),
+        store_row(6, "O6", None, "C3", "Bo", "A", 1.0),
+        store_row(7, "O7", None, "C3", "Bo", "A", 1.0),
+    ]
+    found = customers.customer_master(store_table(spark, rows))
+    got = {r.customer_id: (r.customer_name, r.city, r.state) for r in found.collect()}
+    assert got == {"C1": ("ANN", None, "T"), "C2": (None, "A", "S"), "C3": ("Bo", "A", "S")}
+
+
+def test_validated_and_quarantined_lines_add_up_and_stay_the_same(spark, odd):
+    def tables_now():
+        tables.validated_sales_load(spark, odd)
+        return [sorted(map(repr, spark.table(f"retail.{n}").collect())) for n in ("validated_sales", "quarantined_sales")]
+
+    valid, quarantined = tables_now()
+    assert quarantined
+    assert len(valid) + len(quarantined) == tables.lines(spark, odd, "row_id").count()
+    assert [valid, quarantined] == tables_now()
+
+
+def test_lines_name_every_rule_they_break(spark):
+    rows = [
+        store_row(1, "O1", "2/29/2020", "C1", "", "A", 0.0),
+        store_row(2, "O2", "2/29/2021", "C1", None, "A", None),
+        store_row(3, "O3", None, "C1", "Ann", "A", 1.0, product_name=None),
+        store_row(4, "O4", "2020-1-5 ", "C1", "Ann", "A", 1.0),
+    ]
+    judged = rules.judge(store_table(spark, rows), rules.sales_line_rules())
+    assert {r.row_id: r.broken_rules for r in judged.collect()} == {
+        1: [],
+        2: ["customer_name is missing", "sales is missing", "order_date can't be read"],
+        3: ["product_name is missing", "order_date is missing"],
+        4: ["order_date can't be read"],
+    }
+    dated = rules.with_real_dates(judged.where("row_id = 1")).first()
+    assert (dated.order_date, dated.order_month) == (dt.date(2020, 2, 29), "2020-02")
+
+
+def test_changed_redeliveries_are_kept_for_review(spark):
+    t = T0 + dt.timedelta(days=40)
+    rows = [
+        store_row(1, "O1", None, "C1", None, "A", 1.0, source_file="a"),
+        store_row(1, "O1", None, "C1", None, "A", 1.0, source_file="b", loaded_at=t),
+        store_row(2, "O2", None, "C1", "Ann", "A", None, source_file="a"),
+        store_row(2, "O2", None, "C1", "ann", "A", 2.0, source_file="b", loaded_at=t),
+        store_row(2, "O2", None, "C1", "ann", "A", 2.0, source_file="b", loaded_at=t),
+        store_row(3, "O3", None, "C1", "Ann", "A", 1.0, source_file="b", loaded_at=t),
+    ]
+    landed = store_table(spark, rows)
+    changed = deliveries.changed_redeliveries(landed)
+    assert [(r.row_id, r.changed_columns, r.original.customer_name) for r in changed.collect()] == [
+        (2, ["customer_name", "sales"], "Ann")
+    ] * 2
+    audit = {r.source_file: tuple(r)[1:] for r in deliveries.file_audit(landed, changed).collect()}
+    assert audit == {"a": (2, 2, 2, 0), "b": (4, 3, 1, 1)}
