@@ -22,15 +22,17 @@ def totals(df: DataFrame, keys: Sequence[str], value: str = "sales", out: str =
     return df.groupBy(*keys).agg(exact_sum(value).alias(out))
 
 
-def exceeds_mean(value: Column | str, rows: DataFrame) -> Column:
+def exceeds_mean(value: Column | str, rows: DataFrame, averaged: Column | None = None) -> Column:
     """Whether an exact decimal ``value`` is strictly above its mean over the
-    rows of ``rows`` where it is not NULL.
+    rows of ``rows`` where it is not NULL. ``averaged`` is the value in
+    ``rows``, where it has another name there.
 
     The value times the count is compared with the sum, as a quotient would be
     rounded. Both come from one scalar subquery; no join is planned.
     """
     c = F.col(value) if isinstance(value, str) else value
-    all_rows = rows.agg(F.struct(F.sum(c).alias("sum"), F.count(c).alias("n"))).scalar()
+    averaged = c if averaged is None else averaged
+    all_rows = rows.agg(F.struct(F.sum(averaged).alias("sum"), F.count(averaged).alias("n"))).scalar()
     return c * all_rows["n"].cast("decimal(20,0)") > all_rows["sum"]
 
 

@@ -20,6 +20,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kirana.session import materialize
+
 #: Columns describing when and from which file a line landed.
 LANDING_COLUMNS = ("loaded_at", "source_file")
 
@@ -95,6 +97,24 @@ def order_lines_where(
     return wide.join(matching, "row_id", "left_semi")
 
 
+#: Row ids that are broadcast at most, about 64 MB in each task's memory.
+BROADCAST_IDS = 2_000_000
+
+
+def order_lines_of(store_lines: DataFrame, chosen: DataFrame, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
+    """The order lines whose ``row_id`` is in ``chosen``, which should come
+    from a narrow pass.
+
+    The ids are stored and counted first. Up to ``broadcast_ids`` of them are
+    sent to the scan, so no other full-width row is shuffled; more than that
+    are joined by ``row_id``.
+    """
+    ids = materialize(chosen.select("row_id"))
+    if ids.count() <= broadcast_ids:
+        ids = F.broadcast(ids)
+    return order_lines(store_lines.join(ids, "row_id", "left_semi"))
+
+
 def earliest_delivery(store_lines: DataFrame) -> DataFrame:
     """One row per ``row_id`` with all columns, landing columns included,
     taken from the copy with the earliest ``loaded_at``."""

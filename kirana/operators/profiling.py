@@ -3,8 +3,8 @@ gap counts and duplicate counts.
 
 Each report is one small DataFrame computed in as few passes as possible:
 all per-column counts of a table come from a single aggregate, and exact
-quartiles come from distributed value counts (see :func:`exact_quantiles`)
-rather than from one buffer holding every value.
+quartiles are found by counting and sorting only the values near them (see
+:func:`exact_quantiles`).
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kirana.operators.cleaning import numeric_columns, text_columns
 from kirana.operators.ranking import GROUP_BUCKETS, rows_before
+from kirana.session import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -72,64 +73,52 @@ def _long_values(df: DataFrame, columns: Sequence[str], cast: str | None = None)
     return df.select(*cols).unpivot([], list(columns), "column_name", "value")
 
 
-def exact_quantiles(long: DataFrame, probabilities: Sequence[float] = QUARTILES) -> DataFrame:
+def _bracket_sketch(accuracy: int, probabilities: Sequence[float] = QUARTILES) -> Column:
+    """Values surely below and surely above each quantile of ``value``, in turn:
+    the sketch errs by at most ``1 / accuracy`` of the rows."""
+    ends = [min(1.0, max(0.0, p + side * 2 / accuracy)) for p in probabilities for side in (-1, 1)]
+    return F.percentile_approx("value", ends, accuracy)
+
+
+def exact_quantiles(
+    long: DataFrame, stats: DataFrame, accuracy: int, probabilities: Sequence[float] = QUARTILES
+) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per ``column_name``.
 
     Quantile p is the linear interpolation at position (n - 1) p of the
-    ascending non-NULL values (0-based, linear interpolation).
-    Values are first counted per (column, value) with a partial aggregate;
-    :func:`kirana.operators.ranking.rows_before` then gives each distinct
-    value its first position, and the few target positions are looked up
-    with a broadcast join against a table of ``len(probabilities) x 2``
-    rows per column. Result: one row per column with ``q<percent>`` columns.
+    ascending non-NULL values (0-based). ``stats`` has each column's ``count``,
+    ``min`` and ``max``, and ``_ends`` from :func:`_bracket_sketch`. One pass
+    over ``long`` counts the rows below each pair of ends as a whole and those
+    between them by value, so only about ``4 / accuracy`` of the values are
+    kept and sorted. A column in which the margin would be less than two rows
+    keeps all of them. Result: one row per column with ``q<percent>`` columns.
     """
-    present = long.where(F.col("value").isNotNull())
-    counts = present.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
-    placed = rows_before(
-        counts.withColumn("_key", F.col("value").cast("double")),
-        ["column_name"],
-        "_key",
-        ["value"],
-        "_n",
-        GROUP_BUCKETS,
-        few_groups=True,
-    )
-    sizes = counts.groupBy("column_name").agg(F.sum("_n").alias("_total"))
-    targets = []
-    for p in probabilities:
-        pos = (F.col("_total") - 1) * F.lit(p)
-        targets.append(
-            F.struct(
-                F.lit(p).alias("p"),
-                F.floor(pos).cast("long").alias("lo"),
-                F.ceil(pos).cast("long").alias("hi"),
-                (pos - F.floor(pos)).alias("frac"),
-            )
+    few = F.col("count") < 4 * accuracy
+    brackets = [
+        F.struct(
+            F.lit(p).alias("p"),
+            F.when(few, F.col("min")).otherwise(F.col("_ends")[2 * i]).alias("low"),
+            F.when(few, F.col("max")).otherwise(F.col("_ends")[2 * i + 1]).alias("high"),
+            ((F.col("count") - 1) * F.lit(p)).alias("place"),
         )
-    wanted = sizes.select("column_name", F.explode(F.array(*targets)).alias("t")).select("column_name", "t.*")
-    positions = wanted.select(
-        F.col("column_name").alias("_t_column"),
-        "p",
-        "lo",
-        "hi",
-        "frac",
-        F.explode(F.array(F.col("lo"), F.col("hi"))).alias("k"),
-    ).distinct()
-    # The lookup table has at most 2 rows per (column, probability): a proven bound.
-    hit = placed.join(
-        F.broadcast(positions),
-        (F.col("column_name") == F.col("_t_column"))
-        & (F.col("k") >= F.col("_before"))
-        & (F.col("k") < F.col("_before") + F.col("_n")),
-    ).select("column_name", "p", "lo", "hi", "frac", "k", F.col("value").cast("double").alias("v"))
-    picked = hit.groupBy("column_name", "p").agg(
-        F.max(F.when(F.col("k") == F.col("lo"), F.col("v"))).alias("v_lo"),
-        F.max(F.when(F.col("k") == F.col("hi"), F.col("v"))).alias("v_hi"),
-        F.first("frac").alias("frac"),
-    )
-    value = F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")
+        for i, p in enumerate(probabilities)
+    ]
+    # One row per column and probability.
+    wanted = F.broadcast(stats.select("column_name", F.inline(F.array(*brackets))))
+    value = F.when(F.col("value") >= F.col("low"), F.col("value")).otherwise(float("-inf"))
+    groups = ["column_name", "p", "place"]
+    counts = long.join(wanted, "column_name").where("value <= high").groupBy(*groups, value.alias("value"))
+    counts = materialize(counts.agg(F.count(F.lit(1)).alias("_n")))
+    placed = rows_before(counts, groups, "value", ["value"], "_n", GROUP_BUCKETS, few_groups=True)
+
+    def at(place: Column) -> Column:
+        return F.max(F.when((F.col("_before") <= place) & (place < F.col("_before") + F.col("_n")), F.col("value")))
+
+    below, above = at(F.floor("place")), at(F.ceil("place"))
+    quantile = below + (above - below) * (F.col("place") - F.floor("place"))
+    picked = placed.groupBy(*groups).agg(quantile.alias("quantile"))
     return picked.groupBy("column_name").agg(
-        *[F.max(F.when(F.col("p") == p, value)).alias(_qname(p)) for p in probabilities]
+        *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(_qname(p)) for p in probabilities]
     )
 
 
@@ -143,9 +132,9 @@ def describe_numeric(
     """Count, mean, sample standard deviation, min, quartiles and max of each
     numeric column (NULLs ignored), one row per column.
 
-    Quartiles are exact by default; ``approximate=True`` uses Spark's
-    ``percentile_approx`` sketch (rank error at most ``n / accuracy``) and
-    skips the value-count pass.
+    Quartiles are exact by default and take two passes over ``df``;
+    ``approximate=True`` takes them from Spark's ``percentile_approx`` sketch
+    (rank error at most ``n / accuracy``) and needs only the first.
     """
     columns = numeric_columns(df) if columns is None else list(columns)
     long = _long_values(df, columns, "double")
@@ -162,7 +151,8 @@ def describe_numeric(
         stats = long.groupBy("column_name").agg(*base, sketch.alias("_q"))
         stats = stats.select("*", *[F.col("_q")[i].alias(n) for i, n in enumerate(q)]).drop("_q")
     else:
-        stats = long.groupBy("column_name").agg(*base).join(exact_quantiles(long), "column_name", "left")
+        stats = materialize(long.groupBy("column_name").agg(*base, _bracket_sketch(accuracy).alias("_ends")))
+        stats = stats.join(exact_quantiles(long, stats, accuracy), "column_name", "left")
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     out = names.join(stats, "column_name", "left")
     return out.select(

@@ -11,8 +11,9 @@ before it in its group:
 1. Approximate quantiles of the sort key cut a group into value ranges
    ("buckets"). Equal keys always share a bucket, so the counts stay exact;
    the quantiles only balance the work. A whole-table rank cuts all distinct
-   values into :data:`GLOBAL_BUCKETS` ranges; numbering within groups cuts
-   only the groups larger than :data:`HOT_GROUP_ROWS`.
+   values into :data:`GLOBAL_BUCKETS` ranges. Numbering within groups
+   (:func:`number_within`) sorts all groups into common ranges instead, which
+   may part equal values too.
 2. A window partitioned by (group, bucket) counts the rows before each row
    inside its bucket. No window partition holds more than about
    ``1 / buckets`` of a split group.
@@ -31,6 +32,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kirana.session import materialize
+
 #: Buckets when ranking a whole table (one group): each window task holds
 #: about 1/128 of the distinct values.
 GLOBAL_BUCKETS = 128
@@ -38,13 +41,6 @@ GLOBAL_BUCKETS = 128
 #: Buckets per group when counting rows within groups.
 GROUP_BUCKETS = 32
 
-#: Groups with more rows than this are split into :data:`HOT_BUCKETS` value
-#: ranges when numbering; smaller groups stay whole (one window partition).
-HOT_GROUP_ROWS = 200_000
-
-#: Value ranges a hot group is split into.
-HOT_BUCKETS = 64
-
 #: Accuracy of the quantile sketch that places bucket bounds.
 SKETCH_ACCURACY = 10000
 
@@ -112,8 +108,8 @@ def rows_before(
 
     # A whole-table count (or a few groups) has one offset per bucket and
     # group: a bounded table.
-    split = F.lit(True) if few_groups or not group_cols else None
-    return _count_before(tagged, group_cols, order_cols, weight, split).withColumnRenamed("_before", out)
+    few_offsets = few_groups or not group_cols
+    return _count_before(tagged, group_cols, order_cols, weight, few_offsets).withColumnRenamed("_before", out)
 
 
 def rank_desc(
@@ -150,8 +146,7 @@ def number_within(
     sort_value: str,
     tie_col: str,
     number_col: str,
-    hot_rows: int = HOT_GROUP_ROWS,
-    hot_buckets: int = HOT_BUCKETS,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Number the rows of each group 1, 2, 3... by ``sort_value`` descending
     (NULLs last), then ``tie_col`` ascending (SQL ``ROW_NUMBER``).
@@ -160,73 +155,46 @@ def number_within(
     in all of them are interchangeable, so they are collapsed into one row
     with a count and expanded again with consecutive numbers.
 
-    Groups holding more than ``hot_rows`` distinct rows are cut into
-    ``hot_buckets`` value ranges at approximate quantiles computed for those
-    groups only. Other groups are numbered whole, so no window partition
-    holds more than about ``hot_rows`` rows, or ``1 / hot_buckets`` of a hot
-    group.
+    All groups are sorted together into ranges of about equal size
+    (``ranges``, by default the session's shuffle width) over the group, the
+    value and the tie column. A large group spans several ranges, also when
+    all its values are equal, and starts in each one at the number of rows it
+    has in earlier ranges. As the ranges follow one another, each holds at most
+    one group that began before it, so that table has no more rows than ranges.
     """
     group_cols = list(group_cols)
     cols = [*group_cols, sort_value, tie_col]
     collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    value = F.col(sort_value)
-    key = F.when(value.isNull(), F.lit(float("inf"))).otherwise(-value.cast("double"))
-    collapsed = collapsed.withColumn("_key", key)
-
-    order = [value.desc_nulls_last(), F.col(tie_col).asc_nulls_first()]
-    if not group_cols:
-        before = rows_before(collapsed, [], "_key", order, "_n", GLOBAL_BUCKETS)
-    else:
-        sizes = collapsed.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
-        hot = sizes.where(F.col("_rows") > hot_rows).drop("_rows")
-        fractions = [i / hot_buckets for i in range(1, hot_buckets)]
-        sketch = F.percentile_approx("_key", fractions, SKETCH_ACCURACY).alias("_bounds")
-        bounds = null_safe_join(collapsed, hot, group_cols, "left_semi").groupBy(*group_cols).agg(sketch)
-        # One row per hot group. Adaptive execution broadcasts it when it is
-        # small; otherwise its skew-join handling splits a hot group's rows
-        # over several tasks.
-        tagged = null_safe_join(collapsed, bounds, group_cols, "left")
-        bucket = F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_key"))), F.lit(0))
-        tagged = tagged.withColumn("_hot", F.col("_bounds").isNotNull())
-        tagged = tagged.withColumn("_bucket", bucket.cast("long")).drop("_bounds")
-        before = _count_before(tagged, group_cols, order, "_n", F.col("_hot"), broadcast_offsets=False)
-        before = before.drop("_hot")
+    within = [F.col(sort_value).desc_nulls_last(), F.col(tie_col).asc_nulls_first()]
+    by = [*[F.col(c).asc_nulls_first() for c in group_cols], *within]
+    sliced = collapsed.repartitionByRange(ranges, *by) if ranges else collapsed.repartitionByRange(*by)
+    # The ranges' bounds are drawn from a sample, so the split is stored and never drawn again.
+    sliced = materialize(sliced.withColumn("_bucket", F.spark_partition_id().cast("long")))
+    before = _count_before(sliced, group_cols, within, "_n", few_offsets=True)
     numbers = F.explode(F.sequence(F.col("_before") + 1, F.col("_before") + F.col("_n")))
     return before.select(*cols, numbers.alias(number_col))
 
 
 def _count_before(
-    tagged: DataFrame,
-    group_cols: list[str],
-    order_cols: Sequence[Column | str],
-    weight: str,
-    split: Column | None = None,
-    broadcast_offsets: bool = True,
+    tagged: DataFrame, group_cols: list[str], order_cols: Sequence[Column | str], weight: str, few_offsets: bool
 ) -> DataFrame:
     """``_before`` for rows already tagged with a ``_bucket`` that never
     decreases along ``order_cols`` within a group.
 
-    With ``split`` (true for the rows of groups cut into several buckets),
-    offsets are only computed for those groups and other rows get none.
-    ``broadcast_offsets`` marks the offsets (split groups x buckets rows)
-    for broadcast: callers set it only when that number is a constant
-    (whole-table counts, one group per column); otherwise adaptive
-    execution decides after measuring them.
+    A bucket's offset is what its group has in earlier buckets. ``few_offsets``
+    broadcasts them: callers set it only when the number of offsets above 0 is
+    bounded; otherwise adaptive execution decides after measuring them.
     """
     inside = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
     inside = inside.rowsBetween(Window.unboundedPreceding, -1)
-    tagged = tagged.withColumn("_in_bucket", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
-    source = tagged if split is None else tagged.where(split)
-    per_bucket = source.groupBy(*group_cols, "_bucket").agg(F.sum(weight).alias("_rows"))
+    counted = tagged.withColumn("_in_bucket", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+    per_bucket = tagged.groupBy(*group_cols, "_bucket").agg(F.sum(weight).alias("_rows"))
     earlier = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        *group_cols, "_bucket", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_earlier")
+    offsets = per_bucket.select(*group_cols, "_bucket", F.sum("_rows").over(earlier).alias("_earlier"))
+    offsets = offsets.where("_earlier > 0")
+    joined = null_safe_join(
+        counted, F.broadcast(offsets) if few_offsets else offsets, [*group_cols, "_bucket"], "left"
     )
-    if split is None:
-        joined = null_safe_join(tagged, offsets, [*group_cols, "_bucket"])
-    else:
-        small = F.broadcast(offsets) if broadcast_offsets else offsets
-        joined = null_safe_join(tagged, small, [*group_cols, "_bucket"], "left")
     earlier_rows = F.coalesce(F.col("_earlier"), F.lit(0))
     return joined.withColumn("_before", (F.col("_in_bucket") + earlier_rows).cast("long")).drop(
         "_bucket", "_in_bucket", "_earlier"

@@ -1,7 +1,8 @@
 -- The sales report, in Spark SQL. {sales} holds the store lines as loaded,
 -- {order_lines} one row for each row_id, and {customers}, {orders} and
--- {products} the records extracted from them. A "-- name:" line begins each
--- statement. Amounts are summed as decimals, so sums do not depend on order.
+-- {products} the records extracted from them. {ranked_customers} ranks the
+-- customer names by revenue, and {numbered_lines} numbers each name's lines from
+-- the largest amount down. A "-- name:" line begins each statement. Amounts are summed as decimals, so sums do not depend on order.
 
 -- name: loaded_rows
 SELECT stack(4,
@@ -54,3 +55,28 @@ SELECT customer_id, customer_name, double(sum(CAST(sales AS DECIMAL(18, 4)))) AS
        count(DISTINCT order_id) AS orders, count(DISTINCT order_id) = 1 AS ordered_once
 FROM {order_lines}
 GROUP BY customer_id, customer_name;
+
+-- name: customer_ranks
+SELECT Sales_Rank AS place, customer_name, Total_Sales AS revenue, Sales_Rank <= 3 AS is_leading
+FROM {ranked_customers};
+
+-- name: lines_by_size
+SELECT customer_name, Order_Number AS place, order_id, sales
+FROM {numbered_lines};
+
+-- name: smallest_customers
+SELECT customer_name, Total_Sales AS revenue
+FROM {ranked_customers}
+ORDER BY revenue NULLS FIRST, customer_name
+LIMIT 5;
+
+-- A customer has a record for each address and spelling. Joined to them, its
+-- lines count once for each record; "revenue" counts them once.
+-- name: revenue_through_records
+WITH sold AS (
+    SELECT customer_id, sum(CAST(sales AS DECIMAL(18, 4))) AS revenue FROM {order_lines} GROUP BY customer_id
+), named AS (
+    SELECT customer_id, customer_name, count(*) AS records FROM {customers} GROUP BY customer_id, customer_name
+)
+SELECT customer_id, customer_name, records, double(revenue) AS revenue, double(revenue * records) AS joined_revenue
+FROM named JOIN sold USING (customer_id);

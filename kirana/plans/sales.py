@@ -8,12 +8,14 @@ over a view named ``store_lines``; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kirana.functions.money import exact_amount
 from kirana.operators import baskets, cohorts, reports
 from kirana.operators import customers as cust
-from kirana.operators.lines import order_lines_where
+from kirana.operators.aggregates import exceeds_mean
+from kirana.operators.lines import order_lines_of, order_lines_where
 from kirana.operators.ranking import GLOBAL_BUCKETS, rank_desc
 from kirana.plans._common import LINES_CTE, ORDER_DAY, lines
 from kirana.sources.tables import store_lines
@@ -191,8 +193,14 @@ FILTER_SALES_ABOVE_SQL = f"WITH {LINES_CTE} SELECT * FROM lines WHERE sales > 10
 
 
 def lines_above_average(spark: SparkSession, folder: str) -> DataFrame:
-    """Order lines above the mean line amount."""
-    return reports.lines_above_average(lines(spark, folder), lines(spark, folder, "sales"))
+    """Order lines above the mean line amount; the mean takes a narrow pass,
+    and only landed rows above it are then read in full."""
+    amounts = lines(spark, folder, "sales")
+
+    def above(column) -> Column:
+        return exceeds_mean(exact_amount(column("sales")), amounts, exact_amount("sales"))
+
+    return order_lines_where(store_lines(spark, folder), above, ["sales"])
 
 
 LINES_ABOVE_AVERAGE_SQL = f"""
@@ -203,7 +211,8 @@ SELECT * FROM lines WHERE CAST(sales AS DECIMAL(18,4)) > (SELECT AVG(CAST(sales
 
 def top_line_per_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Every line equal to its customer's largest line amount, ties kept."""
-    return reports.top_line_per_customer(lines(spark, folder))
+    narrow = lines(spark, folder, "row_id", "customer_id", "sales")
+    return order_lines_of(store_lines(spark, folder), reports.top_line_per_customer(narrow))
 
 
 TOP_LINE_PER_CUSTOMER_SQL = f"""

@@ -335,13 +335,19 @@ def stack_results(results: dict[str, DataFrame]) -> DataFrame:
 
 
 def sales_sql_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the sales table, the deduplicated order-line table and the
-    entity tables (in the working database), run the analyst's statements
-    over them and return every result row, tagged with its statement. Statements read the stored
-    tables, so the copies of a line are collapsed once, not per statement."""
-    sales = sales_table_load(spark, folder, WORK_DATABASE)
+    """Load the deduplicated order-line table and the entity tables (in the
+    working database), run the analyst's statements over them and return every
+    result row, tagged with its statement. Statements read the stored tables,
+    so the copies of a line are collapsed once, not per statement. Ranks and
+    line numbers are prepared for them, as a window over all customers would
+    be one task."""
     deduplicated = store_lines_dedup(spark, folder, WORK_DATABASE).drop(*LANDING_COLUMNS)
-    inputs = {"sales": sales, "order_lines": deduplicated}
+    inputs = {
+        "sales": store_lines(spark, folder),
+        "order_lines": deduplicated,
+        "ranked_customers": cust.ranked_customers(deduplicated),
+        "numbered_lines": cust.number_customer_lines(deduplicated),
+    }
     for entity in ("customers", "orders", "products"):
         inputs[entity] = _store_entity(spark, folder, entity, WORK_DATABASE)
     return stack_results(run_sql_report(spark, analyst_statements(), inputs))

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from kirana.functions.prices import DECIMAL_NUMBER
 
@@ -125,14 +125,13 @@ def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
     return df.select(*out)
 
 
-def read_csv(spark: SparkSession, path: str, encoding: str = "utf-8", multiline: bool = False) -> DataFrame:
-    """Read CSV files with a header into a typed table.
+#: Text of a record whose number of fields differs from the header's.
+BAD_RECORD = "_bad_record"
 
-    Every field is read as text, missing-value tokens become NULL, and the
-    column types are inferred over all files. ``multiline=True`` is needed
-    when quoted fields hold line breaks; it makes each file one task.
-    """
-    raw = (
+
+def _read_records(spark: SparkSession, path: str, encoding: str, multiline: bool) -> DataFrame:
+    """Every record as text fields, with BAD_RECORD set where their number is wrong."""
+    reader = (
         spark.read.option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
@@ -141,7 +140,43 @@ def read_csv(spark: SparkSession, path: str, encoding: str = "utf-8", multiline:
         .option("inferSchema", "false")
         .option("nullValue", NO_TEXT)
         .option("emptyValue", "")
-        .csv(path)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", BAD_RECORD)
+        # Fields can only be counted if all of them are parsed.
+        .option("columnPruning", "false")
     )
-    cleaned = raw.select(*[null_tokens_to_null(F.col(f"`{c}`")).alias(c) for c in raw.columns])
+    header = reader.csv(path).schema
+    records = reader.schema(StructType([*header.fields, StructField(BAD_RECORD, StringType())])).csv(path)
+    # Always true. Spark refuses queries that need BAD_RECORD alone, such as a count, so each one needs a field too.
+    return records.where(F.coalesce(F.length(records[0]) >= 0, F.lit(True)))
+
+
+def read_csv(spark: SparkSession, path: str, encoding: str = "utf-8", multiline: bool = False) -> DataFrame:
+    """Read CSV files with a header into a typed table.
+
+    Every field is read as text, missing-value tokens become NULL, and the
+    column types are inferred over all files. ``multiline=True`` is needed
+    when quoted fields hold line breaks; it makes each file one task.
+
+    Records with more or fewer fields than the header are left out, not cut or
+    padded; :func:`csv_record_report` counts them and :func:`bad_csv_records`
+    returns them.
+    """
+    records = _read_records(spark, path, encoding, multiline)
+    good = records.where(F.col(BAD_RECORD).isNull()).drop(BAD_RECORD)
+    cleaned = good.select(*[null_tokens_to_null(F.col(f"`{c}`")).alias(c) for c in good.columns])
     return apply_types(cleaned, infer_types(cleaned))
+
+
+def bad_csv_records(spark: SparkSession, path: str, encoding: str = "utf-8", multiline: bool = False) -> DataFrame:
+    """``file`` and ``record`` (its text) of each record that :func:`read_csv` leaves out."""
+    records = _read_records(spark, path, encoding, multiline).withColumn("file", F.input_file_name())
+    return records.where(F.col(BAD_RECORD).isNotNull()).select("file", F.col(BAD_RECORD).alias("record"))
+
+
+def csv_record_report(spark: SparkSession, path: str, encoding: str = "utf-8", multiline: bool = False) -> DataFrame:
+    """How many records of each ``file`` :func:`read_csv` reads and leaves out."""
+    records = _read_records(spark, path, encoding, multiline).withColumn("file", F.input_file_name())
+    return records.groupBy("file").agg(
+        F.count_if(F.col(BAD_RECORD).isNull()).alias("read"), F.count(BAD_RECORD).alias("left_out")
+    )

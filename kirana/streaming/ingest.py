@@ -30,6 +30,9 @@ from kirana.operators.lines import earliest_delivery
 #: Row ids per partition folder of the sales table.
 ROW_BLOCK = 1_000_000
 
+#: Tasks that write new lines of one block.
+BLOCK_WRITERS = 4
+
 #: Partition column of the sales table.
 BLOCK_COLUMN = "row_block"
 
@@ -80,7 +83,10 @@ def append_new_lines(batch: DataFrame, table_path: str) -> None:
                 .where(F.col("row_id").between(span["lo"], span["hi"]))
             )
             new_lines = earliest.join(stored.select(BLOCK_COLUMN, "row_id"), [BLOCK_COLUMN, "row_id"], "left_anti")
-        new_lines.select(*columns, BLOCK_COLUMN).write.mode("append").partitionBy(BLOCK_COLUMN).parquet(table_path)
+        # A batch adds at most BLOCK_WRITERS files to each block it touches.
+        writer = F.pmod(F.xxhash64("row_id"), F.lit(BLOCK_WRITERS))
+        new_lines = new_lines.select(*columns, BLOCK_COLUMN).repartition(F.col(BLOCK_COLUMN), writer)
+        new_lines.write.mode("append").partitionBy(BLOCK_COLUMN).parquet(table_path)
     finally:
         earliest.unpersist()
 

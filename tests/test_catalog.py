@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import statistics
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,3 +131,13 @@ def test_current_records_fill_gaps_from_older_scrapes(spark):
     assert got == {1: ("", 7, 4, 3), 2: (None, None, 2, 1)}
     first = latest.current_records(seen.where("day(seen) = 2"), "id", "seen", {"name": F.col("name")})
     assert first.where("id = 1").first().name == "a"
+
+
+def test_quartiles_stay_exact_when_only_values_near_them_are_sorted(spark):
+    """With this accuracy, 3,000 rows are enough for narrow margins."""
+    rng = random.Random(3)
+    rows = [(rng.gauss(0, 100), float(rng.randrange(4)), 7.0, None if i % 2 else float(i)) for i in range(3001)]
+    table = spark.createDataFrame(rows, "spread double, few double, same double, gaps double").repartition(5)
+    for row in profiling.describe_numeric(table, accuracy=200).collect():
+        values = [v for v in (r[table.columns.index(row.column_name)] for r in rows) if v is not None]
+        assert [row.q25, row.q50, row.q75] == pytest.approx(statistics.quantiles(values, n=4, method="inclusive"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kirana.operators.cleaning import clean_catalog
 from kirana.plans import catalog, exports
-from kirana.sources.csv import read_csv, read_csv_with_schema, write_csv
+from kirana.sources.csv import bad_csv_records, csv_record_report, read_csv, read_csv_with_schema, write_csv
 from kirana.sources.exports import parse_export
 from kirana.sources.tables import catalog_listings
 from kirana.sources.warehouse import check_load, replace_table
@@ -183,3 +183,19 @@ def test_export_records_of_every_kind(spark, monkeypatch):
         ("open.csv", 5, 2, 1, 0, 0, 1, 1),
         ("stray.csv", 7, 5, 3, 1, 1, 0, 0),
     ]
+
+
+def test_records_with_a_wrong_field_count_are_left_out_and_reported(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Invented files: one record is short, one is long, one has a comma inside quotes.
+    for name, text in (("a.csv", 'x,y,z\n1,2,3\n4,5\n6,"7,7",8\n'), ("b.csv", "x,y,z\n1,2,3,4\n")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as file:
+            file.write(text)
+    for multiline in (False, True):
+        df = read_csv(spark, folder, multiline=multiline)
+        assert sorted(tuple(r) for r in df.collect()) == [(1, "2", 3), (6, "7,7", 8)]
+        assert sorted(r.z for r in df.select("z").collect()) == [3, 8]
+        assert df.count() == 2
+        report = csv_record_report(spark, folder, multiline=multiline).collect()
+        assert {(os.path.basename(r.file), r.read, r.left_out) for r in report} == {("a.csv", 2, 1), ("b.csv", 0, 1)}
+        assert sorted(r.record.strip() for r in bad_csv_records(spark, folder, multiline=multiline).collect()) == ["1,2,3,4", "4,5"]

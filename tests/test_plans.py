@@ -45,3 +45,12 @@ def test_filter_reaches_the_scan(spark, sf001):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(region,West)" in plan
+
+
+def test_full_rows_are_filtered_before_they_are_shuffled(spark, sf001):
+    # The broadcast ids, and the amounts above the mean, are applied below the exchange of full-width rows.
+    for job, kept in ((sales.top_line_per_customer, "BroadcastHashJoin"), (sales.lines_above_average, "Filter")):
+        plan = _plan(job(spark, sf001)).splitlines()
+        scan = next(i for i, line in enumerate(plan) if "FileScan" in line and "product_name" in line)
+        exchange = max(i for i, line in enumerate(plan[:scan]) if "Exchange hashpartitioning(row_id" in line)
+        assert any(kept in line for line in plan[exchange:scan])

@@ -36,7 +36,7 @@ def test_rank_desc_equals_plain_rank(spark):
 
 def test_number_within_equals_row_number(spark):
     df = spark.createDataFrame(_values(2, 4000), "id long, g string, v double, o string")
-    got = Counter(tuple(r) for r in number_within(df, ["g"], "v", "o", "n", hot_rows=100, hot_buckets=8).collect())
+    got = Counter(tuple(r) for r in number_within(df, ["g"], "v", "o", "n", ranges=8).collect())
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last(), F.col("o").asc())
     plain = df.select("g", "v", "o", F.row_number().over(w).alias("n"))
     assert got == Counter(tuple(r) for r in plain.collect())
@@ -52,12 +52,21 @@ def test_rows_before_with_fixed_blocks(spark):
     assert got == want
 
 
-def test_hot_group_is_split_across_tasks(spark):
-    df = spark.createDataFrame([("hot", float(i), "o") for i in range(5000)], "g string, v double, o string")
-    numbered = number_within(df, ["g"], "v", "o", "n", hot_rows=1000, hot_buckets=16)
-    assert sorted(r["n"] for r in numbered.collect()) == list(range(1, 5001))
-    plan = numbered._jdf.queryExecution().executedPlan().toString()
-    assert "_bucket" in plan
+def test_a_group_of_equal_values_is_numbered_by_several_tasks(spark):
+    rows = [("hot", 1.0, f"o{i:05}") for i in range(6000)] + [(f"g{i % 50}", float(i), "o") for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, v double, o string")
+    numbered = number_within(df, ["g"], "v", "o", "n", ranges=16)
+    got = {(r.o, r.n) for r in numbered.where("g = 'hot'").collect()}
+    assert got == {(f"o{i:05}", i + 1) for i in range(6000)}
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        tasks = number_within(df, ["g"], "v", "o", "n", ranges=16).where("g = 'hot'").groupBy(F.spark_partition_id())
+        sizes = [r["count"] for r in tasks.count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert sum(sizes) == 6000
+    assert max(sizes) < 3000
 
 
 def test_top_rank_keeps_ties_and_nulls(spark):
@@ -70,17 +79,11 @@ def test_top_rank_keeps_ties_and_nulls(spark):
         assert got == want, k
 
 
-def test_name_with_a_third_of_all_rows_is_spread(spark):
+def test_name_with_a_third_of_all_rows_is_numbered_right(spark):
     rnd = random.Random(5)
     rows = [("hot" if i % 3 == 0 else f"n{i % 97}", float(rnd.randrange(10000)), f"o{i}") for i in range(9000)]
     df = spark.createDataFrame(rows, "g string, v double, o string")
-    numbered = number_within(df, ["g"], "v", "o", "n", hot_rows=500, hot_buckets=16)
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last(), F.col("o").asc())
-    plain = df.select("g", "v", "o", F.row_number().over(w).alias("n"))
-    assert Counter(tuple(r) for r in numbered.collect()) == Counter(tuple(r) for r in plain.collect())
-    # The value ranges of the hot name each hold a small share of its 3000 rows.
-    collapsed = df.groupBy("g", "v", "o").count().where("g = 'hot'")
-    fractions = [i / 16 for i in range(1, 16)]
-    bounds = collapsed.agg(F.percentile_approx(F.col("v") * -1, fractions, 10000)).first()[0]
-    sizes = Counter(sum(1 for b in bounds if b < -r["v"]) for r in collapsed.collect())
-    assert max(sizes.values()) <= 3000 / 16 * 2
+    plain = Counter(tuple(r) for r in df.select("g", "v", "o", F.row_number().over(w).alias("n")).collect())
+    for ranges in (None, 1, 16):
+        assert Counter(tuple(r) for r in number_within(df, ["g"], "v", "o", "n", ranges=ranges).collect()) == plain

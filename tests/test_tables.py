@@ -70,6 +70,13 @@ def test_sales_sql_report_agrees_with_the_jobs(spark, sf0001):
     totals = {(d["customer_id"], d["customer_name"]): d["revenue"] for d in rows["customer_profiles"]}
     expected = sales.customer_totals(spark, sf0001).collect()
     assert totals == {(r["customer_id"], r["customer_name"]): r["Total_Sales"] for r in expected}
+    ranks = {(d["customer_name"], d["revenue"], d["place"]) for d in rows["customer_ranks"]}
+    assert ranks == {tuple(r) for r in sales.rank_customers(spark, sf0001).collect()}
+    numbered = {(d["customer_name"], d["order_id"], d["sales"], d["place"]) for d in rows["lines_by_size"]}
+    assert numbered == {tuple(r) for r in sales.number_customer_lines(spark, sf0001).collect()}
+    joined = {(d["customer_id"], d["customer_name"]): d["joined_revenue"] for d in rows["revenue_through_records"]}
+    stored = spark.table("retail_work.customers").groupBy("customer_id", "customer_name").count()
+    assert {(r.customer_id, r.customer_name) for r in stored.collect()} == set(joined)
 
 
 def test_joining_the_customer_master_keeps_every_line_once(spark, odd):
