@@ -11,6 +11,16 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+#: Ids that are sent to the tasks at most; more are joined by id.
+HELD_IDS = 2_000_000
+
+
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `docs` whose doc_id is in `ids`; a few ids are looked up where the rows lie, not shuffled to."""
+    few = ids.count() <= HELD_IDS
+    return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
+
+
 def sample_by_class(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> dict[object, list[str]]:
     """Texts of at most `rows` documents of each class, drawn by a hash of their ids.
 
