@@ -29,7 +29,6 @@ SAMPLE_ROWS = 400
 SEQUENCE, SEQUENCES = 32, 4000
 BUCKETS = 1 << 16
 BLOCK = 64
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def _buckets(values: np.ndarray, kind: int) -> np.ndarray:
@@ -183,7 +182,7 @@ def label_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
             chances = model.probabilities(words)
             sums = np.concatenate([np.zeros((1, len(names) - 1)), np.cumsum(chances, 0)])
             mean = (sums[words.first[1:]] - sums[words.first[:-1]]) / np.maximum(1, words.counts)[:, None]
-            lettered = np.array([bool(LETTER.search(t or "")) for t in batch["text"].to_pylist()], bool)
+            lettered = np.array([any(map(str.isalpha, t or "")) for t in batch["text"].to_pylist()], bool)
             best = mean.argmax(1) if mean.shape[1] else np.zeros(len(mean), int)
             pick = np.where(lettered & (mean.shape[1] > 0), best, len(names) - 1)
             score = np.where(pick < len(names) - 1, np.clip(mean.max(1, initial=0), 0, 1), 0.0)

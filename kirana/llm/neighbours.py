@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -146,6 +147,7 @@ def _search_shard(graph: pa.Table, queries: pa.Table, k: int) -> pa.Table:
             layers.append(np.full((len(levels), width), -1, np.int32))
             members = np.flatnonzero(levels >= level)
             layers[-1][members] = values[begins[members][:, None] - begins[0] + level * width + np.arange(width)]
+        least = pc.list_element(graph["ids"], 0).to_numpy()
         points, asked, ids = _levelled(vectors), _matrix(queries["vector"]), queries["query_id"].to_numpy()
         for at in range(0, len(asked), 512):
             part = asked[at : at + 512]
@@ -153,7 +155,7 @@ def _search_shard(graph: pa.Table, queries: pa.Table, k: int) -> pa.Table:
             nodes = search_graph(points, levels, layers, lengthened, max(BEAM, 2 * k))
             score = np.where(nodes >= 0, np.einsum("qd,qnd->qn", part, vectors[nodes]), -np.inf)
             # k + 1 different vectors: one of them may be the query's own.
-            top = np.argsort(-score, axis=1, kind="stable")[:, : k + 1]
+            top = np.lexsort((least[nodes], -score))[:, : k + 1]
             r, c = np.nonzero(np.take_along_axis(nodes, top, 1) >= 0)
             found["query_id"].append(ids[at + r])
             found["node"].append(nodes[r, top[r, c]])

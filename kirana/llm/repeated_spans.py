@@ -3,8 +3,8 @@
 A window is `span` consecutive words of a document. Each word covered by a window that
 also starts in a document with a smaller id is removed; the input decides, not what is
 left of it. From every window, winnowing picks an anchor, the last smallest hash of the
-short grams inside; equal windows have equal anchors. Passages around anchors that
-several documents have are dealt out by anchor, so each shard of references meets just
+short grams inside; equal windows have equal anchors. A filter of the anchors that
+several documents have is sent to all tasks, and passages around those are dealt out by anchor, so each shard of references meets just
 the passages that can match it. There, documents stream in the order of their ids past a
 suffix automaton of the passages before them, and its matching statistics show every
 window that occurred earlier.
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,9 @@ from kirana.sources.tables import read_table
 
 SPAN = 13
 GRAM = 5
+#: Size of the filter of shared anchors, which is 32 MB at any size of the corpus. The more anchors
+#: it holds, the more passages without a partner are shuffled; results stay the same.
+FILTER_BITS = 28
 
 
 class SuffixAutomaton:
@@ -123,26 +127,50 @@ def _windows(batch: pa.RecordBatch, span: int) -> tuple[Words, np.ndarray, np.nd
 
 
 def _anchors(docs: DataFrame, span: int) -> DataFrame:
+    """Anchors, and in how many rows of a slice of texts each is."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             _, hashes, row, _, anchors = _windows(batch, span)
             anchors = np.unique(anchors)
             keys = signed(hash_runs(hashes, GRAM)[anchors]) if len(anchors) else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(row[anchors])), pa.array(keys)], ["doc_id", "anchor"])
+            order = np.argsort(keys, kind="stable")
+            keys, row = keys[order], row[anchors[order]]
+            other = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+            rows = np.cumsum(other | np.append(True, row[1:] != row[:-1])[: len(keys)])
+            starts = np.flatnonzero(other)
+            counts = np.diff(rows[starts], append=rows[-1] + 1 if len(rows) else 0)[: len(starts)]
+            yield pa.RecordBatch.from_arrays([pa.array(keys[starts]), pa.array(counts, pa.int32())], ["anchor", "n"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {kind}, anchor long")
+    return docs.mapInArrow(run, "anchor long, n int")
+
+
+class AnchorFilter:
+    """A bitmap of anchors by the lowest FILTER_BITS of their hash."""
+
+    def __init__(self, anchors: DataFrame):
+        place = F.col("anchor").bitwiseAND((1 << FILTER_BITS) - 1) + 1
+        parts = anchors.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
+        # Dealt by part first, so that anchors are shuffled and not half-filled bitmaps.
+        parts = parts.repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).toArrow()
+        self.bits = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8)
+        for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist(), strict=True):
+            self.bits[part - 1] = np.frombuffer(bits, np.uint8)
+
+    def holds(self, anchors: np.ndarray) -> np.ndarray:
+        """Whether each anchor may be among those added; certain only if it is not."""
+        place = anchors & ((1 << FILTER_BITS) - 1)
+        return (self.bits.reshape(-1)[place >> 3] >> (place & 7) & 1).astype(bool)
 
 
-def _passages(docs: DataFrame, span: int) -> DataFrame:
-    """anchor, doc_id, begin and packed words of the windows around each anchor among the row's `shared`."""
+def _passages(docs: DataFrame, span: int, shared: Broadcast[AnchorFilter]) -> DataFrame:
+    """anchor, doc_id, begin and packed words of the windows around each anchor that `shared` may hold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words, hashes, row, starts, anchors = _windows(batch, span)
-            shared = np.unique(batch["shared"].flatten().to_numpy())
             keys = signed(hash_runs(hashes, GRAM)[anchors]) if len(anchors) else np.zeros(0, np.int64)
-            held = np.isin(keys, shared)
+            held = shared.value.holds(keys)
             starts, anchors, keys = starts[held], anchors[held], keys[held]
             edge = np.flatnonzero(np.diff(anchors, prepend=-1))
             begin, end = starts[edge], starts[np.append(edge[1:], len(starts))[: len(edge)] - 1] + span
@@ -220,11 +248,9 @@ def _cut(docs: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
     """doc_id, n_words, n_removed and `kept`, the text that is left, of every row."""
     docs = docs.select("doc_id", "text")
-    anchors = _anchors(docs, span)
-    several = anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = anchors.join(several.filter("first < last").select("anchor"), "anchor")
-    wanted = shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
-    repeats = _repeats(_passages(docs.join(wanted, "doc_id"), span), span)
+    counts = _anchors(docs, span).groupBy("anchor").agg(F.sum("n").alias("n"))
+    shared = docs.sparkSession.sparkContext.broadcast(AnchorFilter(counts.filter("n > 1")))
+    repeats = _repeats(_passages(docs.filter("doc_id is not null"), span, shared), span)
     places = repeats.groupBy("doc_id").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
     return _cut(docs.join(places, "doc_id", "left"))
 
