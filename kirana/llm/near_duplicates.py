@@ -6,10 +6,11 @@ joined first and continue as one. Every set has a sketch of its smallest hashes.
 each of TREES independent trees a set walks down by hashes of its sketch, and the
 path so far chooses which hash comes next, so similar sets tend to stay together.
 
-In every node, all sets are compared with the smallest id; most copies are connected
-by this alone, and pairs that are already connected need no comparison. What is left of small
-nodes is compared exhaustively, and larger ones branch on, at last to full
-comparison. Every link is confirmed on the full sets.
+In every node, all sets are compared with one of them, at first the smallest id, then
+one drawn at random. That connects nearly all copies, and a node whose sets are all
+connected is done. In the others, the sets outside the most common component meet all
+sets of the node, whose intersections are counted in full; nodes of more than NODE_SETS
+branch on first. Links come from full sets alone.
 
 A document with fewer words than a shingle is one shingle. One without words, or
 null, has an empty set and no links. A null doc_id takes no part.
@@ -31,9 +32,13 @@ from kirana.sources.tables import read_table
 
 TREES = 24
 DEPTH = 4
-#: Sets that a node may hold to be compared exhaustively, and how often a larger one branches on.
-NODE_SETS = 64
+#: How often the sets of a node are compared with one of them before all are.
+TURNS = 2
+#: Nodes of more sets than this branch on, at most so often.
+NODE_SETS = 4096
 BRANCHINGS = 3
+#: Shingles that a task compares with as many others at once; a set counts as SET_SHINGLES at least.
+BLOCK_SHINGLES, SET_SHINGLES = 1 << 20, 512
 BUCKETS = 128
 #: Of 128 one-bit hashes, sets of similarity 0.8 differ in 13 on average, and almost never in more than these.
 DIFFERING_BITS = 32
@@ -103,7 +108,7 @@ def _sketched(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _nodes(sets: DataFrame, branches: int, steps: int) -> DataFrame:
-    """node, doc_id and two longs of one-bit hashes: where the sets arrive from `node` (or the roots, if there is none)."""
+    """node, doc_id, n_shingles and two longs of one-bit hashes: where the sets arrive from `node` (or the roots, if there is none)."""
     rooted = "node" in sets.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,13 +121,13 @@ def _nodes(sets: DataFrame, branches: int, steps: int) -> DataFrame:
                 for branch in range(branches):
                     node = walk(sketches, mix(start + np.uint64(branch + 1)), steps)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(signed(node)), batch["doc_id"], pa.array(bits[:, 0].copy()), pa.array(bits[:, 1].copy())],
-                        ["node", "doc_id", "p", "q"],
+                        [pa.array(signed(node)), batch["doc_id"], batch["n_shingles"], *map(pa.array, bits.T.copy())],
+                        ["node", "doc_id", "n_shingles", "p", "q"],
                     )
 
     kind = sets.schema["doc_id"].dataType.simpleString()
-    columns = ["doc_id", "sketch", "node"] if rooted else ["doc_id", "sketch"]
-    return sets.select(*columns).mapInArrow(run, f"node long, doc_id {kind}, p long, q long")
+    columns = ["doc_id", "n_shingles", "sketch", *["node"] * rooted]
+    return sets.select(*columns).mapInArrow(run, f"node long, doc_id {kind}, n_shingles long, p long, q long")
 
 
 def _full_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -145,51 +150,124 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return shared.filter(100 * F.col("both") >= percent * (F.col("sum") - F.col("both"))).select("a", "b")
 
 
+def _unconnected(nodes: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
+    """Rows of the nodes that hold several components, with the node's size `n`, its blocks and a set `l` drawn from it."""
+    rows = nodes.select("node", "doc_id", "n_shingles", "p", "q")
+    if groups:
+        rows = rows.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        rows = rows.withColumn("component", F.coalesce("component", "doc_id"))
+    else:
+        rows = rows.withColumn("component", F.col("doc_id"))
+    draw = F.xxhash64(F.lit(turn), "node", "doc_id") if turn else F.col("doc_id")
+    about = rows.groupBy("node").agg(
+        F.min_by(F.struct("doc_id", "p", "q", "component"), draw).alias("l"),
+        F.count("*").alias("n"),
+        F.ceil(F.sum(F.greatest("n_shingles", F.lit(SET_SHINGLES))) / BLOCK_SHINGLES).alias("blocks"),
+        F.min("component").alias("least"),
+        F.max("component").alias("most"),
+    )
+    return materialize(rows.join(about.filter("least < most").drop("least", "most"), "node"))
+
+
+def _led(rows: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each set with the one drawn from its node, if they may be similar and are not connected."""
+    close = f"bit_count(l.p ^ p) + bit_count(l.q ^ q) <= {DIFFERING_BITS}"
+    return (
+        rows.filter(f"l.component <> component and {close}")
+        .select(F.least("l.doc_id", "doc_id").alias("a"), F.greatest("l.doc_id", "doc_id").alias("b"))
+        .distinct()
+    )
+
+
+def intersections(sets: pa.ListArray, some: np.ndarray) -> np.ndarray:
+    """How many values each of `some` sets shares with every set."""
+    row = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())
+    _, code, count = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    # Values of one set alone are in no intersection.
+    held = count[code] > 1
+    row, code = row[held], (np.cumsum(count > 1) - 1)[code[held]]
+    order = np.argsort(code, kind="stable")
+    row, code = row[order], code[order]
+    both = np.zeros((len(some), len(sets)), np.float32)
+    for at in range(0, int(code[-1]) + 1 if len(code) else 0, 1024):
+        part = slice(*np.searchsorted(code, [at, at + 1024]))
+        has = np.zeros((len(sets), 1024), np.float32)
+        has[row[part], code[part] - at] = 1
+        both += has[some] @ has.T
+    return both
+
+
+def _met(rows: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect whatever is similar within each node, found by comparing full sets.
+
+    A node's sets are dealt into blocks, and every two blocks meet in one task.
+    """
+    sizes = rows.groupBy("node", "component").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("node").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
+    block, other = F.expr("pmod(xxhash64(doc_id), blocks)"), F.explode(F.expr("sequence(0, blocks - 1)"))
+    dealt = (
+        rows.join(main, "node")
+        .select("node", "doc_id", (F.col("component") != F.col("main")).alias("outside"), block.alias("i"), other.alias("j"))
+        .select("node", "doc_id", "outside", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"))
+        .join(full, "doc_id")
+    )
+
+    def run(node: pa.Table) -> pa.Table:
+        node = node.combine_chunks()
+        sets = node["shingles"].combine_chunks()
+        some = np.flatnonzero(node["outside"].to_numpy())
+        sizes = sets.value_lengths().to_numpy().astype(np.int64)
+        both = intersections(sets, some).astype(np.int64)
+        linked = np.zeros((len(sets), len(sets)), bool)
+        linked[some] = 100 * both >= percent * (sizes[some, None] + sizes - both)
+        linked |= linked.T
+        # One link leads to each set from another that was reached before.
+        ends, reached = [], np.zeros(len(sets), bool)
+        for start in some.tolist():
+            waiting = [] if reached[start] else [start]
+            reached[start] = True
+            while waiting:
+                at = waiting.pop()
+                new = np.flatnonzero(linked[at] & ~reached)
+                reached[new] = True
+                waiting += new.tolist()
+                ends += [(at, to) for to in new.tolist()]
+        a, b = np.array(ends, np.int64).reshape(-1, 2).T
+        return pa.table({"a": node["doc_id"].take(pa.array(a)), "b": node["doc_id"].take(pa.array(b))})
+
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return dealt.groupBy("node", "i", "j").applyInArrow(run, f"a {kind}, b {kind}")
+
+
 def duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links lead to, of every document."""
     docs = docs.select("doc_id", "text")
     every = materialize(_sketched(docs, size))
     sets = every.filter("n_shingles > 0 and doc_id is not null")
     first = materialize(sets.groupBy("x", "y").agg(F.min("doc_id").alias("first")))
-    distinct = sets.select("doc_id", "sketch").join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    distinct = sets.select("doc_id", "n_shingles", "sketch").join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
 
     nodes = _nodes(distinct, TREES, DEPTH)
-    leaders = nodes.groupBy("node").agg(F.min_by(F.struct("doc_id", "p", "q"), "doc_id").alias("l"), F.count("*").alias("n"))
-    shared = materialize(nodes.join(leaders.filter("n > 1").select("node", "l"), "node"))
-    close = f"bit_count(l.p ^ p) + bit_count(l.q ^ q) <= {DIFFERING_BITS}"
-    pairs = materialize(
-        shared.filter(F.expr(f"l.doc_id < doc_id and {close}"))
-        .select(F.col("l.doc_id").alias("a"), F.col("doc_id").alias("b"))
-        .distinct()
-    )
+    several = nodes.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = materialize(nodes.join(several.select("node"), "node"))
     members = shared.select("doc_id").distinct()
     full = materialize(_full_sets(docs.join(members, "doc_id", "left_semi"), size))
-    links = materialize(_confirm(pairs, full, percent))
-    groups = connect(links)
 
-    open_nodes = shared.select("node", "doc_id", "p", "q")
+    left, links, groups = shared, None, None
+    for turn in range(TURNS):
+        left = _unconnected(left, groups, turn)
+        found = _confirm(_led(left), full, percent)
+        links = materialize(links.union(found) if links else found)
+        groups = connect(links)
+
     for turn in range(BRANCHINGS + 1):
-        grouped = open_nodes.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
-            "component", F.coalesce("component", "doc_id")
-        )
-        sizes = grouped.groupBy("node").agg(
-            F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most")
-        )
-        mixed = materialize(grouped.join(sizes.filter("least < most").select("node", "n"), "node"))
-        small = mixed if turn == BRANCHINGS else mixed.filter(F.col("n") <= NODE_SETS)
-        near = f"""l.doc_id < r.doc_id and l.component <> r.component
-                   and bit_count(l.p ^ r.p) + bit_count(l.q ^ r.q) <= {DIFFERING_BITS}"""
-        pairs = (
-            small.alias("l")
-            .join(small.alias("r"), (F.col("l.node") == F.col("r.node")) & F.expr(near))
-            .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"))
-            .distinct()
-        )
-        links = materialize(links.union(_confirm(pairs, full, percent)))
-        large = mixed.filter(F.col("n") > NODE_SETS).select("node", "doc_id")
+        left = _unconnected(left, groups, TURNS + turn)
+        small = left if turn == BRANCHINGS else left.filter(F.col("n") <= NODE_SETS)
+        links = materialize(links.union(_met(small, full, percent)))
+        large = left.filter(F.col("n") > NODE_SETS).select("node", "doc_id")
         if turn == BRANCHINGS or large.isEmpty():
             break
-        open_nodes = materialize(_nodes(large.join(distinct, "doc_id"), 2, 2))
+        left = materialize(_nodes(large.join(distinct, "doc_id"), 2, 2))
 
     groups = connect(links)
     named = first.join(groups, first["first"] == groups["id"], "left").select(
