@@ -4,10 +4,10 @@ A window is `span` consecutive words of a document. Each word covered by a windo
 also starts in a document with a smaller id is removed; the input decides, not what is
 left of it. From every window, winnowing picks an anchor, the last smallest hash of the
 short grams inside; equal windows have equal anchors. A filter of the anchors that
-several documents have is sent to all tasks, and passages around those are dealt out by anchor, so each shard of references meets just
-the passages that can match it. There, documents stream in the order of their ids past a
-suffix automaton of the passages before them, and its matching statistics show every
-window that occurred earlier.
+several documents have is sent to all tasks, and passages around those are dealt out by
+anchor, so each shard of references meets just the passages that can match it. There,
+documents stream in the order of their ids past a suffix automaton of the passages before
+them, and its matching statistics show every window that occurred earlier.
 
 Words are separated by ASCII white space and kept as they are. Null and empty texts
 have no words. Rows with a repeated id count as one document each, none earlier than
