@@ -180,7 +180,7 @@ def _led(rows: DataFrame) -> DataFrame:
 
 
 def intersections(sets: pa.ListArray, some: np.ndarray) -> np.ndarray:
-    """How many values each of `some` sets shares with every set."""
+    """How many values each of `some` sets shares with every other set; a set's count with itself means nothing."""
     row = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())
     _, code, count = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
     # Values of one set alone are in no intersection.

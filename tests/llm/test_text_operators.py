@@ -7,6 +7,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,6 +94,36 @@ def test_near_duplicates_match_all_pairs(docs, none, texts):
     assert near_duplicates.duplicate_groups(none).count() == 0
 
 
+def test_near_duplicates_are_linked_across_the_blocks_of_a_node(spark, monkeypatch):
+    # Made-up copies of one text with 1 to 12 of 150 words changed: some are similar enough to others, some are not.
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 8 * near_duplicates.SET_SHINGLES)
+    base, rng, rows = invented_words(7, 150), random.Random(7), []
+    for i in range(40):
+        words = list(base)
+        for at in rng.sample(range(150), 1 + i % 12):
+            words[at] = f"new{i}x{at}"
+        rows.append((i, " ".join(words)))
+    sets = {i: set(zip(t.split(), t.split()[1:], strict=False)) for i, t in rows}
+    group = {i: i for i in sets}
+    for a, b in combinations(sets, 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            old, new = max(group[a], group[b]), min(group[a], group[b])
+            group = {i: new if g == old else g for i, g in group.items()}
+    assert 1 < len(set(group.values())) < 40
+    got = near_duplicates.duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), size=2)
+    assert {r.doc_id: r.component_id for r in got.collect()} == group
+
+
+def test_intersections_are_counted_in_full():
+    # More shared values than are counted at once.
+    sets = [range(3000), range(1500, 4000), [], [7], range(5000, 5010)]
+    some = np.array([1, 2, 3])
+    both = near_duplicates.intersections(pa.array([list(s) for s in sets], pa.list_(pa.int64())), some)
+    for row, one in enumerate(some):
+        for other in set(range(len(sets))) - {one}:
+            assert both[row, other] == len(set(sets[one]) & set(sets[other]))
+
+
 def test_contamination_finds_short_and_long_items(spark, docs, none, texts):
     shouted = re.sub("[a-z]", lambda letter: letter[0].upper(), texts[3]).split()
     items = [(1, " ".join(shouted[5:30])), (2, "One!"), (3, None), (4, ""), (5, "one")]
