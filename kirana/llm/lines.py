@@ -8,27 +8,39 @@ stays. A character of a script written without spaces counts as a word.
 
 Candidates are lines with a common part that the edits left alone:
 
-- Where one edit is allowed, lines equal but for the word at one place. This finds all.
-- Where d > 1 edits are allowed, the words are dealt by hash into 2 d + 1 classes. An
-  edit changes two classes at most, so near copies agree in one class at least. Classes
-  of fewer than CLASS_WORDS words, or of one word repeated, are in too many lines to
-  tell copies by and are not used, which can miss a few of the pairs with the most edits.
+- Where one edit is allowed, lines equal but for one of QUARTERS stretches, in which the
+  edit lies. This finds all.
+- Where more are allowed, lines with one of PASSAGES short passages in common. They begin
+  before the words with the largest codes, so near copies choose the same ones, and a
+  tenth of the words changed leaves most of them whole. This can miss a few of the pairs
+  with the most edits. Passages of one word repeated are in too many lines to tell copies
+  by and are not used.
+
+Words are only kept for candidates; all other lines are known by hashes.
 
 A null text stays null. A document that loses every line stays with an empty text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.llm.components import connect
+from kirana.operators.lines import BROADCAST_IDS
 from kirana.session import materialize
 from kirana.sources.tables import read_table
 
 MIN_WORDS = 5
-CLASS_WORDS = 3
-UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+QUARTERS = 4
+PASSAGES = 6
+#: Copies of a line beyond which only the first is searched for parts; such lines are few enough to broadcast.
+COMMON = 1000
+#: Only letters from Thai on are looked up by script, which takes long.
+UNSPACED = (
+    r"([\x{E00}-\x{10FFFF}&&"
+    r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]])"
+)
 #: Words are compared by codes from -CODES to CODES - 1, which two different words share once in 51,200 times.
 CODES = 25600
 
@@ -39,47 +51,55 @@ def split_lines(docs: DataFrame) -> DataFrame:
     return lines.filter(F.col("content").rlike(r"\S"))
 
 
-def coded_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """key, word codes and their number `size` of the distinct lines long enough for near copies."""
-    words = F.array_remove(F.split(F.regexp_replace("content", UNSPACED, " $1 "), " "), "")
-    codes = F.transform(words, lambda word: (F.pmod(F.xxhash64(word), F.lit(2 * CODES)) - CODES).cast("smallint"))
-    lines = split_lines(docs).select("doc_id", "line", codes.alias("codes")).filter(F.size("codes") >= MIN_WORDS)
-    places = distinct.select("key", "first.doc_id", "first.line")
-    return lines.join(places, ["doc_id", "line"]).select("key", "codes", F.size("codes").alias("size"))
-
-
-def _edits(size: str) -> str:
-    """SQL for the edits allowed where the longer line has `size` words, rounded up to three binary digits."""
-    exact = f"greatest(1, {size} div 10)"
-    step = f"shiftleft(1, greatest(0, int(log2({exact})) - 2))"
-    return f"int(({exact} + {step} - 1) div {step} * {step})"
-
-
-def common_parts(coded: DataFrame) -> DataFrame:
-    """key, size and `part` for each part of a line that a near copy may have too."""
-    # With the word at place i left out, or as what is left of a line with one word more there.
-    without = "transform(sequence(1, size), i -> xxhash64(i, slice(codes, 1, i - 1), slice(codes, i + 1, size)))"
-    within = "transform(sequence(1, size + 1), i -> xxhash64(i, slice(codes, 1, i - 1), slice(codes, i, size)))"
-    short = coded.filter("size < 20").select("key", "size", F.explode(F.expr(f"concat({without}, {within})")).alias("part"))
-    # A line is dealt for its own size and for that of the longest line it may be a near copy of.
-    edits = F.expr(f"array_distinct(array({_edits('size')}, {_edits('(10 * size div 9)')}))")
-    dealt = coded.filter("size >= 18").repartition("key").select("key", "size", "codes", F.explode(edits).alias("edits"))
-    dealt = dealt.filter("edits > 1").select("key", "size", "edits", F.explode("codes").alias("code"))
-    classes = dealt.groupBy("key", "size", "edits", F.expr("pmod(int(code), 2 * edits + 1)").alias("class")).agg(
-        F.count("*").alias("n"),
-        F.bit_xor(F.xxhash64("code")).alias("words"),
-        (F.min("code") < F.max("code")).alias("mixed"),
-    )
-    long = classes.filter(F.col("mixed") & (F.col("n") >= CLASS_WORDS))
-    return short.union(long.select("key", "size", F.xxhash64("edits", "class", "n", "words").alias("part")))
+def word_codes(content: str) -> Column:
+    """A code for each word of a line."""
+    spaced = F.regexp_replace(content, UNSPACED, " $1 ")
+    spaced = F.when(F.octet_length(content) > F.length(content), spaced).otherwise(F.col(content))
+    words = F.array_remove(F.split(spaced, " "), "")
+    return F.transform(words, lambda word: (F.pmod(F.xxhash64(word), F.lit(2 * CODES)) - CODES).cast("smallint"))
 
 
-def _confirmed(pairs: DataFrame, coded: DataFrame) -> DataFrame:
+def common_parts(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """part, key and size of the lines for each part that a near copy may have too, once for each line."""
+    common = distinct.filter(F.col("n") > COMMON).select("key", "first")
+    lines = split_lines(docs).withColumn("key", F.xxhash64("content")).join(F.broadcast(common), "key", "left")
+    lines = lines.filter(F.col("first").isNull() | (F.col("first") == F.struct("doc_id", "line")))
+    coded = lines.select("key", word_codes("content").alias("codes")).withColumns(
+        {"size": F.size("codes"), "ring": F.expr("concat(slice(codes, -1, 1), codes, slice(codes, 1, 2))")}
+    )
+
+    # All but the q-th stretch of a line of n words, or of one that has one word more there.
+    part = f"""xxhash64({{n}}, q, slice(codes, 1, {{n}} * q div {QUARTERS}),
+                        slice(codes, {{n}} * (q + 1) div {QUARTERS} + 1 + size - {{n}}, size))"""
+    stretches = f"transform(sequence(0, {QUARTERS - 1}), q -> {{}})"
+    short = f"concat({stretches.format(part.format(n='size'))}, {stretches.format(part.format(n='(size - 1)'))})"
+    # Each passage has the word before the chosen one, unless that is the same, and the two after it; ends meet.
+    chosen = f"slice(sort_array(array_distinct(codes), false), 1, {PASSAGES})"
+    places = f"transform({chosen}, code -> int(array_position(codes, code)))"
+    passage = "if(ring[p - 1] = ring[p], null, xxhash64(ring[p - 1], ring[p], ring[p + 1], ring[p + 2]))"
+    long = f"transform({places}, p -> {passage})"
+    # Lines of 18 and 19 words may be near copies of lines that are allowed two edits.
+    parts = f"""case when size < {MIN_WORDS} then null when size < 18 then {short}
+                     when size < 20 then concat({short}, {long}) else {long} end"""
+    found = coded.select("key", "size", F.explode(F.expr(parts)).alias("part")).filter("part is not null")
+    return found.repartition("part").groupBy("part", "key").agg(F.first("size").alias("size"))
+
+
+def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """key and `content`, one character for each word, of the lines at `places`."""
+    # So the edit distance counts words, and long lines stay cheap.
+    text = F.expr(f"decode(unhex(array_join(transform(codes, c -> hex({4096 + CODES} + c)), '')), 'UTF-16BE')")
+    lines, few = split_lines(docs), places.count() <= BROADCAST_IDS
+    if few:
+        lines = lines.join(F.broadcast(places), ["doc_id", "line"], "left_semi")
+    coded = lines.select("doc_id", "line", F.xxhash64("content").alias("key"), word_codes("content").alias("codes"))
+    if not few:
+        coded = coded.join(places, ["doc_id", "line"], "left_semi")
+    return materialize(coded.select("key", text.alias("content")))
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of keys whose lines are near copies."""
-    # One character for each word, so the edit distance counts words and long lines stay cheap.
-    text = f"decode(unhex(array_join(transform(codes, c -> hex({4096 + CODES} + c)), '')), 'UTF-16BE')"
-    ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    texts = materialize(coded.join(ends, "key").select("key", F.expr(text).alias("content")))
     both = pairs.join(texts.select(F.col("key").alias("a"), F.col("content").alias("one")), "a").join(
         texts.select(F.col("key").alias("b"), F.col("content").alias("other")), "b"
     )
@@ -87,23 +107,25 @@ def _confirmed(pairs: DataFrame, coded: DataFrame) -> DataFrame:
     return both.filter(F.expr(f"levenshtein(one, other, {most}) >= 0")).select("a", "b")
 
 
-def connected_lines(coded: DataFrame) -> DataFrame:
+def connected_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """id and component of the keys of lines that are nearly equal to others, over any number of steps.
 
     Lines that share a part are first compared with one of them, drawn anew for each
     part, which connects most copies. Then only lines outside the most common component
     of their part are compared with the others, so a large group never meets itself.
     """
-    parts = common_parts(coded).repartition("part")
+    parts = common_parts(docs, distinct)
     draw = F.xxhash64("part", "key")
     leaders = parts.groupBy("part").agg(
         F.count("*").alias("n"), F.min_by("key", draw).alias("leader"), F.min_by("size", draw).alias("leader_size")
     )
     shared = materialize(parts.join(leaders.filter("n > 1").drop("n"), "part"))
+    places = distinct.join(shared.select("key").distinct(), "key", "left_semi").select("first.*")
+    texts = _texts(docs, materialize(places))
     close = "abs({0} - {1}) <= greatest(1, greatest({0}, {1}) div 10)"
     led = shared.filter("key <> leader").filter(close.format("size", "leader_size"))
     led = materialize(led.select(F.least("leader", "key").alias("a"), F.greatest("leader", "key").alias("b")).distinct())
-    groups = connect(_confirmed(led, coded))
+    groups = connect(_confirmed(led, texts))
 
     members = shared.join(groups, shared["key"] == groups["id"], "left").select(
         "part", "key", "size", F.coalesce("component", "key").alias("component")
@@ -117,7 +139,7 @@ def connected_lines(coded: DataFrame) -> DataFrame:
     pairs = others.alias("l").join(members.alias("r"), (F.col("l.part") == F.col("r.part")) & near)
     pairs = pairs.select(F.least("l.key", "r.key").alias("a"), F.greatest("l.key", "r.key").alias("b")).distinct()
     pairs = materialize(pairs.join(led, ["a", "b"], "left_anti"))
-    return connect(_confirmed(pairs, coded).union(groups.select("id", "component")))
+    return connect(_confirmed(pairs, texts).union(groups.select("id", "component")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -125,7 +147,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = materialize(split_lines(docs).select("doc_id", "line", F.xxhash64("content").alias("key")))
     place = F.struct("doc_id", "line")
     distinct = materialize(lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n")))
-    groups = connected_lines(materialize(coded_lines(docs, distinct)))
+    groups = connected_lines(docs, distinct)
     grouped = distinct.join(groups, distinct["key"] == groups["id"], "left").select(
         "key", "first", "n", F.coalesce("component", "key").alias("component")
     )

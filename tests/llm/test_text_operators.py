@@ -219,6 +219,23 @@ def test_near_copies_of_lines_are_found_up_to_a_tenth_of_their_words(spark):
     assert {i for i in near if len(rows[i][1].split("\n")[0].split()) < 20} <= found
 
 
+def test_a_line_has_few_parts_however_long_it_is(spark):
+    rows = [(size, " ".join(f"w{i}" for i in range(size))) for size in (4, 5, 17, 19, 20, 60, 900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    distinct = lines.split_lines(docs).select(F.xxhash64("content").alias("key"), F.struct("doc_id", "line").alias("first"), F.lit(1).alias("n"))
+    parts = {r["size"]: r["count"] for r in lines.common_parts(docs, distinct).groupBy("size").count().collect()}
+    assert set(parts) == {5, 17, 19, 20, 60, 900}
+    assert max(parts.values()) <= 14
+
+
+def test_copies_of_a_common_line_are_searched_once(spark, monkeypatch):
+    monkeypatch.setattr(lines, "COMMON", 3)
+    rows = [(i, "one line that many of the documents have\nown line") for i in range(6)]
+    rows.append((6, "one line that most of the documents have"))
+    left = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left == {0: rows[0][1]} | dict.fromkeys(range(1, 7), "")
+
+
 def test_languages_of_mixed_texts():
     """Two invented languages with letters of their own."""
     rng = random.Random(4)
