@@ -7,7 +7,7 @@ import datetime as dt
 import os
 import tempfile
 
-from conftest import STORE_SCHEMA, store_row
+from conftest import STORE_SCHEMA, store_row, store_table
 from kirana.streaming import ingest, quality, totals
 
 
@@ -157,3 +157,11 @@ def test_quality_report_counts_an_order_once_its_second_line_lands(spark):
     assert report("d2", second) == (7, 5, 2, 1, 0, 0, 2, 0)
     # A third line of O1 adds no order.
     assert report("d3", [line(6, "O1", hours=20, product_name=None)]) == (8, 6, 2, 1, 1, 0, 2, 0)
+
+
+def test_a_batch_is_shuffled_once(spark):
+    batch = store_table(spark, [store_row(i, "O1", None, "C1", "Ann", "X", 1.0) for i in (1, 2)])
+    stored = batch.where("row_id = 1").selectExpr("row_id", "0L AS row_block")
+    added = ingest.new_lines(batch, stored)
+    assert [r.row_id for r in added.collect()] == [2]
+    assert ingest.new_lines(batch, stored)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
