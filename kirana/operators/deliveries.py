@@ -1,9 +1,9 @@
 """Reconciling landing files: what each file brought, what was new, and which
 redeliveries changed a line.
 
-Only order lines that landed more than once are compared column by column.
-They are found from three narrow columns, so the full-width rows of all other
-lines are never shuffled once Spark's runtime filter has the few row ids.
+Only order lines that landed with different values are compared column by
+column. They are found by a hash of each row, and their few row ids are sent to
+the scan, so the full-width rows of all other lines are never shuffled.
 """
 
 from __future__ import annotations
@@ -11,10 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kirana.operators.lines import LANDING_COLUMNS
+from kirana.operators.lines import BROADCAST_IDS, LANDING_COLUMNS
 from kirana.session import materialize
 
 
+def lines_with_versions(store_lines: DataFrame, compared: list[str]) -> DataFrame:
+    """``row_id`` and first landing of the lines whose rows are not all equal in the ``compared`` columns."""
+    # The hash passes over NULLs, so where they are is hashed too.
+    values = F.xxhash64(*compared, *[F.col(c).isNull() for c in compared]).alias("_values")
+    versions = store_lines.select("row_id", "loaded_at", values).groupBy("row_id")
+    versions = versions.agg(F.min("loaded_at").alias("_first_at"), F.min("_values").alias("_least"), F.max("_values").alias("_most"))
+    return versions.where("_least < _most").select("row_id", "_first_at")
+
+
 def changed_redeliveries(store_lines: DataFrame) -> DataFrame:
     """The landed rows that differ from the earliest delivery of their
     ``row_id``, with the names of the ``changed_columns`` and the ``original``
@@ -24,9 +33,9 @@ def changed_redeliveries(store_lines: DataFrame) -> DataFrame:
     changed row that landed twice appears twice.
     """
     compared = [c for c in store_lines.columns if c != "row_id" and c not in LANDING_COLUMNS]
-    first_at = F.min("loaded_at").alias("_first_at")
-    repeated = store_lines.groupBy("row_id").agg(first_at, F.max("loaded_at").alias("_last_at"))
-    repeated = repeated.where("_last_at > _first_at").drop("_last_at")
+    repeated = materialize(lines_with_versions(store_lines, compared))
+    if repeated.count() <= BROADCAST_IDS:
+        repeated = F.broadcast(repeated)
     landed = materialize(store_lines.join(repeated, "row_id"))
     originals = landed.where("loaded_at = _first_at").groupBy("row_id")
     originals = originals.agg(F.first(F.struct(*compared, *LANDING_COLUMNS)).alias("original"))

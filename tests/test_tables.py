@@ -149,3 +149,15 @@ def test_changed_redeliveries_are_kept_for_review(spark):
     ] * 2
     audit = {r.source_file: tuple(r)[1:] for r in deliveries.file_audit(landed, changed).collect()}
     assert audit == {"a": (2, 2, 2, 0), "b": (4, 3, 1, 1)}
+
+
+def test_only_lines_with_versions_are_compared(spark):
+    t = T0 + dt.timedelta(days=40)
+    rows = [
+        store_row(1, "O1", None, "C1", "Ann", "A", 1.0),
+        store_row(1, "O1", None, "C1", "Ann", "A", 1.0, loaded_at=t),
+        store_row(2, "O2", None, "C1", "same", None, 1.0),
+        store_row(2, "O2", None, "C1", None, "same", 1.0, loaded_at=t),
+    ]
+    found = deliveries.lines_with_versions(store_table(spark, rows), ["customer_name", "city", "sales"])
+    assert [tuple(r) for r in found.collect()] == [(2, T0)]
