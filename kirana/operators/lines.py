@@ -126,3 +126,19 @@ def earliest_delivery(store_lines: DataFrame) -> DataFrame:
         .select("row_id", *[F.col(f"_first.{c}").alias(c) for c in others])
         .select(*store_lines.columns)
     )
+
+
+def earliest_delivery_by_copies(store_lines: DataFrame, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
+    """The rows of :func:`earliest_delivery`, for storing whole tables.
+
+    The ``row_id``s that landed more than once are stored and counted first. Up
+    to ``broadcast_ids`` of them are sent to the scan, and only their rows are
+    shuffled; with more, all rows are.
+    """
+    several = store_lines.groupBy("row_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    ids = materialize(several.select(F.col("row_id").alias("_id")))
+    if ids.count() > broadcast_ids:
+        return earliest_delivery(store_lines)
+    same = F.col("row_id").eqNullSafe(F.col("_id"))
+    once = store_lines.join(F.broadcast(ids), same, "left_anti")
+    return once.unionByName(earliest_delivery(store_lines.join(F.broadcast(ids), same, "left_semi")))

@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from kirana.operators import customers as cust
 from kirana.operators import deliveries, entities, profiling, rules
-from kirana.operators.lines import LANDING_COLUMNS, LINE_COLUMNS, earliest_delivery, order_lines
+from kirana.operators.lines import (
+    LANDING_COLUMNS,
+    LINE_COLUMNS,
+    earliest_delivery,
+    earliest_delivery_by_copies,
+    order_lines,
+)
 from kirana.plans._common import LINES_CTE, ORDER_DAY, lines
 from kirana.session import materialize
 from kirana.sources.tables import RAW_TABLES, read_table, store_lines
@@ -144,7 +150,7 @@ ENTITY_TABLES_REBUILD_SQL = " UNION ALL ".join(
 def store_lines_dedup(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
     """Write the sales table with one row per order line (landing columns
     from the earliest delivery), replacing any earlier one; return it."""
-    return replace_table(earliest_delivery(store_lines(spark, folder)), DEDUPLICATED_TABLE, database)
+    return replace_table(earliest_delivery_by_copies(store_lines(spark, folder)), DEDUPLICATED_TABLE, database)
 
 
 STORE_LINES_DEDUP_SQL = (

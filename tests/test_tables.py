@@ -9,7 +9,7 @@ import pytest
 
 import oracle
 from conftest import T0, store_row, store_table
-from kirana.operators import customers, deliveries, rules
+from kirana.operators import customers, deliveries, lines, rules
 from kirana.plans import sales, tables
 
 JOBS = sorted(n[:-4].lower() for n in dir(tables) if n.endswith("_SQL") and not n.startswith("_"))
@@ -160,4 +160,16 @@ def test_only_lines_with_versions_are_compared(spark):
         store_row(2, "O2", None, "C1", None, "same", 1.0, loaded_at=t),
     ]
     found = deliveries.lines_with_versions(store_table(spark, rows), ["customer_name", "city", "sales"])
-    assert [tuple(r) for r in found.collect()] == [(2, T0)]
+    assert [tuple(r) for r in found.collect()] == [(2, T0 + dt.timedelta(hours=2))]
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_lines_that_landed_once_are_not_shuffled(spark, most):
+    t = T0 + dt.timedelta(days=40)
+    rows = [store_row(i, "O1", None, "C1", "Ann", "A", 1.0) for i in (1, 2, 2, 3, 3)]
+    rows[-2:] = [{**row, "row_id": None} for row in rows[-2:]]
+    landed = store_table(spark, [*rows, store_row(1, "O1", None, "C1", "Ann", "B", 2.0, loaded_at=t)])
+    kept = lines.earliest_delivery_by_copies(landed, most)
+    assert sorted(map(str, kept.collect())) == sorted(map(str, lines.earliest_delivery(landed).collect()))
+    plan = lines.earliest_delivery_by_copies(landed, most)._jdf.queryExecution().optimizedPlan().toString()
+    assert ("LeftAnti" in plan) == (most > 0)
