@@ -23,10 +23,15 @@ A null text stays null. A document that loses every line stays with an empty tex
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.llm.components import connect
+from kirana.llm.words import hash_spans, mix, signed
 from kirana.operators.lines import BROADCAST_IDS
 from kirana.session import materialize
 from kirana.sources.tables import read_table
@@ -43,6 +48,9 @@ UNSPACED = (
 )
 #: Words are compared by codes from -CODES to CODES - 1, which two different words share once in 51,200 times.
 CODES = 25600
+#: Classes of words whose numbers are compared before the words are, and the columns of 64 each.
+ODD_BITS = 256
+ODD = [f"odd{i}" for i in range(ODD_BITS // 64)]
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -59,43 +67,93 @@ def word_codes(content: str) -> Column:
     return F.transform(words, lambda word: (F.pmod(F.xxhash64(word), F.lit(2 * CODES)) - CODES).cast("smallint"))
 
 
+def passages(codes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Line number and hash of the passages of lines whose words begin at `first`."""
+    sizes = np.diff(first)
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    # By line, largest code first, then by place; the first place of each code counts.
+    order = np.sort(line << 48 | (CODES - 1 - codes.astype(np.int64)) << 32 | np.arange(len(codes)))
+    order = order[np.diff(order >> 32, prepend=-1) != 0]
+    line = order >> 48
+    chosen = np.arange(len(line)) - np.searchsorted(line, line) < PASSAGES
+    line, at = line[chosen], (order & 0xFFFFFFFF)[chosen]
+    # Each passage has the word before the chosen one, unless that is the same, and the two after it; ends meet.
+    start, size = first[line], sizes[line]
+    words = [codes[start + (at - start + step) % size] for step in (-1, 0, 1, 2)]
+    packed = np.stack(words, axis=1).astype("<i2").view(np.uint64)[:, 0]
+    some = words[0] != words[1]
+    return line[some], mix(packed[some])
+
+
+def stretches(codes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Line number and hash of all but the q-th stretch of lines of n words, and of lines that have one word more there."""
+    start, end, sizes = first[:-1], first[1:], np.diff(first)
+    data, found = codes.view(np.uint8), []
+    for n in (sizes, sizes - 1):
+        for q in range(QUARTERS):
+            before = hash_spans(data, 2 * start, 2 * (start + n * q // QUARTERS))
+            after = hash_spans(data, 2 * (end - n + n * (q + 1) // QUARTERS), 2 * end)
+            found.append(mix(mix(before + (n * QUARTERS + q).astype(np.uint64)) + after))
+    return np.tile(np.arange(len(sizes)), len(found)), np.concatenate(found)
+
+
+def _by_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Keys of some lines, the codes of their words end to end, and where each line's begin."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1024):
+            part = batch.slice(at, 1024)
+            sizes = part["codes"].value_lengths().to_numpy()
+            yield part["key"], part["codes"].flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
 def common_parts(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """part, key and size of the lines for each part that a near copy may have too, once for each line."""
+    """part, key and size of the lines for each part that a near copy may have too."""
     common = distinct.filter(F.col("n") > COMMON).select("key", "first")
     lines = split_lines(docs).withColumn("key", F.xxhash64("content")).join(F.broadcast(common), "key", "left")
     lines = lines.filter(F.col("first").isNull() | (F.col("first") == F.struct("doc_id", "line")))
-    coded = lines.select("key", word_codes("content").alias("codes")).withColumns(
-        {"size": F.size("codes"), "ring": F.expr("concat(slice(codes, -1, 1), codes, slice(codes, 1, 2))")}
-    )
 
-    # All but the q-th stretch of a line of n words, or of one that has one word more there.
-    part = f"""xxhash64({{n}}, q, slice(codes, 1, {{n}} * q div {QUARTERS}),
-                        slice(codes, {{n}} * (q + 1) div {QUARTERS} + 1 + size - {{n}}, size))"""
-    stretches = f"transform(sequence(0, {QUARTERS - 1}), q -> {{}})"
-    short = f"concat({stretches.format(part.format(n='size'))}, {stretches.format(part.format(n='(size - 1)'))})"
-    # Each passage has the word before the chosen one, unless that is the same, and the two after it; ends meet.
-    chosen = f"slice(sort_array(array_distinct(codes), false), 1, {PASSAGES})"
-    places = f"transform({chosen}, code -> int(array_position(codes, code)))"
-    passage = "if(ring[p - 1] = ring[p], null, xxhash64(ring[p - 1], ring[p], ring[p + 1], ring[p + 2]))"
-    long = f"transform({places}, p -> {passage})"
-    # Lines of 18 and 19 words may be near copies of lines that are allowed two edits.
-    parts = f"""case when size < {MIN_WORDS} then null when size < 18 then {short}
-                     when size < 20 then concat({short}, {long}) else {long} end"""
-    found = coded.select("key", "size", F.explode(F.expr(parts)).alias("part")).filter("part is not null")
-    return found.repartition("part").groupBy("part", "key").agg(F.first("size").alias("size"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, codes, first in _by_lines(batches):
+            sizes = np.diff(first)
+            # Lines of 18 and 19 words may be near copies of lines that are allowed two edits.
+            for find, chosen in ((stretches, (sizes >= MIN_WORDS) & (sizes < 20)), (passages, sizes >= 18)):
+                held = codes[np.repeat(chosen, sizes)]
+                line, part = find(held, np.concatenate([[0], np.cumsum(sizes[chosen])]))
+                line = np.flatnonzero(chosen)[line]
+                columns = [pa.array(signed(part)), keys.take(pa.array(line)), pa.array(sizes[line].astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "key", "size"])
+
+    return lines.select("key", word_codes("content").alias("codes")).mapInArrow(run, "part long, key long, size int")
 
 
 def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """key and `content`, one character for each word, of the lines at `places`."""
-    # So the edit distance counts words, and long lines stay cheap.
-    text = F.expr(f"decode(unhex(array_join(transform(codes, c -> hex({4096 + CODES} + c)), '')), 'UTF-16BE')")
+    """key, `content`, one character for each word, and `odd` of the lines at `places`.
+
+    `odd` has a bit for each of ODD_BITS classes of words, set if the line has an odd
+    number of them. An edit changes two bits at most.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, codes, first in _by_lines(batches):
+            # So the edit distance counts words, and long lines stay cheap. The characters have three bytes each.
+            letters = codes.astype(np.int32) + CODES
+            line = np.repeat(np.arange(len(keys)), np.diff(first))
+            odd = np.bincount(line * ODD_BITS + letters % ODD_BITS, minlength=len(keys) * ODD_BITS) & 1
+            odd = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(keys), -1)
+            letters += 4096
+            data = np.stack([0xE0 | letters >> 12, 0x80 | letters >> 6 & 0x3F, 0x80 | letters & 0x3F], axis=1)
+            buffers = [None, pa.py_buffer((3 * first).astype(np.int32)), pa.py_buffer(data.astype(np.uint8))]
+            content = pa.Array.from_buffers(pa.string(), len(keys), buffers)
+            yield pa.RecordBatch.from_arrays([keys, content, *map(pa.array, odd.T.copy())], ["key", "content", *ODD])
+
     lines, few = split_lines(docs), places.count() <= BROADCAST_IDS
     if few:
         lines = lines.join(F.broadcast(places), ["doc_id", "line"], "left_semi")
     coded = lines.select("doc_id", "line", F.xxhash64("content").alias("key"), word_codes("content").alias("codes"))
     if not few:
         coded = coded.join(places, ["doc_id", "line"], "left_semi")
-    return materialize(coded.select("key", text.alias("content")))
+    schema = "key long, content string, " + ", ".join(f"{odd} long" for odd in ODD)
+    return materialize(coded.select("key", "codes").mapInArrow(run, schema))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -107,38 +165,45 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.filter(F.expr(f"levenshtein(one, other, {most}) >= 0")).select("a", "b")
 
 
+def _maybe_near(one: str, other: str) -> str:
+    """Whether two lines can be near copies, by their sizes and odd classes of words; true for all that are."""
+    most = f"greatest(1, greatest({one}.size, {other}.size) div 10)"
+    differ = " + ".join(f"bit_count({one}.{odd} ^ {other}.{odd})" for odd in ODD)
+    return f"abs({one}.size - {other}.size) <= {most} and {differ} <= 2 * {most}"
+
+
 def connected_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """id and component of the keys of lines that are nearly equal to others, over any number of steps.
 
     Lines that share a part are first compared with one of them, drawn anew for each
     part, which connects most copies. Then only lines outside the most common component
-    of their part are compared with the others, so a large group never meets itself.
+    of their part meet the others, so a large group never meets itself. Of lines that
+    meet, only those with nearly the same words become pairs.
     """
-    parts = common_parts(docs, distinct)
-    draw = F.xxhash64("part", "key")
-    leaders = parts.groupBy("part").agg(
-        F.count("*").alias("n"), F.min_by("key", draw).alias("leader"), F.min_by("size", draw).alias("leader_size")
-    )
-    shared = materialize(parts.join(leaders.filter("n > 1").drop("n"), "part"))
+    in_part = Window.partitionBy("part")
+    parts = common_parts(docs, distinct).repartition("part")
+    parts = parts.withColumns({"least": F.min("key").over(in_part), "most": F.max("key").over(in_part)})
+    shared = materialize(parts.filter("least < most").select("part", "key", "size").distinct())
     places = distinct.join(shared.select("key").distinct(), "key", "left_semi").select("first.*")
     texts = _texts(docs, materialize(places))
-    close = "abs({0} - {1}) <= greatest(1, greatest({0}, {1}) div 10)"
-    led = shared.filter("key <> leader").filter(close.format("size", "leader_size"))
-    led = materialize(led.select(F.least("leader", "key").alias("a"), F.greatest("leader", "key").alias("b")).distinct())
+
+    line = F.struct("key", "size", *ODD).alias("l")
+    members = shared.join(texts.drop("content"), "key").select("part", line)
+    draw = F.xxhash64("part", "l.key")
+    members = materialize(members.withColumn("r", F.first("l").over(in_part.orderBy(draw))))
+    pair = F.least("l.key", "r.key").alias("a"), F.greatest("l.key", "r.key").alias("b")
+    led = members.filter("l.key <> r.key").filter(_maybe_near("l", "r")).select(*pair).distinct()
     groups = connect(_confirmed(led, texts))
 
-    members = shared.join(groups, shared["key"] == groups["id"], "left").select(
-        "part", "key", "size", F.coalesce("component", "key").alias("component")
-    )
+    members = members.select("part", "l", F.col("l.key").alias("id")).join(groups, "id", "left")
+    members = members.select("part", "l", F.coalesce("component", "id").alias("component"))
     sizes = members.groupBy("part", "component").agg(F.count("*").alias("n"))
     main = sizes.groupBy("part").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("n"))
     members = materialize(members.join(main.filter("n > 1").drop("n"), "part"))
-    near = F.expr(f"""l.component <> r.component and (r.component = r.main or l.key < r.key)
-                      and {close.format("l.size", "r.size")}""")
-    others = members.filter("component <> main")
-    pairs = others.alias("l").join(members.alias("r"), (F.col("l.part") == F.col("r.part")) & near)
-    pairs = pairs.select(F.least("l.key", "r.key").alias("a"), F.greatest("l.key", "r.key").alias("b")).distinct()
-    pairs = materialize(pairs.join(led, ["a", "b"], "left_anti"))
+    others = members.filter("component <> main").select("part", "l", F.col("component").alias("own"))
+    met = members.select("part", F.col("l").alias("r"), "component", "main")
+    apart = f"own <> component and (component = main or l.key < r.key) and {_maybe_near('l', 'r')}"
+    pairs = others.join(met, "part").filter(apart).select(*pair).distinct()
     return connect(_confirmed(pairs, texts).union(groups.select("id", "component")))
 
 

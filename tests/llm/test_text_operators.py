@@ -236,6 +236,23 @@ def test_copies_of_a_common_line_are_searched_once(spark, monkeypatch):
     assert left == {0: rows[0][1]} | dict.fromkeys(range(1, 7), "")
 
 
+def test_lines_that_share_only_a_passage_are_not_paired(spark, monkeypatch):
+    paired = []
+    confirmed = lines._confirmed
+
+    def counted(pairs, texts):
+        paired.append(pairs.count())
+        return confirmed(pairs, texts)
+
+    monkeypatch.setattr(lines, "_confirmed", counted)
+    common = " ".join(invented_words(11, 15))
+    rows = [(i, f"{common} " + " ".join(f"own{i}x{at}" for at in range(25))) for i in range(60)]
+    rows.append((60, rows[0][1] + " more"))
+    found = lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.doc_id for r in found] == [60]
+    assert 1 <= sum(paired) <= 2
+
+
 def test_languages_of_mixed_texts():
     """Two invented languages with letters of their own."""
     rng = random.Random(4)
