@@ -7,7 +7,7 @@ joined, never gathered. Passes are stored, so their plans do not pile up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirana.session import materialize
@@ -25,14 +25,14 @@ def connect(links: DataFrame) -> DataFrame:
     high, low = F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
     links = materialize(links.filter("a <> b").select(high, low).distinct())
     state = _fingerprint(links)
+    least = F.min("low").over(Window.partitionBy("high"))
     while state[0]:
-        both = links.union(links.select("low", "high"))
-        smallest = both.groupBy("high").agg(F.min("low").alias("least")).select("high", F.least("high", "least").alias("least"))
-        large = both.join(smallest, "high").filter("low > high").select(F.col("low").alias("high"), F.col("least").alias("low"))
-        large = large.union(links.join(smallest, "high").select("high", F.col("least").alias("low"))).distinct()
-        smallest = large.groupBy("high").agg(F.min("low").alias("least"))
-        small = large.join(smallest, "high").filter("low <> least").select(F.col("low").alias("high"), F.col("least").alias("low"))
-        links = materialize(small.union(smallest.select("high", F.col("least").alias("low"))).distinct())
+        both = links.union(links.select("low", "high")).withColumn("least", F.least("high", least))
+        large = both.select(F.greatest("high", "low").alias("high"), F.col("least").alias("low"))
+        # Dealt by one column, so the smallest neighbour is found where the copies are dropped.
+        small = large.repartition("high").distinct().withColumn("least", least)
+        small = small.select(F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low")).alias("high"), F.col("least").alias("low"))
+        links = materialize(small.distinct())
         before, state = state, _fingerprint(links)
         if state == before:
             break
