@@ -109,6 +109,7 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
         pieces = [(tokenizer.id_to_token(i) + " ").encode() for i in range(tokenizer.get_vocab_size())]
         flat = np.frombuffer(b"".join(pieces), np.uint8)
         offsets = np.cumsum([0, *map(len, pieces)])
+        del tokenizer, pieces  # the table is all that is needed, in every task's memory
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)

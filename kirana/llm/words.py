@@ -1,7 +1,7 @@
 """Word splitting and hashing over Arrow string columns.
 
-Texts are handled as their UTF-8 bytes with numpy, one slice of a few
-megabytes at a time, so a task's memory does not grow with its partition.
+Texts are handled as their UTF-8 bytes with numpy, one slice of half a
+megabyte at a time, so a task's memory does not grow with its partition.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _ASCII = np.arange(256)
 #: Bytes of words made of letters and digits; every byte of a non-ASCII character counts.

@@ -23,6 +23,7 @@ from kirana.llm import (
     repeated_spans,
     shards,
     toxicity,
+    words,
 )
 
 SCHEMA = "doc_id long, text string, lang string, n_chars long, n_words string"
@@ -253,6 +254,13 @@ def test_lines_that_share_only_a_passage_are_not_paired(spark, monkeypatch):
     assert 1 <= sum(paired) <= 2
 
 
+def test_texts_are_worked_on_in_small_slices():
+    batch = pa.RecordBatch.from_pydict({"text": ["x" * 100_000] * 50})
+    slices = [part.num_rows for part in words.text_slices([batch])]
+    assert sum(slices) == 50
+    assert max(slices) <= 6
+
+
 def test_languages_of_mixed_texts():
     """Two invented languages with letters of their own."""
     rng = random.Random(4)
