@@ -95,7 +95,9 @@ def append_new_lines(batch: DataFrame, table_path: str) -> None:
             .where(F.col(BLOCK_COLUMN).isin(span["blocks"] or []))
             .where(F.col("row_id").between(span["lo"], span["hi"]))
         )
-    new_lines(batch, stored).write.mode("append").partitionBy(BLOCK_COLUMN).parquet(table_path)
+    # Every stored line is written and read in full, so the smaller format pays.
+    writer = new_lines(batch, stored).write.mode("append").option("compression", "zstd")
+    writer.partitionBy(BLOCK_COLUMN).parquet(table_path)
 
 
 def start_sales_ingest(

@@ -4,9 +4,11 @@ earliest delivery kept even within one micro-batch."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from conftest import STORE_SCHEMA, store_row, store_table
 from kirana.streaming import ingest, quality, totals
 
@@ -165,3 +167,13 @@ def test_a_batch_is_shuffled_once(spark):
     added = ingest.new_lines(batch, stored)
     assert [r.row_id for r in added.collect()] == [2]
     assert ingest.new_lines(batch, stored)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_stored_lines_are_compressed_well(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [store_row(i, f"O{i}", "01/05/2020", "C1", "Ann", "X", 10.0, loaded_at=dt.datetime(2020, 1, 1)) for i in range(3)]
+    _land(spark, root, "drop", rows)
+    ingest.append_new_lines(spark.read.parquet(os.path.join(root, "drop")), os.path.join(root, "table"))
+    files = glob.glob(os.path.join(root, "table", "**", "*.parquet"), recursive=True)
+    assert files
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
