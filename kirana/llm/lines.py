@@ -11,7 +11,7 @@ Candidates are lines with a common part that the edits left alone:
 - Where one edit is allowed, lines equal but for one of QUARTERS stretches, in which the
   edit lies. This finds all.
 - Where more are allowed, lines with one of PASSAGES short passages in common. They begin
-  before the words with the largest codes, so near copies choose the same ones, and a
+  before the words with the smallest codes, so near copies choose the same ones, and a
   tenth of the words changed leaves most of them whole. This can miss a few of the pairs
   with the most edits. Passages of one word repeated are in too many lines to tell copies
   by and are not used.
@@ -23,15 +23,10 @@ A null text stays null. A document that loses every line stays with an empty tex
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.llm.components import connect
-from kirana.llm.words import hash_spans, mix, signed
 from kirana.operators.lines import BROADCAST_IDS
 from kirana.session import materialize
 from kirana.sources.tables import read_table
@@ -46,11 +41,11 @@ UNSPACED = (
     r"([\x{E00}-\x{10FFFF}&&"
     r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]])"
 )
-#: Words are compared by codes from -CODES to CODES - 1, which two different words share once in 51,200 times.
-CODES = 25600
-#: Classes of words whose numbers are compared before the words are, and the columns of 64 each.
-ODD_BITS = 256
-ODD = [f"odd{i}" for i in range(ODD_BITS // 64)]
+#: Lines that all lines with the same part are compared with before the rest meets in pairs.
+LEADERS = 4
+#: Bounds between the ranges of word codes that have a column of 64 bits each.
+BOUNDS = [-(1 << 30), 0, 1 << 30]
+ODD = [f"odd{i}" for i in range(len(BOUNDS) + 1)]
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -63,47 +58,7 @@ def word_codes(content: str) -> Column:
     """A code for each word of a line."""
     spaced = F.regexp_replace(content, UNSPACED, " $1 ")
     spaced = F.when(F.octet_length(content) > F.length(content), spaced).otherwise(F.col(content))
-    words = F.array_remove(F.split(spaced, " "), "")
-    return F.transform(words, lambda word: (F.pmod(F.xxhash64(word), F.lit(2 * CODES)) - CODES).cast("smallint"))
-
-
-def passages(codes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Line number and hash of the passages of lines whose words begin at `first`."""
-    sizes = np.diff(first)
-    line = np.repeat(np.arange(len(sizes)), sizes)
-    # By line, largest code first, then by place; the first place of each code counts.
-    order = np.sort(line << 48 | (CODES - 1 - codes.astype(np.int64)) << 32 | np.arange(len(codes)))
-    order = order[np.diff(order >> 32, prepend=-1) != 0]
-    line = order >> 48
-    chosen = np.arange(len(line)) - np.searchsorted(line, line) < PASSAGES
-    line, at = line[chosen], (order & 0xFFFFFFFF)[chosen]
-    # Each passage has the word before the chosen one, unless that is the same, and the two after it; ends meet.
-    start, size = first[line], sizes[line]
-    words = [codes[start + (at - start + step) % size] for step in (-1, 0, 1, 2)]
-    packed = np.stack(words, axis=1).astype("<i2").view(np.uint64)[:, 0]
-    some = words[0] != words[1]
-    return line[some], mix(packed[some])
-
-
-def stretches(codes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Line number and hash of all but the q-th stretch of lines of n words, and of lines that have one word more there."""
-    start, end, sizes = first[:-1], first[1:], np.diff(first)
-    data, found = codes.view(np.uint8), []
-    for n in (sizes, sizes - 1):
-        for q in range(QUARTERS):
-            before = hash_spans(data, 2 * start, 2 * (start + n * q // QUARTERS))
-            after = hash_spans(data, 2 * (end - n + n * (q + 1) // QUARTERS), 2 * end)
-            found.append(mix(mix(before + (n * QUARTERS + q).astype(np.uint64)) + after))
-    return np.tile(np.arange(len(sizes)), len(found)), np.concatenate(found)
-
-
-def _by_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Keys of some lines, the codes of their words end to end, and where each line's begin."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, 1024):
-            part = batch.slice(at, 1024)
-            sizes = part["codes"].value_lengths().to_numpy()
-            yield part["key"], part["codes"].flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    return F.transform(F.array_remove(F.split(spaced, " "), ""), lambda word: F.hash(word))
 
 
 def common_parts(docs: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -111,49 +66,56 @@ def common_parts(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     common = distinct.filter(F.col("n") > COMMON).select("key", "first")
     lines = split_lines(docs).withColumn("key", F.xxhash64("content")).join(F.broadcast(common), "key", "left")
     lines = lines.filter(F.col("first").isNull() | (F.col("first") == F.struct("doc_id", "line")))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, codes, first in _by_lines(batches):
-            sizes = np.diff(first)
-            # Lines of 18 and 19 words may be near copies of lines that are allowed two edits.
-            for find, chosen in ((stretches, (sizes >= MIN_WORDS) & (sizes < 20)), (passages, sizes >= 18)):
-                held = codes[np.repeat(chosen, sizes)]
-                line, part = find(held, np.concatenate([[0], np.cumsum(sizes[chosen])]))
-                line = np.flatnonzero(chosen)[line]
-                columns = [pa.array(signed(part)), keys.take(pa.array(line)), pa.array(sizes[line].astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, ["part", "key", "size"])
-
-    return lines.select("key", word_codes("content").alias("codes")).mapInArrow(run, "part long, key long, size int")
+    lines = lines.select("key", word_codes("content").alias("codes")).withColumn("size", F.size("codes"))
+    # Lines of 18 and 19 words may be near copies of lines that are allowed two edits. The ends of a ring meet.
+    chosen = f"if(size >= 18, slice(array_distinct(sort_array(codes)), 1, {PASSAGES}), null)"
+    ring = "if(size >= 18, concat(slice(codes, -1, 1), codes, slice(codes, 1, 2)), null)"
+    lines = lines.withColumns({"chosen": F.expr(chosen), "ring": F.expr(ring)})
+    # Numbers from 0 are passages, those below stretches, each for lines of n words and of n - 1. One row for each keeps
+    # the generated code short enough to be compiled.
+    number = f"sequence(if(size < 20, {-2 * QUARTERS}, 0), if(size(chosen) > 1, size(chosen) - 1, -1))"
+    lines = lines.select("key", "size", "codes", "ring", "chosen", F.explode(F.expr(f"if(size >= {MIN_WORDS}, {number}, null)")).alias("i"))
+    lines = lines.withColumns({
+        "at": F.expr("if(i >= 0, int(array_position(codes, get(chosen, i))), null)"),
+        "n": F.expr("size - pmod(i, 2)"),
+        "q": F.expr(f"int((i + {2 * QUARTERS}) div 2)"),
+    })
+    passage = "xxhash64(slice(ring, at, 4))"
+    before, after = f"int(n * q div {QUARTERS})", f"int(size - n + n * (q + 1) div {QUARTERS})"
+    stretch = f"xxhash64(q, n, slice(codes, 1, {before}), slice(codes, {after} + 1, size))"
+    return lines.select(F.expr(f"if(i >= 0, {passage}, {stretch})").alias("part"), "key", "size")
 
 
 def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
     """key, `content`, one character for each word, and `odd` of the lines at `places`.
 
-    `odd` has a bit for each of ODD_BITS classes of words, set if the line has an odd
-    number of them. An edit changes two bits at most.
+    `odd` has a bit for each of 256 classes of words, set if the line has an odd number
+    of them. An edit changes two bits at most.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, codes, first in _by_lines(batches):
-            # So the edit distance counts words, and long lines stay cheap. The characters have three bytes each.
-            letters = codes.astype(np.int32) + CODES
-            line = np.repeat(np.arange(len(keys)), np.diff(first))
-            odd = np.bincount(line * ODD_BITS + letters % ODD_BITS, minlength=len(keys) * ODD_BITS) & 1
-            odd = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(keys), -1)
-            letters += 4096
-            data = np.stack([0xE0 | letters >> 12, 0x80 | letters >> 6 & 0x3F, 0x80 | letters & 0x3F], axis=1)
-            buffers = [None, pa.py_buffer((3 * first).astype(np.int32)), pa.py_buffer(data.astype(np.uint8))]
-            content = pa.Array.from_buffers(pa.string(), len(keys), buffers)
-            yield pa.RecordBatch.from_arrays([keys, content, *map(pa.array, odd.T.copy())], ["key", "content", *ODD])
-
     lines, few = split_lines(docs), places.count() <= BROADCAST_IDS
     if few:
         lines = lines.join(F.broadcast(places), ["doc_id", "line"], "left_semi")
     coded = lines.select("doc_id", "line", F.xxhash64("content").alias("key"), word_codes("content").alias("codes"))
     if not few:
         coded = coded.join(places, ["doc_id", "line"], "left_semi")
-    schema = "key long, content string, " + ", ".join(f"{odd} long" for odd in ODD)
-    return materialize(coded.select("key", "codes").mapInArrow(run, schema))
+    # So the edit distance counts words, and long lines stay cheap. The characters are those from 1000 to BFFF.
+    letters = "array_join(transform(codes, code -> hex(4096 + pmod(code, 45056))), '')"
+    content = F.decode(F.unhex(F.expr(letters)), "UTF-16BE").alias("content")
+    # In order, so each range of codes is one run between its bounds.
+    bounds = F.array(*map(F.lit, BOUNDS))
+    coded = coded.select("key", content, F.sort_array(F.concat("codes", bounds)).alias("codes"))
+    ends = ["0", *(f"int(array_position(codes, {bound}))" for bound in BOUNDS), "size(codes) + 1"]
+    odd = [
+        F.expr(f"aggregate(slice(codes, {a} + 1, {b} - {a} - 1), 0L, (bits, code) -> bits ^ shiftleft(1L, code))").alias(name)
+        for name, a, b in zip(ODD, ends, ends[1:], strict=False)
+    ]
+    return materialize(coded.select("key", "content", *odd))
+
+
+def _near(one: str, other: str) -> str:
+    """Whether two lines are near copies, by their `content`."""
+    most = f"greatest(1, int(greatest(length({one}), length({other})) div 10))"
+    return f"levenshtein({one}, {other}, {most}) >= 0"
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -161,24 +123,26 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     both = pairs.join(texts.select(F.col("key").alias("a"), F.col("content").alias("one")), "a").join(
         texts.select(F.col("key").alias("b"), F.col("content").alias("other")), "b"
     )
-    most = "greatest(1, int(greatest(length(one), length(other)) div 10))"
-    return both.filter(F.expr(f"levenshtein(one, other, {most}) >= 0")).select("a", "b")
+    return both.filter(_near("one", "other")).select("a", "b")
 
 
 def _maybe_near(one: str, other: str) -> str:
     """Whether two lines can be near copies, by their sizes and odd classes of words; true for all that are."""
     most = f"greatest(1, greatest({one}.size, {other}.size) div 10)"
     differ = " + ".join(f"bit_count({one}.{odd} ^ {other}.{odd})" for odd in ODD)
-    return f"abs({one}.size - {other}.size) <= {most} and {differ} <= 2 * {most}"
+    # A changed word changes two bits and no size; one added or left out changes one bit and the size.
+    more = f"abs({one}.size - {other}.size)"
+    return f"{more} <= {most} and {differ} + {more} <= 2 * {most}"
 
 
 def connected_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """id and component of the keys of lines that are nearly equal to others, over any number of steps.
 
-    Lines that share a part are first compared with one of them, drawn anew for each
+    Lines that share a part are first compared with LEADERS of them, drawn anew for each
     part, which connects most copies. Then only lines outside the most common component
-    of their part meet the others, so a large group never meets itself. Of lines that
-    meet, only those with nearly the same words become pairs.
+    of their part meet the others, so a large group never meets itself. These lines bring
+    their texts along, so only links leave the comparison, not every pair with nearly the
+    same words.
     """
     in_part = Window.partitionBy("part")
     parts = common_parts(docs, distinct).repartition("part")
@@ -188,23 +152,26 @@ def connected_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     texts = _texts(docs, materialize(places))
 
     line = F.struct("key", "size", *ODD).alias("l")
-    members = shared.join(texts.drop("content"), "key").select("part", line)
-    draw = F.xxhash64("part", "l.key")
-    members = materialize(members.withColumn("r", F.first("l").over(in_part.orderBy(draw))))
+    members = materialize(shared.join(texts.drop("content"), "key").select("part", line))
+    whole = in_part.orderBy(F.xxhash64("part", "l.key")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    leaders = F.array(*(F.nth_value("l", i + 1).over(whole) for i in range(LEADERS)))
     pair = F.least("l.key", "r.key").alias("a"), F.greatest("l.key", "r.key").alias("b")
-    led = members.filter("l.key <> r.key").filter(_maybe_near("l", "r")).select(*pair).distinct()
+    led = members.withColumn("leaders", leaders).select("l", F.explode("leaders").alias("r"))
+    led = led.filter("l.key <> r.key").filter(_maybe_near("l", "r")).select(*pair).distinct()
     groups = connect(_confirmed(led, texts))
 
-    members = members.select("part", "l", F.col("l.key").alias("id")).join(groups, "id", "left")
+    members = members.withColumn("id", F.col("l.key")).join(groups, "id", "left")
     members = members.select("part", "l", F.coalesce("component", "id").alias("component"))
     sizes = members.groupBy("part", "component").agg(F.count("*").alias("n"))
     main = sizes.groupBy("part").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("n"))
     members = materialize(members.join(main.filter("n > 1").drop("n"), "part"))
     others = members.filter("component <> main").select("part", "l", F.col("component").alias("own"))
+    others = others.join(texts.select(F.col("key").alias("a"), F.col("content").alias("one")), F.col("l.key") == F.col("a"))
     met = members.select("part", F.col("l").alias("r"), "component", "main")
-    apart = f"own <> component and (component = main or l.key < r.key) and {_maybe_near('l', 'r')}"
-    pairs = others.join(met, "part").filter(apart).select(*pair).distinct()
-    return connect(_confirmed(pairs, texts).union(groups.select("id", "component")))
+    met = met.join(texts.select(F.col("key").alias("b"), F.col("content").alias("other")), F.col("r.key") == F.col("b"))
+    apart = f"own <> component and (component = main or l.key < r.key) and {_maybe_near('l', 'r')} and {_near('one', 'other')}"
+    links = others.join(met, "part").filter(apart).select("a", "b")
+    return connect(links.union(groups.select("id", "component")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

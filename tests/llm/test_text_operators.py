@@ -254,6 +254,41 @@ def test_lines_that_share_only_a_passage_are_not_paired(spark, monkeypatch):
     assert 1 <= sum(paired) <= 2
 
 
+def test_lines_are_searched_by_spark_functions_alone(spark, monkeypatch):
+    plans, materialize = [], lines.materialize
+
+    def stored(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(lines, "materialize", stored)
+    line = " ".join(invented_words(12, 30))
+    found = lines.repeated_lines(spark.createDataFrame([(1, line), (2, f"{line} more")], "doc_id long, text string"))
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert [r.doc_id for r in found.collect()] == [2]
+    assert not [plan for plan in plans if "InArrow" in plan or "EvalPython" in plan]
+
+
+def test_a_large_group_of_near_copies_gives_few_links(spark, monkeypatch):
+    """Invented copies of one line with 3 or 4 of 60 words changed; 6 changes between two of them are allowed."""
+    linked, connect = [], lines.connect
+
+    def counted(links):
+        linked.append(links.count())
+        return connect(links)
+
+    monkeypatch.setattr(lines, "connect", counted)
+    rng, line, rows = random.Random(6), invented_words(13, 60), []
+    for i in range(600):
+        changed = list(line)
+        for at in rng.sample(range(60), 3 + i % 2):
+            changed[at] = f"own{i}x{at}"
+        rows.append((i, " ".join(changed)))
+    found = lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.count() == 599
+    assert linked[-1] < 12 * len(rows)
+
+
 def test_texts_are_worked_on_in_small_slices():
     batch = pa.RecordBatch.from_pydict({"text": ["x" * 100_000] * 50})
     slices = [part.num_rows for part in words.text_slices([batch])]
